@@ -372,6 +372,7 @@ class Scorecard:
     cuts: dict[str, list[float]] = field(default_factory=dict)
     selection: dict[str, tuple[str, str | None, float | None]] = field(default_factory=dict)
     shrink_ginis: dict[int, float | None] = field(default_factory=dict)
+    ginis: dict[str, float | None] = field(default_factory=dict)
 
     @property
     def kept(self) -> list[str]:
@@ -718,4 +719,5 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
         cuts=cuts,
         selection=dict(selection),
         shrink_ginis=k_ginis,
+        ginis=dict(ginis),
     )

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.operators import checks, fit, scoring, validation
 from scorewright.operators import features as feat
+from scorewright.plans import pipeline
 from scorewright.plans.workspace import workspace
+from scorewright.sources import model_store
 
 
 # ---------------------------------------------------------------------------
@@ -89,3 +92,224 @@ def borrower_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point-in-time feature table, one row per loan."""
     return workspace(spark, data_dir).features()
+
+
+# ---------------------------------------------------------------------------
+# Fitting the learned scorecard
+
+
+def _names(ws) -> list[str]:
+    return ws.params.metric_names
+
+
+def metric_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate metric's Gini on train loans and on all loans."""
+    ws = workspace(spark, data_dir)
+    return fit.metric_gini(ws.features(), _names(ws), ws.params.rows_per_range)
+
+
+def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of every pair of candidate metrics on train loans."""
+    ws = workspace(spark, data_dir)
+    return fit.rank_correlation(ws.train(), _names(ws), ws.params.rows_per_range)
+
+
+def quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three quartile cuts per candidate metric with no empty band."""
+    ws = workspace(spark, data_dir)
+    return fit.quantile_cuts(ws.train(), _names(ws), ws.params.bands, ws.params.rows_per_range)
+
+
+def assign_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quartile band of every train loan for every candidate metric."""
+    ws = workspace(spark, data_dir)
+    m = ws.model()
+    return fit.assign_bands(ws.train(), m.cuts, m.ginis)
+
+
+def quartile_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad rate per quartile group of each metric before merging; NULL values left out."""
+    ws = workspace(spark, data_dir)
+    m = ws.model()
+    counts = fit.band_counts(ws.train(), m.cuts, m.ginis).where(~F.col("is_null"))
+    wide = counts.groupBy("metric").pivot("band", [0, 1, 2, 3]).agg(F.sum("n_bad") / F.sum("n"))
+    names = spark.createDataFrame([(n,) for n in _names(ws)], "metric string")
+    return names.join(wide, "metric", "left").select(
+        "metric", *[F.col(str(b)).cast("double").alias(f"bad_rate_q{b + 1}") for b in range(4)]
+    )
+
+
+def select_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength and verdict of each candidate: kept, too weak, or a duplicate of a kept metric."""
+    ws = workspace(spark, data_dir)
+    m = ws.model()
+    rows = [(n, m.selection[n][2], m.selection[n][0], m.selection[n][1]) for n in _names(ws)]
+    return spark.createDataFrame(rows, "metric string, strength double, verdict string, twin string")
+
+
+def monotonic_band_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metric's merged monotonic bands with bounds, counts, bad rate and points."""
+    ws = workspace(spark, data_dir)
+    m = ws.model()
+    rows = [
+        (n, b.band, b.lower, b.upper, int(b.n), b.n_bad / b.n, int(b.points))
+        for n in _names(ws)
+        for b in m.all_bands.get(n, [])
+    ]
+    return spark.createDataFrame(rows, "metric string, band int, lower double, upper double, n long, bad_rate double, points int")
+
+
+def metric_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each kept metric and the summed weight of its criterion."""
+    m = workspace(spark, data_dir).model()
+    rows = [(mm.name, mm.criterion, mm.weight, m.criterion_weights[mm.criterion]) for mm in m.metrics]
+    return spark.createDataFrame(rows, "metric string, criterion string, weight double, criterion_weight double")
+
+
+def metric_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate's Gini, quartile bad rates, criterion, verdict and reason."""
+    m = workspace(spark, data_dir).model()
+    return model_store.model_tables(spark, m)["metric_evidence"]
+
+
+def tune_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train score Gini for each shrinkage constant k and the chosen k."""
+    m = workspace(spark, data_dir).model()
+    k = int(m.params["shrink_k"])
+    rows = [(kk, g, kk == k) for kk, g in m.shrink_ginis.items()]
+    return spark.createDataFrame(rows, "k int, train_gini double, chosen boolean")
+
+
+def grade_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval line and A-D grade thresholds."""
+    p = workspace(spark, data_dir).model().params
+    names = ("grade_A", "grade_B", "grade_C", "grade_D", "approve_cutoff")
+    return spark.createDataFrame([(n, float(p[n])) for n in names], "name string, value double")
+
+
+def fit_learned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the scorecard, store its tables as a new model version, return the parameters."""
+    ws = workspace(spark, data_dir)
+    version = model_store.save_model(spark, ws.model(), ws.stage_path("models"))
+    return spark.read.parquet(f"{version}/scorecard_param")
+
+
+def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model as a new version and read the parameters of the latest complete one."""
+    ws = workspace(spark, data_dir)
+    root = ws.stage_path("model_store")
+    model_store.save_model(spark, ws.model(), root)
+    return model_store.load_model_tables(spark, root)["scorecard_param"]
+
+
+# ---------------------------------------------------------------------------
+# Applying the learned scorecard
+
+
+def lookup_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan and kept metric: raw value, fitted band and band points."""
+    ws = workspace(spark, data_dir)
+    return scoring.lookup_bands(ws.features(), ws.model())
+
+
+def shrink_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan and kept metric: band points pulled toward the train average."""
+    ws = workspace(spark, data_dir)
+    return scoring.shrink_points(ws.features(), ws.model())
+
+
+def criterion_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan: weighted points of each criterion."""
+    ws = workspace(spark, data_dir)
+    return scoring.criterion_points(ws.features(), ws.model())
+
+
+def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, grade and approval of every loan; points and scores are stored."""
+    ws = workspace(spark, data_dir)
+    ws.points()
+    return ws.scored().drop("score_raw")
+
+
+def decision_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-way and three-way decisions for the past grades in ``risk_score``."""
+    rs = workspace(spark, data_dir).tables.risk_score.select("score_id", "risk_grade")
+    return scoring.decision_policy(rs, "risk_grade")
+
+
+# ---------------------------------------------------------------------------
+# Validation
+
+
+def _scored_with(ws, *cols: str) -> DataFrame:
+    s = ws.scored()
+    if not cols:
+        return s
+    return s.join(ws.features().select("loan_id", *cols), "loan_id")
+
+
+def score_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini of the rounded score per split."""
+    ws = workspace(spark, data_dir)
+    return validation.score_gini(ws.scored(), ["split"], rows_per_range=ws.params.rows_per_range)
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: Gini, loans, bad loans, approval rate and bad rates of approved and rejected."""
+    ws = workspace(spark, data_dir)
+    return validation.validation_summary(ws.scored(), ws.params.rows_per_range)
+
+
+def validation_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and grade: loans, bad loans, bad rate and share."""
+    return validation.validation_by_grade(workspace(spark, data_dir).scored())
+
+
+def validation_finished(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini on finished loans and on loans issued a year before the data ends."""
+    ws = workspace(spark, data_dir)
+    return validation.validation_finished(_scored_with(ws, "loan_date"), rows_per_range=ws.params.rows_per_range)
+
+
+def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, bad rate, mean score and approval rate by length of account history."""
+    ws = workspace(spark, data_dir)
+    return validation.validation_history(_scored_with(ws, "history_months"))
+
+
+def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-count train groups by score with score range and bad rate."""
+    ws = workspace(spark, data_dir)
+    return validation.score_deciles(ws.scored(), rows_per_range=ws.params.rows_per_range)
+
+
+def validate_learned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-time validation: writes the grade, cohort and history views, returns the summary."""
+    ws = workspace(spark, data_dir)
+    views = pipeline.validation_views(ws)
+    return views["validation_summary"]
+
+
+# ---------------------------------------------------------------------------
+# Checks and the checked pipeline
+
+
+def check_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, required columns, leakage and months observed of the feature table."""
+    return checks.check_features(workspace(spark, data_dir).features())
+
+
+def check_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights, bands, monotonicity, parameters, strength and points of the fitted model."""
+    ws = workspace(spark, data_dir)
+    return checks.check_model(ws.model(), ws.params.min_gini)
+
+
+def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, recomputation, grade order and agreement of the scores with the fit."""
+    return pipeline.score_checks(workspace(spark, data_dir))
+
+
+def run_checked_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, checks, fit, checks, scoring, validation and checks, stopping at a failure."""
+    return pipeline.run_checked_scorecard(spark, data_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FitParams
 from scorewright.operators.fit import Scorecard, fit_scorecard
-from scorewright.operators.scoring import score_loans
+from scorewright.operators.scoring import score_loans, shrink_points
 from scorewright.session import new_run_dir
 from scorewright.sources.tables import BankTables
 
@@ -104,6 +104,10 @@ class Workspace:
         """Scores of every feature row, with the unrounded ``score_raw`` kept."""
         return self._stage("loan_score", lambda: score_loans(self.features(), self.model(), keep_raw=True))
 
+    def points(self) -> DataFrame:
+        """Per-loan, per-metric band and shrunk points, stored once."""
+        return self._stage("loan_metric_points", lambda: shrink_points(self.features(), self.model()))
+
 
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """The session's workspace for ``data_dir`` (created on first call)."""
