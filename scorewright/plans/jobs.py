@@ -7,14 +7,20 @@ composes the operators of :mod:`scorewright.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators import checks, fit, scoring, validation
+from scorewright.operators import checks, expert, fit, quality, reports, scoring, servicing, validation
 from scorewright.operators import features as feat
 from scorewright.plans import pipeline
 from scorewright.plans.workspace import workspace
 from scorewright.sources import model_store
+from scorewright.sources.tables import BANK_TABLES
+
+# As-of date of the customer-level jobs: the last day of the ledger.
+AS_OF = dt.date(1998, 12, 31)
 
 
 # ---------------------------------------------------------------------------
@@ -313,3 +319,300 @@ def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_checked_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, checks, fit, checks, scoring, validation and checks, stopping at a failure."""
     return pipeline.run_checked_scorecard(spark, data_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reports
+
+
+def _bank_tables(ws) -> dict[str, DataFrame]:
+    return {name: ws.tables.table(name) for name in BANK_TABLES}
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every table and the date ranges of ledger rows and loans."""
+    return reports.dataset_profile(_bank_tables(workspace(spark, data_dir)))
+
+
+def outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans per repayment status and which statuses count as bad."""
+    return reports.outcome_mix(workspace(spark, data_dir).tables.loan)
+
+
+def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History length, months observed, split dates, mean amount and median term of the loans."""
+    ws = workspace(spark, data_dir)
+    return reports.history_profile(ws.features(), ws.params.rows_per_range)
+
+
+def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the existing score book."""
+    ws = workspace(spark, data_dir)
+    t = ws.tables
+    return reports.portfolio_kpis(t.risk_score, t.loan, t.disposition, AS_OF, ws.params.rows_per_range)
+
+
+def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per past grade and decision, from each customer's latest past score."""
+    return reports.grade_distribution(workspace(spark, data_dir).tables.risk_score)
+
+
+def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symmetric rank-correlation matrix with strong pairs and closest kept twins."""
+    ws = workspace(spark, data_dir)
+    rows = reports.correlation_report(ws.model(), _names(ws))
+    return spark.createDataFrame(rows, "metric_a string, metric_b string, spearman double, strong boolean, closest_kept boolean")
+
+
+def evidence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile bad rates in long form, ranked by metric strength."""
+    ws = workspace(spark, data_dir)
+    rows = reports.evidence_profile(ws.model(), _names(ws))
+    return spark.createDataFrame(rows, "metric string, quartile int, bad_rate double, strength double, strength_rank int")
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans per 5-point score bin and decision."""
+    return reports.score_histogram(workspace(spark, data_dir).scored())
+
+
+def metric_points_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean shrunk points of each kept metric per grade."""
+    ws = workspace(spark, data_dir)
+    return reports.metric_points_by_grade(ws.points(), ws.scored())
+
+
+def criterion_points_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean criterion points per grade."""
+    ws = workspace(spark, data_dir)
+    return reports.criterion_points_by_grade(scoring.criterion_points(ws.features(), ws.model()), ws.scored())
+
+
+def exemplar_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example loans: highest score, lowest score, lowest-scoring grade C."""
+    return reports.exemplar_loans(workspace(spark, data_dir).scored())
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan's score explained metric by metric."""
+    ws = workspace(spark, data_dir)
+    return reports.explain_scores(ws.features(), ws.model())
+
+
+def scorecard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard as a readable table of bands, points and weights."""
+    rows = reports.scorecard_table(workspace(spark, data_dir).model())
+    return spark.createDataFrame(
+        rows,
+        "metric string, band int, criterion string, weight double, lower double, upper double, points int, "
+        "bad_rate double, n_train long, range_label string",
+    )
+
+
+def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money in, money out and closing balance per loan and month of its window."""
+    return reports.monthly_cash_flow(workspace(spark, data_dir).window())
+
+
+def warning_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalty and overdraft rows in each loan's window."""
+    return reports.warning_events(workspace(spark, data_dir).window())
+
+
+def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's last six ledger rows dated more than a week before the loan."""
+    t = workspace(spark, data_dir).tables
+    return reports.recent_transactions(t.loan, t.ledger)
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty loans in key order."""
+    return reports.review_sample(workspace(spark, data_dir).tables.loan, 20)
+
+
+def default_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad-loan rates by overdraft history, prior card and joint account."""
+    ws = workspace(spark, data_dir)
+    t = ws.tables
+    win = ws.window()
+    overdrawn = win.groupBy("loan_id").agg(F.max(F.col("balance") < 0).alias("overdrawn"))
+    owner = feat.account_owner(t.disposition)
+    card = feat.prior_card_flag(t.loan, owner, t.card)
+    base = t.loan.select("loan_id", "account_id", feat.is_bad(F.col("status")).alias("is_bad"))
+    j = (
+        base.join(overdrawn, "loan_id")
+        .join(owner.select("account_id", "joint_account"), "account_id")
+        .join(card, "loan_id")
+        .select("loan_id", "is_bad", "overdrawn", (F.col("has_card") == 1).alias("has_card"), (F.col("joint_account") == 1).alias("joint_account"))
+    )
+    return reports.default_rate_by_factor(j)
+
+
+# ---------------------------------------------------------------------------
+# Expert scorecard
+
+
+def latest_income_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's current income per income type."""
+    return expert.latest_income_per_type(workspace(spark, data_dir).tables.income_source)
+
+
+def latest_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's newest loan application."""
+    return expert.latest_application(workspace(spark, data_dir).tables.loan_application)
+
+
+def latest_past_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's newest past risk score on or before the as-of date."""
+    return expert.latest_past_score(workspace(spark, data_dir).tables.risk_score, AS_OF)
+
+
+def payment_behavior_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayment record points of each repeat borrower."""
+    t = workspace(spark, data_dir).tables
+    return expert.payment_behavior_points(t.payments, t.loan, t.disposition, AS_OF)
+
+
+def income_capacity_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income level, diversification and request-to-income points."""
+    ws = workspace(spark, data_dir)
+    return expert.income_capacity_points(ws.tables.income_source, ws.tables.loan_application, ws.params.rows_per_range)
+
+
+def transaction_behavior_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger activity, spending and balance-trend points."""
+    ws = workspace(spark, data_dir)
+    return expert.transaction_behavior_points(ws.tables.ledger, ws.tables.disposition, ws.params.rows_per_range)
+
+
+def account_relationship_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure and active-account points."""
+    ws = workspace(spark, data_dir)
+    t = ws.tables
+    return expert.account_relationship_points(t.bank_account, t.disposition, t.ledger, AS_OF, rows_per_range=ws.params.rows_per_range)
+
+
+def demographic_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age and request-position points."""
+    ws = workspace(spark, data_dir)
+    t = ws.tables
+    return expert.demographic_points(t.bank_client, t.disposition, t.loan_application, t.loan_product, AS_OF, ws.params.rows_per_range)
+
+
+def _expert_criteria(ws) -> DataFrame:
+    def stored():
+        t = ws.tables
+        spark = ws.spark
+        d = ws.data_dir
+        cust = expert.customers(t.disposition)
+        parts = [
+            (payment_behavior_points(spark, d), "payment_behavior_points"),
+            (income_capacity_points(spark, d), "income_capacity_points"),
+            (transaction_behavior_points(spark, d), "transaction_behavior_points"),
+            (account_relationship_points(spark, d), "account_relationship_points"),
+            (demographic_points(spark, d), "demographic_points"),
+        ]
+        out = cust
+        for df, col in parts:
+            out = out.join(df.select("customer_id", col), "customer_id", "left")
+        return out
+
+    return ws._stage("expert_criteria", stored)
+
+
+def composite_expert_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five criteria per customer and their weighted composite."""
+    crit = _expert_criteria(workspace(spark, data_dir))
+    return crit.select("customer_id", *expert.CRITERION_COLUMNS, expert.composite_score(crit).alias("composite_score"))
+
+
+def expert_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored 300-850 with grade A-E by the judgement-based scorecard."""
+    ws = workspace(spark, data_dir)
+    return ws._stage("expert_scorecard", lambda: expert.expert_scorecard(_expert_criteria(ws), AS_OF))
+
+
+def grade_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by new expert grade and latest earlier grade."""
+    ws = workspace(spark, data_dir)
+    past = expert.latest_past_score(ws.tables.risk_score, AS_OF)
+    return expert.grade_crosstab(expert_scorecard(spark, data_dir), past)
+
+
+def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the new expert score with the latest earlier score."""
+    ws = workspace(spark, data_dir)
+    past = expert.latest_past_score(ws.tables.risk_score, AS_OF)
+    return expert.score_agreement(expert_scorecard(spark, data_dir), past)
+
+
+# ---------------------------------------------------------------------------
+# Loan servicing
+
+
+def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest-tenor catalogue product of every loan, with the amount clamped to it."""
+    t = workspace(spark, data_dir).tables
+    return servicing.match_products(t.loan, t.loan_product)
+
+
+def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade, decision and payout date of each scored application."""
+    t = workspace(spark, data_dir).tables
+    return servicing.decide_applications(t.loan_application, t.risk_score)
+
+
+def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan's instalments due up to the as-of date."""
+    return servicing.installment_schedule(workspace(spark, data_dir).tables.loan, AS_OF)
+
+
+def loan_servicing_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding balance, days past due and status of every loan."""
+    t = workspace(spark, data_dir).tables
+    return servicing.loan_status(t.loan, t.payments, AS_OF)
+
+
+def delinquency_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delinquency events for each past-due threshold reached."""
+    return servicing.delinquency_events(loan_servicing_status(spark, data_dir))
+
+
+def offer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers eligible for a proactive loan offer."""
+    t = workspace(spark, data_dir).tables
+    return servicing.offer_scan(t.risk_score, t.loan_application, t.loan_product, AS_OF)
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of keys, required columns, references, codes and ranges in every table."""
+    return quality.check_constraints(_bank_tables(workspace(spark, data_dir)))
+
+
+def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers occurring more than once, and whether their rows are exact copies."""
+    return quality.duplicate_id_report(_bank_tables(workspace(spark, data_dir)))
+
+
+def category_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values of every coded column classified as valid, untrimmed, blank or unknown."""
+    return quality.category_consistency_report(_bank_tables(workspace(spark, data_dir)))
+
+
+def balance_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months without ledger rows inside each account's active span."""
+    return quality.balance_snapshot_gaps(workspace(spark, data_dir).tables.trans)
+
+
+def masked_client_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client table with birth numbers masked to the birth year."""
+    return quality.masked_client_view(workspace(spark, data_dir).tables.bank_client)
+
+
+def late_posting_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows posted after rows with later dates, with their lag."""
+    return quality.late_posting_report(workspace(spark, data_dir).tables.ledger)
