@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators import checks, expert, fit, quality, reports, scoring, servicing, validation
+from scorewright.operators import checks, expert, fit, monitoring, quality, reports, scoring, servicing, validation
 from scorewright.operators import features as feat
 from scorewright.plans import pipeline
 from scorewright.plans.workspace import workspace
-from scorewright.sources import model_store
+from scorewright.sources import export, model_store
 from scorewright.sources.tables import BANK_TABLES
 
 # As-of date of the customer-level jobs: the last day of the ledger.
@@ -616,3 +616,56 @@ def masked_client_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_posting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows posted after rows with later dates, with their lag."""
     return quality.late_posting_report(workspace(spark, data_dir).tables.ledger)
+
+
+# ---------------------------------------------------------------------------
+# Monitoring and benchmarks
+
+
+def approx_quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartile cuts of each candidate metric within a small rank error."""
+    ws = workspace(spark, data_dir)
+    return monitoring.approx_quantile_cuts(ws.train(), _names(ws))
+
+
+def approx_income_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct paying partners of incoming transfers per account."""
+    return monitoring.approx_income_sources(workspace(spark, data_dir).tables.trans)
+
+
+def metric_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band shares of each candidate metric among train and test loans."""
+    ws = workspace(spark, data_dir)
+    cuts = {n: ws.model().cuts[n] for n in _names(ws)}
+    return monitoring.metric_drift(ws.features(), cuts)
+
+
+def logistic_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression benchmark on the candidate metrics: Gini per split."""
+    ws = workspace(spark, data_dir)
+    pred, _ = monitoring.logistic_scorecard(ws.features(), _names(ws))
+    scored = pred.withColumn("score", -F.col("p_bad"))
+    gini = validation.score_gini(scored, ["split"], rows_per_range=ws.params.rows_per_range)
+    counts = scored.groupBy("split").agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.count_if(F.col("is_bad")).cast("long").alias("n_bad")
+    )
+    return counts.join(gini, "split", "left")
+
+
+def export_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export scores, metrics, points, bands, weights, evidence and results by grade as CSV."""
+    ws = workspace(spark, data_dir)
+    model = ws.model()
+    tables = model_store.model_tables(spark, model)
+    loans = ws.tables.loan.select("loan_id", "loan_date", "amount", "duration_months", "monthly_payment")
+    results = {
+        "loan_scores": ws.scored().join(loans, "loan_id"),
+        "loan_metrics": ws.features(),
+        "loan_points": ws.points(),
+        "bands": tables["scorecard_band"],
+        "weights": tables["scorecard_weight"],
+        "evidence": tables["metric_evidence"],
+        "results_by_grade": validation.validation_by_grade(ws.scored()),
+    }
+    paths = export.export_tables(results, ws.stage_path("export"))
+    return export.read_loan_scores(spark, paths["loan_scores"])
