@@ -47,12 +47,16 @@ def range_ids(
     key_cols: Sequence[str],
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     seed: int = 7,
+    max_rows: int | None = None,
 ) -> Column:
     """A column numbering contiguous ranges of the lexicographic key ``key_cols``.
 
     Runs one count and, when the data needs more than one range, one bounded sample
-    of keys. The boundaries are literals in the returned expression.
+    of keys. The boundaries are literals in the returned expression. A known upper
+    bound ``max_rows`` that fits one range skips the count.
     """
+    if max_rows is not None and max_rows <= rows_per_range:
+        return F.lit(0)
     n = df.count()
     n_ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
     if n_ranges == 1:
@@ -83,16 +87,18 @@ def prefix_counts(
     weight_col: str | None = None,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     out: str = "below",
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: summed weight of same-group rows that sort strictly before this one.
 
     ``(group_cols, order_cols)`` must be unique and non-NULL; order is ascending and
     lexicographic. ``group_cols`` should have few distinct values (metrics, splits),
-    since their offsets are broadcast.
+    since their offsets are broadcast. ``max_rows`` is an optional known upper bound
+    on the rows of ``df``.
     """
     weight = F.col(weight_col).cast(WIDE) if weight_col else F.lit(1).cast(WIDE)
     data = df.withColumn("_w", weight)
-    rid = range_ids(data, list(group_cols) + list(order_cols), rows_per_range)
+    rid = range_ids(data, list(group_cols) + list(order_cols), rows_per_range, max_rows=max_rows)
     data = data.withColumn("_range", rid)
     totals = data.groupBy(*group_cols, "_range").agg(F.sum("_w").alias("_t"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,9 +122,10 @@ def row_numbers(
     group_cols: Sequence[str] = (),
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     out: str = "row_number",
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Exact ``ROW_NUMBER()`` by ascending ``order_cols`` (which must be unique)."""
-    ranked = prefix_counts(df, group_cols, order_cols, None, rows_per_range, out="_below")
+    ranked = prefix_counts(df, group_cols, order_cols, None, rows_per_range, out="_below", max_rows=max_rows)
     return ranked.withColumn(out, F.col("_below") + 1).drop("_below")
 
 
@@ -161,11 +168,12 @@ def auc_parts(
     positive: str = "n_bad",
     negative: str = "n_good",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Per group: ``pairs2`` = 2 x (pairs where the positive value is larger, ties half),
     and ``n_pos``, ``n_neg``. ``AUC = pairs2 / (2 * n_pos * n_neg)``, in exact integers.
     """
-    ranked = prefix_counts(hist, group_cols, [value_col], negative, rows_per_range, out="_neg_below")
+    ranked = prefix_counts(hist, group_cols, [value_col], negative, rows_per_range, out="_neg_below", max_rows=max_rows)
     term = F.col(positive).cast(WIDE) * (
         F.lit(2).cast(WIDE) * F.col("_neg_below").cast(WIDE) + F.col(negative).cast(WIDE)
     )

@@ -20,6 +20,7 @@ from scorewright.functions.dates import birth_number_parts, completed_years
 from scorewright.functions.numeric import round_half_away, safe_ratio
 from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, ntile, row_numbers
 from scorewright.operators.reports import exact_percentiles, latest_per_key
+from scorewright.session import cut_lineage
 
 # Points per quartile when a low value is best, and when a high value is best.
 LOW_IS_BEST = (100, 70, 40, 10)
@@ -58,6 +59,7 @@ def quartile_points(
     id_col: str = "customer_id",
     default: int | None = UNDEFINED_POINTS,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: points of the NTILE(4) quartile of ``value_col`` by ``(value, id)``.
 
@@ -65,7 +67,7 @@ def quartile_points(
     quartiles, as with SQL NTILE.
     """
     present = df.where(F.col(value_col).isNotNull()).select(id_col, value_col)
-    numbered = row_numbers(present, [value_col, id_col], rows_per_range=rows_per_range, out="_rn")
+    numbered = row_numbers(present, [value_col, id_col], rows_per_range=rows_per_range, out="_rn", max_rows=max_rows)
     n = present.agg(F.count(F.lit(1)).alias("_n"))
     q = numbered.crossJoin(F.broadcast(n)).select(id_col, ntile(F.col("_rn"), F.col("_n"), 4).alias("_q"))
     pts = F.element_at(F.array(*[F.lit(p) for p in points]), F.col("_q"))
@@ -156,8 +158,10 @@ def income_capacity_points(incomes: DataFrame, applications: DataFrame, rows_per
     app = latest_application(applications).select("customer_id", "requested_amount")
     j = tot.join(app, "customer_id", "left")
     j = j.withColumn("ratio", F.when(F.col("total_income") != 0, safe_ratio(F.col("requested_amount"), F.col("total_income"))))
-    j = quartile_points(j, "total_income", HIGH_IS_BEST, "points_income_level", rows_per_range=rows_per_range)
-    j = quartile_points(j, "ratio", LOW_IS_BEST, "points_ratio", rows_per_range=rows_per_range)
+    j = cut_lineage(j)
+    n = j.count()
+    j = quartile_points(j, "total_income", HIGH_IS_BEST, "points_income_level", rows_per_range=rows_per_range, max_rows=n)
+    j = quartile_points(j, "ratio", LOW_IS_BEST, "points_ratio", rows_per_range=rows_per_range, max_rows=n)
     j = j.withColumn("points_diversification", F.when(F.col("n_types") >= 2, 100).otherwise(60).cast("int"))
     mean = (F.col("points_income_level") + F.col("points_diversification") + F.col("points_ratio")) / 3.0
     return j.select(
@@ -195,11 +199,13 @@ def transaction_behavior_points(ledger: DataFrame, dispositions: DataFrame, rows
         F.when(F.col("credits") > 0, safe_ratio(F.coalesce(F.col("withdrawals"), F.lit(0)), F.col("credits"))).alias("spend_ratio"),
         "slope",
     )
-    median = exact_percentiles(cust, "activity", [0.5], rows_per_range)[0.5]
+    cust = cut_lineage(cust)
+    n = cust.count()
+    median = exact_percentiles(cust, "activity", [0.5], rows_per_range, max_rows=n)[0.5]
     cust = cust.withColumn("_dist", F.abs(F.col("activity") - F.lit(median)))
-    cust = quartile_points(cust, "_dist", LOW_IS_BEST, "points_activity", rows_per_range=rows_per_range)
-    cust = quartile_points(cust, "spend_ratio", LOW_IS_BEST, "points_spend", rows_per_range=rows_per_range)
-    cust = quartile_points(cust, "slope", HIGH_IS_BEST, "points_slope", rows_per_range=rows_per_range)
+    cust = quartile_points(cust, "_dist", LOW_IS_BEST, "points_activity", rows_per_range=rows_per_range, max_rows=n)
+    cust = quartile_points(cust, "spend_ratio", LOW_IS_BEST, "points_spend", rows_per_range=rows_per_range, max_rows=n)
+    cust = quartile_points(cust, "slope", HIGH_IS_BEST, "points_slope", rows_per_range=rows_per_range, max_rows=n)
     mean = (F.col("points_activity") + F.col("points_spend") + F.col("points_slope")) / 3.0
     return cust.select(
         "customer_id", "activity", "spend_ratio", "slope", "points_activity", "points_spend", "points_slope",
@@ -230,8 +236,8 @@ def account_relationship_points(
         F.count(F.lit(1)).alias("n_accounts"),
         F.count_if(F.col("_active").isNotNull()).alias("n_active"),
     )
-    agg = agg.withColumn("_newest_first", -F.unix_date(F.col("earliest_open_date")))
-    agg = quartile_points(agg, "_newest_first", HIGH_IS_BEST, "points_tenure", default=None, rows_per_range=rows_per_range)
+    agg = cut_lineage(agg.withColumn("_newest_first", -F.unix_date(F.col("earliest_open_date"))))
+    agg = quartile_points(agg, "_newest_first", HIGH_IS_BEST, "points_tenure", default=None, rows_per_range=rows_per_range, max_rows=agg.count())
     status = F.when(F.col("n_active") == F.col("n_accounts"), 100).when(F.col("n_active") > 0, 40).otherwise(0)
     return agg.select(
         "customer_id",
@@ -263,9 +269,10 @@ def demographic_points(
         safe_ratio(F.col("requested_amount") - F.col("min_amount"), F.col("max_amount") - F.col("min_amount")),
     )
     c = c.join(app.select("customer_id", pos.alias("position")), "customer_id", "left")
-    c = c.withColumn("_dist", F.abs(F.col("age") - F.lit(REFERENCE_AGE)))
-    c = quartile_points(c, "_dist", LOW_IS_BEST, "points_age", rows_per_range=rows_per_range)
-    c = quartile_points(c, "position", LOW_IS_BEST, "points_range", rows_per_range=rows_per_range)
+    c = cut_lineage(c.withColumn("_dist", F.abs(F.col("age") - F.lit(REFERENCE_AGE))))
+    n = c.count()
+    c = quartile_points(c, "_dist", LOW_IS_BEST, "points_age", rows_per_range=rows_per_range, max_rows=n)
+    c = quartile_points(c, "position", LOW_IS_BEST, "points_range", rows_per_range=rows_per_range, max_rows=n)
     return c.select(
         "customer_id", "age", "points_age", "position", "points_range",
         ((F.col("points_age") + F.col("points_range")) / 2.0).alias("demographic_points"),

@@ -39,6 +39,8 @@ DAYS_PER_MONTH_X100 = 3044
 TRAIN_SHARE_TENTHS = 7
 # Days per join block of the lookback window.
 BLOCK_DAYS = 32
+# Ledger columns the window features read.
+LEDGER_COLUMNS = ("trans_id", "account_id", "trans_date", "type", "operation", "amount", "balance", "k_symbol", "bank", "partner_account")
 # Loan statuses that mark a bad loan: B = finished unpaid, D = running in debt.
 BAD_STATUSES = ("B", "D")
 

@@ -52,7 +52,7 @@ def metric_long(features: DataFrame, metrics: Sequence[str], with_split: bool =
 # M1: Gini
 
 
-def metric_gini(features: DataFrame, metrics: Sequence[str], rows_per_range: int = 2_000_000) -> DataFrame:
+def metric_gini(features: DataFrame, metrics: Sequence[str], rows_per_range: int = 2_000_000, max_rows: int | None = None) -> DataFrame:
     """``metric, n_train, n_bad_train, gini_train, gini_all``.
 
     AUC counts (bad, good) pairs where the bad loan has the higher value, ties half;
@@ -63,7 +63,8 @@ def metric_gini(features: DataFrame, metrics: Sequence[str], rows_per_range: int
         "scope", F.explode(F.when(F.col("split") == "train", F.array(F.lit("all"), F.lit("train"))).otherwise(F.array(F.lit("all"))))
     )
     hist = value_histogram(scoped, ["scope", "metric"], "value", "is_bad")
-    parts = auc_parts(hist, ["scope", "metric"], "value", rows_per_range=rows_per_range)
+    bound = None if max_rows is None else 2 * max_rows * len(metrics)
+    parts = auc_parts(hist, ["scope", "metric"], "value", rows_per_range=rows_per_range, max_rows=bound)
     g = parts.select(
         "scope", "metric", "n_pos", "n_neg", gini_from_parts(F.col("pairs2"), F.col("n_pos"), F.col("n_neg")).alias("gini")
     )
@@ -95,7 +96,7 @@ def metric_pairs(metrics: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(metrics) for b in metrics[i + 1 :]]
 
 
-def rank_correlation(train: DataFrame, metrics: Sequence[str], rows_per_range: int = 2_000_000) -> DataFrame:
+def rank_correlation(train: DataFrame, metrics: Sequence[str], rows_per_range: int = 2_000_000, max_rows: int | None = None) -> DataFrame:
     """``metric_a, metric_b, n, spearman`` for every unordered pair, in catalogue order.
 
     Each pair is ranked on its own rows (both values present), ties taking mid-ranks;
@@ -111,7 +112,8 @@ def rank_correlation(train: DataFrame, metrics: Sequence[str], rows_per_range: i
         entries.append(F.when(both, F.struct(F.lit(p).alias("p"), F.lit(1).alias("s"), vb.alias("value"))))
     long = train.select("loan_id", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
     hist = long.groupBy("p", "s", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = prefix_counts(hist, ["p", "s"], ["value"], "n", rows_per_range)
+    bound = None if max_rows is None else 2 * len(pairs) * max_rows
+    ranked = prefix_counts(hist, ["p", "s"], ["value"], "n", rows_per_range, max_rows=bound)
     ranks = ranked.select("p", "s", "value", (F.col("below") + (F.col("n") + 1) / 2.0).alias("rank"))
     with_rank = long.join(ranks, ["p", "s", "value"], "inner")
     wide = with_rank.groupBy("p", "loan_id").agg(
@@ -143,12 +145,13 @@ def rank_correlation(train: DataFrame, metrics: Sequence[str], rows_per_range: i
 
 
 def quantile_cut_candidates(
-    train: DataFrame, metrics: Sequence[str], bands: int = 4, rows_per_range: int = 2_000_000
+    train: DataFrame, metrics: Sequence[str], bands: int = 4, rows_per_range: int = 2_000_000, max_rows: int | None = None
 ) -> DataFrame:
     """``metric, k, value, max_value`` - the ``ceil(k n / bands)``-th smallest value, k < bands."""
     long = metric_long(train, metrics, with_split=False).where(F.col("value").isNotNull())
     hist = long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = prefix_counts(hist, ["metric"], ["value"], "n", rows_per_range)
+    bound = None if max_rows is None else max_rows * len(metrics)
+    ranked = prefix_counts(hist, ["metric"], ["value"], "n", rows_per_range, max_rows=bound)
     totals = hist.groupBy("metric").agg(F.sum("n").alias("total"), F.max("value").alias("max_value"))
     ks = F.explode(F.sequence(F.lit(1), F.lit(bands - 1))).alias("k")
     targets = totals.select("metric", "total", "max_value", ks).select(
@@ -457,33 +460,59 @@ def grade_expr(score_raw: Column, params: dict[str, float]) -> Column:
     )
 
 
-def _score_terms(metrics: Sequence[MetricModel], k: float) -> list[Column]:
-    terms = []
-    for mm in metrics:
-        v = finite_or_null(F.col(mm.name))
-        bp = metric_band_points(mm, metric_band(mm, v))
-        terms.append(F.lit(mm.weight) * shrink(bp, mm.avg_points, F.col("months_observed"), k, mm.window))
-    return terms
+def with_band_points(df: DataFrame, metrics: Sequence[MetricModel]) -> DataFrame:
+    """Adds ``_v_<m>`` (finite value), ``_b_<m>`` (band) and ``_bp_<m>`` (band points).
+
+    Each step is its own projection, so every band chain is evaluated once per row
+    and the generated code stays small however many metrics and bands there are.
+    """
+    staged = df.withColumns({f"_v_{mm.name}": finite_or_null(F.col(mm.name)) for mm in metrics})
+    staged = staged.withColumns({f"_b_{mm.name}": metric_band(mm, F.col(f"_v_{mm.name}")) for mm in metrics})
+    return staged.withColumns({f"_bp_{mm.name}": metric_band_points(mm, F.col(f"_b_{mm.name}")) for mm in metrics})
+
+
+def shrunk_points(mm: MetricModel, k: float) -> Column:
+    """Shrunk points of one metric from the staged ``_bp_<m>`` column."""
+    return shrink(F.col(f"_bp_{mm.name}"), mm.avg_points, F.col("months_observed"), k, mm.window)
+
+
+def score_from_points(metrics: Sequence[MetricModel], k: float) -> Column:
+    """The unrounded score from staged band points, summed in catalogue order."""
+    return score_expr([F.lit(mm.weight) * shrunk_points(mm, k) for mm in metrics])
+
+
+def drop_staged(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("_v_", "_b_", "_bp_", "_p_"))])
 
 
 # ---------------------------------------------------------------------------
 # M10, M11
 
 
-def score_auc_gini(scored: DataFrame, score_col: str, group_cols: Sequence[str] = (), rows_per_range: int = 2_000_000) -> DataFrame:
+def score_auc_gini(
+    scored: DataFrame, score_col: str, group_cols: Sequence[str] = (), rows_per_range: int = 2_000_000, max_rows: int | None = None
+) -> DataFrame:
     """Per group: Gini where good loans scoring higher is positive (ties half)."""
     hist = value_histogram(scored, list(group_cols), score_col, "is_bad")
-    parts = auc_parts(hist, list(group_cols), score_col, positive="n_good", negative="n_bad", rows_per_range=rows_per_range)
+    parts = auc_parts(hist, list(group_cols), score_col, positive="n_good", negative="n_bad", rows_per_range=rows_per_range, max_rows=max_rows)
     return parts.select(*group_cols, "pairs2", "n_pos", "n_neg", gini_from_parts(F.col("pairs2"), F.col("n_pos"), F.col("n_neg")).alias("gini"))
 
 
 def tune_shrinkage(
-    train: DataFrame, metrics: Sequence[MetricModel], grid: Sequence[int], margin: float = 1e-9, rows_per_range: int = 2_000_000
+    train: DataFrame,
+    metrics: Sequence[MetricModel],
+    grid: Sequence[int],
+    margin: float = 1e-9,
+    rows_per_range: int = 2_000_000,
+    max_rows: int | None = None,
 ) -> tuple[int, dict[int, float | None]]:
     """Train Gini of the raw score for each k; the first k wins unless beaten by ``margin``."""
-    entries = [F.struct(F.lit(k).alias("k"), score_expr(_score_terms(metrics, k)).alias("score_raw")) for k in grid]
-    long = train.select("is_bad", F.inline(F.array(*entries)))
-    g = {r["k"]: r["gini"] for r in score_auc_gini(long, "score_raw", ["k"], rows_per_range).collect()}
+    staged = with_band_points(train, metrics)
+    scores = staged.select("is_bad", *[score_from_points(metrics, k).alias(f"_s{k}") for k in grid])
+    entries = [F.struct(F.lit(k).alias("k"), F.col(f"_s{k}").alias("score_raw")) for k in grid]
+    long = scores.select("is_bad", F.inline(F.array(*entries)))
+    bound = None if max_rows is None else max_rows * len(grid)
+    g = {r["k"]: r["gini"] for r in score_auc_gini(long, "score_raw", ["k"], rows_per_range, bound).collect()}
     chosen, best = grid[0], g.get(grid[0])
     for k in grid[1:]:
         gk = g.get(k)
@@ -496,7 +525,7 @@ def _ceil_div(a: int, b: int) -> int:
     return -(-a // b)
 
 
-def grade_cutoffs(scores: DataFrame, bad_rate: float, rows_per_range: int = 2_000_000) -> dict[str, float]:
+def grade_cutoffs(scores: DataFrame, bad_rate: float, rows_per_range: int = 2_000_000, max_rows: int | None = None) -> dict[str, float]:
     """Approval line and A-D thresholds from train deciles of ``score_raw``.
 
     ``scores`` has ``score_raw`` and ``is_bad`` for train loans. ``Q(X, q)`` is the
@@ -509,7 +538,7 @@ def grade_cutoffs(scores: DataFrame, bad_rate: float, rows_per_range: int = 2_00
     hist = scores.groupBy("score_raw").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_bad")).alias("n_bad"))
     hist = hist.withColumn("_neg", -F.col("score_raw")).persist()
     try:
-        ranked = prefix_counts(hist, [], ["_neg"], "n", rows_per_range, out="above").persist()
+        ranked = prefix_counts(hist, [], ["_neg"], "n", rows_per_range, out="above", max_rows=max_rows).persist()
         total = hist.agg(F.sum("n")).first()[0] or 0
         if total == 0:
             raise ValueError("no train scores to set grade cutoffs from")
@@ -601,15 +630,16 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
     specs = {m.name: m for m in params.catalogue}
     rpr = params.rows_per_range
     train = features.where(F.col("split") == "train")
+    n_rows = features.count()
 
-    gini_rows = metric_gini(features, names, rpr).collect()
+    gini_rows = metric_gini(features, names, rpr, n_rows).collect()
     ginis = {r["metric"]: r["gini_train"] for r in gini_rows}
     gini_all = {r["metric"]: r["gini_all"] for r in gini_rows}
 
-    corr_rows = rank_correlation(train, names, rpr).collect()
+    corr_rows = rank_correlation(train, names, rpr, n_rows).collect()
     rho = {(r["metric_a"], r["metric_b"]): r["spearman"] for r in corr_rows}
 
-    cand = quantile_cut_candidates(train, names, params.bands, rpr).collect()
+    cand = quantile_cut_candidates(train, names, params.bands, rpr, n_rows).collect()
     cuts = cuts_from_candidates(cand, names, specs)
 
     counts = band_counts(train, cuts, ginis).collect()
@@ -684,13 +714,13 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
         )
     crit_w = {c: sum(mm.weight for mm in metric_models if mm.criterion == c) for c in CRITERIA}
 
-    chosen_k, k_ginis = tune_shrinkage(train, metric_models, params.shrink_grid, params.tie_margin, rpr)
+    chosen_k, k_ginis = tune_shrinkage(train, metric_models, params.shrink_grid, params.tie_margin, rpr, n_rows)
 
-    train_scores = train.select("is_bad", score_expr(_score_terms(metric_models, chosen_k)).alias("score_raw"))
+    train_scores = with_band_points(train, metric_models).select("is_bad", score_from_points(metric_models, chosen_k).alias("score_raw"))
     tot = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_bad")).alias("n_bad")).first()
     n_train, n_bad = tot["n"], tot["n_bad"]
     bad_rate = n_bad / n_train
-    cut = grade_cutoffs(train_scores, bad_rate, rpr)
+    cut = grade_cutoffs(train_scores, bad_rate, rpr, n_rows)
     p = {"shrink_k": float(chosen_k), **cut}
     grade_counts = {
         r["g"]: r["n"]

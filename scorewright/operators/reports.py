@@ -23,7 +23,7 @@ from scorewright.sources.tables import clean_code
 
 
 def exact_percentiles(
-    df: DataFrame, col: str, fractions: Sequence[float], rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    df: DataFrame, col: str, fractions: Sequence[float], rows_per_range: int = DEFAULT_ROWS_PER_RANGE, max_rows: int | None = None
 ) -> dict[float, float | None]:
     """Linearly interpolated percentiles of a non-NULL column, exactly.
 
@@ -36,7 +36,7 @@ def exact_percentiles(
     n = hist.agg(F.sum("n")).first()[0] or 0
     if n == 0:
         return {p: None for p in fractions}
-    ranked = prefix_counts(hist, [], [col], "n", rows_per_range)
+    ranked = prefix_counts(hist, [], [col], "n", rows_per_range, max_rows=max_rows if max_rows is not None else n)
     ranks = {}
     for p in fractions:
         h = (n - 1) * p + 1
@@ -267,37 +267,32 @@ def exemplar_loans(scored: DataFrame) -> DataFrame:
 
 def explain_scores(features: DataFrame, model: Scorecard) -> DataFrame:
     """Per loan and kept metric: value, band and bounds, points, weight and contribution."""
-    from scorewright.operators.fit import metric_band, metric_band_points, shrink
-    from scorewright.functions.numeric import finite_or_null
+    from scorewright.operators.scoring import with_points
 
-    k = model.params["shrink_k"]
+    staged = with_points(features, model)
     entries = []
     for mm in model.metrics:
-        v = finite_or_null(F.col(mm.name))
-        band = metric_band(mm, v)
-        bp = metric_band_points(mm, band)
-        lower = None
-        upper = None
-        for b in mm.bands:
-            lower = F.when(band == b.band, F.lit(b.lower).cast("double")) if lower is None else lower.when(band == b.band, F.lit(b.lower).cast("double"))
-            upper = F.when(band == b.band, F.lit(b.upper).cast("double")) if upper is None else upper.when(band == b.band, F.lit(b.upper).cast("double"))
-        pts = shrink(bp, mm.avg_points, F.col("months_observed"), k, mm.window)
+        band = F.col(f"_b_{mm.name}")
+        bounds = F.create_map(
+            *[x for b in mm.bands for x in (F.lit(b.band), F.struct(F.lit(b.lower).cast("double").alias("lo"), F.lit(b.upper).cast("double").alias("hi")))]
+        )
+        pts = F.col(f"_p_{mm.name}")
         lowest = min(b.points for b in mm.bands)
         entries.append(
             F.struct(
                 F.lit(mm.name).alias("metric"),
-                v.alias("raw_value"),
+                F.col(f"_v_{mm.name}").alias("raw_value"),
                 band.alias("band"),
-                lower.alias("lower"),
-                upper.alias("upper"),
-                bp.alias("band_points"),
+                bounds[band]["lo"].alias("lower"),
+                bounds[band]["hi"].alias("upper"),
+                F.col(f"_bp_{mm.name}").alias("band_points"),
                 pts.alias("points"),
                 F.lit(float(mm.weight)).alias("weight"),
                 (F.lit(float(mm.weight)) * pts).alias("contribution"),
-                (bp == F.lit(lowest)).alias("riskiest"),
+                (F.col(f"_bp_{mm.name}") == F.lit(lowest)).alias("riskiest"),
             )
         )
-    return features.select("loan_id", F.inline(F.array(*entries)))
+    return staged.select("loan_id", F.inline(F.array(*entries)))
 
 
 # ---------------------------------------------------------------------------

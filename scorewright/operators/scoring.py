@@ -11,72 +11,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.numeric import finite_or_null, round_half_away
+from scorewright.functions.numeric import round_half_away
 from scorewright.operators.catalogue import CRITERIA
-from scorewright.operators.fit import (
-    Scorecard,
-    grade_expr,
-    metric_band,
-    metric_band_points,
-    score_expr,
-    shrink,
-)
+from scorewright.operators.fit import Scorecard, grade_expr, score_expr, shrunk_points, with_band_points
 
 
 def lookup_bands(features: DataFrame, model: Scorecard) -> DataFrame:
     """``loan_id, metric, raw_value, band, band_points`` per loan and kept metric."""
-    entries = []
-    for mm in model.metrics:
-        v = finite_or_null(F.col(mm.name))
-        band = metric_band(mm, v)
-        entries.append(
-            F.struct(
-                F.lit(mm.name).alias("metric"),
-                v.alias("raw_value"),
-                band.alias("band"),
-                metric_band_points(mm, band).alias("band_points"),
-            )
+    staged = with_band_points(features, model.metrics)
+    entries = [
+        F.struct(
+            F.lit(mm.name).alias("metric"),
+            F.col(f"_v_{mm.name}").alias("raw_value"),
+            F.col(f"_b_{mm.name}").alias("band"),
+            F.col(f"_bp_{mm.name}").alias("band_points"),
         )
-    return features.select("loan_id", F.inline(F.array(*entries)))
+        for mm in model.metrics
+    ]
+    return staged.select("loan_id", F.inline(F.array(*entries)))
 
 
-def shrink_points(features: DataFrame, model: Scorecard) -> DataFrame:
-    """``loan_id, metric, band_points, avg_points, points`` per loan and kept metric."""
+def with_points(features: DataFrame, model: Scorecard) -> DataFrame:
+    """Features with staged band points and shrunk points ``_p_<m>`` of every kept metric."""
     k = model.params["shrink_k"]
-    entries = []
-    for mm in model.metrics:
-        v = finite_or_null(F.col(mm.name))
-        bp = metric_band_points(mm, metric_band(mm, v))
-        entries.append(
-            F.struct(
-                F.lit(mm.name).alias("metric"),
-                bp.alias("band_points"),
-                F.lit(float(mm.avg_points)).alias("avg_points"),
-                shrink(bp, mm.avg_points, F.col("months_observed"), k, mm.window).alias("points"),
-            )
-        )
-    return features.select("loan_id", F.inline(F.array(*entries)))
+    staged = with_band_points(features, model.metrics)
+    return staged.withColumns({f"_p_{mm.name}": shrunk_points(mm, k) for mm in model.metrics})
 
 
-def _shrunk(model: Scorecard) -> dict[str, F.Column]:
-    k = model.params["shrink_k"]
-    out = {}
-    for mm in model.metrics:
-        v = finite_or_null(F.col(mm.name))
-        bp = metric_band_points(mm, metric_band(mm, v))
-        out[mm.name] = shrink(bp, mm.avg_points, F.col("months_observed"), k, mm.window)
-    return out
+def shrink_points(features: DataFrame, model: Scorecard) -> DataFrame:
+    """``loan_id, metric, band_points, avg_points, points`` per loan and kept metric."""
+    staged = with_points(features, model)
+    entries = [
+        F.struct(
+            F.lit(mm.name).alias("metric"),
+            F.col(f"_bp_{mm.name}").alias("band_points"),
+            F.lit(float(mm.avg_points)).alias("avg_points"),
+            F.col(f"_p_{mm.name}").alias("points"),
+        )
+        for mm in model.metrics
+    ]
+    return staged.select("loan_id", F.inline(F.array(*entries)))
 
 
 def score_raw_column(model: Scorecard) -> F.Column:
-    """The unrounded score: weighted shrunk points summed in catalogue order."""
-    shrunk = _shrunk(model)
-    return score_expr([F.lit(mm.weight) * shrunk[mm.name] for mm in model.metrics])
+    """The unrounded score from the staged ``_p_<m>`` columns of :func:`with_points`."""
+    return score_expr([F.lit(mm.weight) * F.col(f"_p_{mm.name}") for mm in model.metrics])
 
 
 def criterion_columns(model: Scorecard) -> list[F.Column]:
-    """One ``<criterion>_points`` column per criterion, 2 dp; NULL with no kept metric."""
-    shrunk = _shrunk(model)
+    """One ``<criterion>_points`` column per criterion, 2 dp; NULL with no kept metric.
+
+    Reads the staged ``_p_<m>`` columns of :func:`with_points`.
+    """
     cols = []
     for c in CRITERIA:
         members = [mm for mm in model.metrics if mm.criterion == c]
@@ -84,14 +70,14 @@ def criterion_columns(model: Scorecard) -> list[F.Column]:
             cols.append(F.lit(None).cast("double").alias(f"{c}_points"))
             continue
         total_w = sum(mm.weight for mm in members)
-        num = score_expr([F.lit(mm.weight) * shrunk[mm.name] for mm in members])
+        num = score_expr([F.lit(mm.weight) * F.col(f"_p_{mm.name}") for mm in members])
         cols.append(round_half_away(num / F.lit(total_w), 2).alias(f"{c}_points"))
     return cols
 
 
 def criterion_points(features: DataFrame, model: Scorecard) -> DataFrame:
     """``loan_id`` and weighted points per criterion."""
-    return features.select("loan_id", *criterion_columns(model))
+    return with_points(features, model).select("loan_id", *criterion_columns(model))
 
 
 def score_loans(features: DataFrame, model: Scorecard, keep_raw: bool = False) -> DataFrame:
@@ -99,9 +85,8 @@ def score_loans(features: DataFrame, model: Scorecard, keep_raw: bool = False) -
 
     ``score`` is rounded to 2 decimals; grade and approval use the unrounded score.
     """
-    raw = score_raw_column(model)
     p = model.params
-    scored = features.select("loan_id", "split", "is_bad", "status", raw.alias("score_raw"))
+    scored = with_points(features, model).select("loan_id", "split", "is_bad", "status", score_raw_column(model).alias("score_raw"))
     out = scored.select(
         "loan_id",
         "split",

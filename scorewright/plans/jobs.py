@@ -422,7 +422,7 @@ def warning_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's last six ledger rows dated more than a week before the loan."""
     t = workspace(spark, data_dir).tables
-    return reports.recent_transactions(t.loan, t.ledger)
+    return reports.recent_transactions(t.loan, t.ledger_columns("account_id", *reports.RECENT_COLUMNS))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,14 +482,16 @@ def income_capacity_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_behavior_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger activity, spending and balance-trend points."""
     ws = workspace(spark, data_dir)
-    return expert.transaction_behavior_points(ws.tables.ledger, ws.tables.disposition, ws.params.rows_per_range)
+    ledger = ws.tables.ledger_columns("trans_id", "account_id", "trans_date", "type", "amount", "balance")
+    return expert.transaction_behavior_points(ledger, ws.tables.disposition, ws.params.rows_per_range)
 
 
 def account_relationship_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenure and active-account points."""
     ws = workspace(spark, data_dir)
     t = ws.tables
-    return expert.account_relationship_points(t.bank_account, t.disposition, t.ledger, AS_OF, rows_per_range=ws.params.rows_per_range)
+    ledger = t.ledger_columns("trans_id", "account_id", "trans_date")
+    return expert.account_relationship_points(t.bank_account, t.disposition, ledger, AS_OF, rows_per_range=ws.params.rows_per_range)
 
 
 def demographic_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -615,7 +617,7 @@ def masked_client_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_posting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows posted after rows with later dates, with their lag."""
-    return quality.late_posting_report(workspace(spark, data_dir).tables.ledger)
+    return quality.late_posting_report(workspace(spark, data_dir).tables.ledger_columns("trans_id", "account_id", "trans_date"))
 
 
 # ---------------------------------------------------------------------------

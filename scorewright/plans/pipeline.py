@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.operators import checks, validation
-from scorewright.operators.features import loan_features
+from scorewright.operators.features import LEDGER_COLUMNS, loan_features
 from scorewright.operators.fit import fit_scorecard
 from scorewright.operators.scoring import score_loans, shrink_points
 from scorewright.plans.workspace import Workspace, write_stage
@@ -60,7 +60,10 @@ def run_checked_scorecard(spark: SparkSession, data_dir: str, out_dir: str | Non
         return os.path.join(out_dir, name)
 
     feats = write_stage(
-        loan_features(t.loan, t.bank_account, t.disposition, t.bank_client, t.card, t.district, t.ledger, rows_per_range=ws.params.rows_per_range),
+        loan_features(
+            t.loan, t.bank_account, t.disposition, t.bank_client, t.card, t.district,
+            t.ledger_columns(*LEDGER_COLUMNS), rows_per_range=ws.params.rows_per_range,
+        ),
         stage("loan_features"),
     )
     checks.assert_checks("check_features", write_stage(checks.check_features(feats), stage("check_features")))

@@ -66,10 +66,9 @@ class Workspace:
     def window(self) -> DataFrame:
         """Every loan's 365-day lookback rows (deduplicated ledger), stored once."""
         t = self.tables
-        cols = ["trans_id", "account_id", "trans_date", "type", "operation", "amount", "balance", "k_symbol", "bank", "partner_account"]
         return self._stage(
             "loan_window",
-            lambda: feat.lookback_window(t.loan.select("loan_id", "account_id", "loan_date"), t.ledger.select(*cols)),
+            lambda: feat.lookback_window(t.loan.select("loan_id", "account_id", "loan_date"), t.ledger_columns(*feat.LEDGER_COLUMNS)),
         )
 
     def features(self) -> DataFrame:
@@ -84,7 +83,7 @@ class Workspace:
                 t.bank_client,
                 t.card,
                 t.district,
-                t.ledger,
+                t.ledger_columns(*feat.LEDGER_COLUMNS),
                 rows_per_range=self.params.rows_per_range,
                 win=self.window(),
             ),

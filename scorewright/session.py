@@ -48,3 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark).rstrip("/"), "scorewright", purpose, uuid.uuid4().hex)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used before a table is scanned several times (ranks, medians, quartiles), so
+    each pass reads stored rows instead of recomputing the upstream joins, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

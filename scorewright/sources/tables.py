@@ -55,20 +55,32 @@ class BankTables:
     @property
     def ledger(self) -> DataFrame:
         """The ledger with each ``trans_id`` once."""
-        return distinct_by_key(self.table("trans"), ["trans_id"])
+        return exact_copies_removed(self.table("trans"))
+
+    def ledger_columns(self, *cols: str) -> DataFrame:
+        """Chosen ledger columns (``trans_id`` among them) with each ``trans_id`` once."""
+        return exact_copies_removed(self.table("trans"), cols)
 
     @property
     def payments(self) -> DataFrame:
         """The payment record with each ``payment_id`` once."""
-        return distinct_by_key(self.table("payment_history"), ["payment_id"])
+        return exact_copies_removed(self.table("payment_history"))
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose repeated keys are exact copies.
+def exact_copies_removed(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows of a table whose repeated keys are exact copies, each once.
 
-    Shuffles on the key, which is unique apart from the copies, so no task sees
-    more than its share even when one account dominates the ledger.
+    Because copies agree in every column, a ``distinct`` over the chosen columns
+    (which must include the key) keeps one row per key. It plans as a hash
+    aggregate that drops copies before the shuffle, hashes on whole rows (so one
+    busy account cannot overload a task), and lets filters on any column reach
+    the Parquet scan.
     """
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for tables where rows sharing a key may differ."""
     return df.dropDuplicates(list(keys))
 
 
