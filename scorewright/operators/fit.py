@@ -43,7 +43,8 @@ VERDICT_DUPLICATE = "dropped_duplicate"
 
 def metric_long(features: DataFrame, metrics: Sequence[str], with_split: bool = True) -> DataFrame:
     """``loan_id, [split], is_bad, metric, value`` with non-finite values as NULL."""
-    ids = ["loan_id", "is_bad"] + (["split"] if with_split else [])
+    wanted = ["loan_id", "is_bad"] + (["split"] if with_split else [])
+    ids = [c for c in wanted if c in features.columns]
     entries = F.array(*[F.struct(F.lit(m).alias("metric"), finite_or_null(F.col(m)).alias("value")) for m in metrics])
     return features.select(*ids, F.inline(entries))
 
