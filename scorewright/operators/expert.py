@@ -70,9 +70,11 @@ def quartile_points(
     numbered = row_numbers(present, [value_col, id_col], rows_per_range=rows_per_range, out="_rn", max_rows=max_rows)
     n = present.agg(F.count(F.lit(1)).alias("_n"))
     q = numbered.crossJoin(F.broadcast(n)).select(id_col, ntile(F.col("_rn"), F.col("_n"), 4).alias("_q"))
-    pts = F.element_at(F.array(*[F.lit(p) for p in points]), F.col("_q"))
+    pts = F.lit(default)
+    for quartile in range(len(points), 0, -1):
+        pts = F.when(F.col("_q") == quartile, F.lit(points[quartile - 1])).otherwise(pts)
     joined = df.join(q, id_col, "left")
-    return joined.withColumn(out, F.coalesce(pts, F.lit(default)).cast("int")).drop("_q")
+    return joined.withColumn(out, pts.cast("int")).drop("_q")
 
 
 # ---------------------------------------------------------------------------

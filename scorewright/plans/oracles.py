@@ -11,6 +11,22 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """``job name -> SQL text`` for every statement shipped with the package."""
+    """``job name -> SQL text`` for every statement shipped with the package.
+
+    A statement may use another one as a derived table by writing its name in braces,
+    as in ``WITH f AS ({build_loan_features})``; the text is substituted here.
+    """
     folder = resources.files("scorewright.plans") / "sql"
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    raw = {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    out = {}
+    for name, text in raw.items():
+        for other, body in raw.items():
+            marker = "{" + other + "}"
+            if marker in text:
+                text = text.replace(marker, _strip_comments(body))
+        out[name] = text
+    return out
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
