@@ -20,10 +20,14 @@ def oracle_queries() -> dict[str, str]:
     raw = {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
     out = {}
     for name, text in raw.items():
-        for other, body in raw.items():
-            marker = "{" + other + "}"
-            if marker in text:
-                text = text.replace(marker, _strip_comments(body))
+        changed = True
+        while changed:
+            changed = False
+            for other, body in raw.items():
+                marker = "{" + other + "}"
+                if marker in text:
+                    text = text.replace(marker, _strip_comments(body))
+                    changed = True
         out[name] = text
     return out
 
