@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.numeric import finite_or_null, round_half_away
 from scorewright.functions.ranking import auc_parts, gini_from_parts, nth_value, prefix_counts, value_histogram
 from scorewright.operators.catalogue import CRITERIA, FitParams, MetricSpec
+from scorewright.session import run_concurrently
 
 VERDICT_KEPT = "kept"
 VERDICT_WEAK = "dropped_weak"
@@ -633,14 +634,14 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
     train = features.where(F.col("split") == "train")
     n_rows = features.count()
 
-    gini_rows = metric_gini(features, names, rpr, n_rows).collect()
+    gini_rows, corr_rows, cand = run_concurrently(
+        lambda: metric_gini(features, names, rpr, n_rows).collect(),
+        lambda: rank_correlation(train, names, rpr, n_rows).collect(),
+        lambda: quantile_cut_candidates(train, names, params.bands, rpr, n_rows).collect(),
+    )
     ginis = {r["metric"]: r["gini_train"] for r in gini_rows}
     gini_all = {r["metric"]: r["gini_all"] for r in gini_rows}
-
-    corr_rows = rank_correlation(train, names, rpr, n_rows).collect()
     rho = {(r["metric_a"], r["metric_b"]): r["spearman"] for r in corr_rows}
-
-    cand = quantile_cut_candidates(train, names, params.bands, rpr, n_rows).collect()
     cuts = cuts_from_candidates(cand, names, specs)
 
     counts = band_counts(train, cuts, ginis).collect()

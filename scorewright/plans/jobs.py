@@ -16,6 +16,7 @@ from scorewright.operators import checks, expert, fit, monitoring, quality, repo
 from scorewright.operators import features as feat
 from scorewright.plans import pipeline
 from scorewright.plans.workspace import workspace
+from scorewright.session import cut_lineage, run_concurrently
 from scorewright.sources import export, model_store
 from scorewright.sources.tables import BANK_TABLES
 
@@ -507,16 +508,21 @@ def _expert_criteria(ws) -> DataFrame:
         spark = ws.spark
         d = ws.data_dir
         cust = expert.customers(t.disposition)
-        parts = [
-            (payment_behavior_points(spark, d), "payment_behavior_points"),
-            (income_capacity_points(spark, d), "income_capacity_points"),
-            (transaction_behavior_points(spark, d), "transaction_behavior_points"),
-            (account_relationship_points(spark, d), "account_relationship_points"),
-            (demographic_points(spark, d), "demographic_points"),
-        ]
+        names = (
+            (payment_behavior_points, "payment_behavior_points"),
+            (income_capacity_points, "income_capacity_points"),
+            (transaction_behavior_points, "transaction_behavior_points"),
+            (account_relationship_points, "account_relationship_points"),
+            (demographic_points, "demographic_points"),
+        )
+
+        def stored(job, col):
+            return lambda: cut_lineage(job(spark, d).select("customer_id", col))
+
+        parts = run_concurrently(*[stored(job, col) for job, col in names])
         out = cust
-        for df, col in parts:
-            out = out.join(df.select("customer_id", col), "customer_id", "left")
+        for df in parts:
+            out = out.join(df, "customer_id", "left")
         return out
 
     return ws._stage("expert_criteria", stored)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,16 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent driver-side steps in threads so their Spark jobs overlap.
+
+    Each step usually ends in a small ``collect``; Spark schedules the jobs of all
+    steps together. Results come back in the order of ``steps``.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
