@@ -59,7 +59,6 @@ def quartile_points(
     id_col: str = "customer_id",
     default: int | None = UNDEFINED_POINTS,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: points of the NTILE(4) quartile of ``value_col`` by ``(value, id)``.
 
@@ -67,9 +66,9 @@ def quartile_points(
     quartiles, as with SQL NTILE.
     """
     present = df.where(F.col(value_col).isNotNull()).select(id_col, value_col)
-    numbered = row_numbers(present, [value_col, id_col], rows_per_range=rows_per_range, out="_rn", max_rows=max_rows)
-    n = present.agg(F.count(F.lit(1)).alias("_n"))
-    q = numbered.crossJoin(F.broadcast(n)).select(id_col, ntile(F.col("_rn"), F.col("_n"), 4).alias("_q"))
+    n = present.count()
+    numbered = row_numbers(present, [value_col, id_col], rows_per_range=rows_per_range, out="_rn")
+    q = numbered.select(id_col, ntile(F.col("_rn"), F.lit(n), 4).alias("_q"))
     pts = F.lit(default)
     for quartile in range(len(points), 0, -1):
         pts = F.when(F.col("_q") == quartile, F.lit(points[quartile - 1])).otherwise(pts)
@@ -162,8 +161,8 @@ def income_capacity_points(incomes: DataFrame, applications: DataFrame, rows_per
     j = j.withColumn("ratio", F.when(F.col("total_income") != 0, safe_ratio(F.col("requested_amount"), F.col("total_income"))))
     j = cut_lineage(j)
     n = j.count()
-    j = quartile_points(j, "total_income", HIGH_IS_BEST, "points_income_level", rows_per_range=rows_per_range, max_rows=n)
-    j = quartile_points(j, "ratio", LOW_IS_BEST, "points_ratio", rows_per_range=rows_per_range, max_rows=n)
+    j = quartile_points(j, "total_income", HIGH_IS_BEST, "points_income_level", rows_per_range=rows_per_range)
+    j = quartile_points(j, "ratio", LOW_IS_BEST, "points_ratio", rows_per_range=rows_per_range)
     j = j.withColumn("points_diversification", F.when(F.col("n_types") >= 2, 100).otherwise(60).cast("int"))
     mean = (F.col("points_income_level") + F.col("points_diversification") + F.col("points_ratio")) / 3.0
     return j.select(
@@ -177,18 +176,19 @@ def transaction_behavior_points(ledger: DataFrame, dispositions: DataFrame, rows
 
     Per customer the ledger of every owned account is pooled. Month-end balances (last
     row per account and month) are regressed on the month's last day in epoch seconds.
+    The ledger is first reduced to one row per account and month (with map-side
+    combining), so the join to owners never carries a busy account's raw rows.
     """
-    own = owners(dispositions)
-    rows = ledger.join(own, "account_id")
     month = F.trunc("trans_date", "month")
-    acct_month = rows.groupBy("customer_id", "account_id", month.alias("month")).agg(
+    acct_month = ledger.groupBy("account_id", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("cr"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("wd"),
         F.max_by("balance", F.struct("trans_date", "trans_id")).alias("close"),
     )
+    pooled = acct_month.join(owners(dispositions), "account_id")
     x = (F.unix_date(F.last_day(F.col("month"))).cast("double") * 86400.0)
-    cust = acct_month.groupBy("customer_id").agg(
+    cust = pooled.groupBy("customer_id").agg(
         F.sum("n").alias("n_rows"),
         F.count_distinct("month").alias("n_months"),
         F.sum("cr").alias("credits"),
@@ -203,11 +203,11 @@ def transaction_behavior_points(ledger: DataFrame, dispositions: DataFrame, rows
     )
     cust = cut_lineage(cust)
     n = cust.count()
-    median = exact_percentiles(cust, "activity", [0.5], rows_per_range, max_rows=n)[0.5]
+    median = exact_percentiles(cust, "activity", [0.5], rows_per_range)[0.5]
     cust = cust.withColumn("_dist", F.abs(F.col("activity") - F.lit(median)))
-    cust = quartile_points(cust, "_dist", LOW_IS_BEST, "points_activity", rows_per_range=rows_per_range, max_rows=n)
-    cust = quartile_points(cust, "spend_ratio", LOW_IS_BEST, "points_spend", rows_per_range=rows_per_range, max_rows=n)
-    cust = quartile_points(cust, "slope", HIGH_IS_BEST, "points_slope", rows_per_range=rows_per_range, max_rows=n)
+    cust = quartile_points(cust, "_dist", LOW_IS_BEST, "points_activity", rows_per_range=rows_per_range)
+    cust = quartile_points(cust, "spend_ratio", LOW_IS_BEST, "points_spend", rows_per_range=rows_per_range)
+    cust = quartile_points(cust, "slope", HIGH_IS_BEST, "points_slope", rows_per_range=rows_per_range)
     mean = (F.col("points_activity") + F.col("points_spend") + F.col("points_slope")) / 3.0
     return cust.select(
         "customer_id", "activity", "spend_ratio", "slope", "points_activity", "points_spend", "points_slope",
@@ -239,7 +239,7 @@ def account_relationship_points(
         F.count_if(F.col("_active").isNotNull()).alias("n_active"),
     )
     agg = cut_lineage(agg.withColumn("_newest_first", -F.unix_date(F.col("earliest_open_date"))))
-    agg = quartile_points(agg, "_newest_first", HIGH_IS_BEST, "points_tenure", default=None, rows_per_range=rows_per_range, max_rows=agg.count())
+    agg = quartile_points(agg, "_newest_first", HIGH_IS_BEST, "points_tenure", default=None, rows_per_range=rows_per_range)
     status = F.when(F.col("n_active") == F.col("n_accounts"), 100).when(F.col("n_active") > 0, 40).otherwise(0)
     return agg.select(
         "customer_id",
@@ -264,7 +264,7 @@ def demographic_points(
     )
     c = c.withColumn("age", completed_years(F.col("birth_date"), F.lit(as_of)))
     app = latest_application(applications).select("customer_id", "product_id", "requested_amount")
-    prod = F.broadcast(products.select("product_id", "min_amount", "max_amount"))
+    prod = products.select("product_id", "min_amount", "max_amount")
     app = app.join(prod, "product_id", "left")
     pos = F.when(
         F.col("max_amount") > F.col("min_amount"),
@@ -273,8 +273,8 @@ def demographic_points(
     c = c.join(app.select("customer_id", pos.alias("position")), "customer_id", "left")
     c = cut_lineage(c.withColumn("_dist", F.abs(F.col("age") - F.lit(REFERENCE_AGE))))
     n = c.count()
-    c = quartile_points(c, "_dist", LOW_IS_BEST, "points_age", rows_per_range=rows_per_range, max_rows=n)
-    c = quartile_points(c, "position", LOW_IS_BEST, "points_range", rows_per_range=rows_per_range, max_rows=n)
+    c = quartile_points(c, "_dist", LOW_IS_BEST, "points_age", rows_per_range=rows_per_range)
+    c = quartile_points(c, "position", LOW_IS_BEST, "points_range", rows_per_range=rows_per_range)
     return c.select(
         "customer_id", "age", "points_age", "position", "points_range",
         ((F.col("points_age") + F.col("points_range")) / 2.0).alias("demographic_points"),

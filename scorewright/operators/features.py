@@ -106,10 +106,10 @@ def time_split(
     ranked scan, so no single task sees all loans.
     """
     base = anchors.select("loan_id", "loan_date")
-    ranked = row_numbers(base, ["loan_date", "loan_id"], rows_per_range=rows_per_range, out="rank")
-    n = base.agg(F.count(F.lit(1)).alias("n"))
-    cut = F.call_function("div", F.col("n") * F.lit(train_share_tenths), F.lit(10))
-    return ranked.crossJoin(F.broadcast(n)).select(
+    n = base.count()
+    ranked = row_numbers(base, ["loan_date", "loan_id"], rows_per_range=rows_per_range, out="rank", max_rows=n)
+    cut = F.lit((n * train_share_tenths) // 10)
+    return ranked.select(
         "loan_id",
         "loan_date",
         F.when(F.col("rank") <= cut, F.lit("train")).otherwise(F.lit("test")).alias("split"),

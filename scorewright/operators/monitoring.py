@@ -52,8 +52,8 @@ def metric_drift(features: DataFrame, cuts: dict[str, list[float]]) -> DataFrame
     counts = long.groupBy("metric", "band").agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test")
     )
-    totals = features.agg(F.count_if(F.col("split") == "train").alias("t_train"), F.count_if(F.col("split") == "test").alias("t_test"))
-    j = counts.crossJoin(F.broadcast(totals))
+    totals = features.agg(F.count_if(F.col("split") == "train").alias("t_train"), F.count_if(F.col("split") == "test").alias("t_test")).first()
+    j = counts.withColumns({"t_train": F.lit(totals["t_train"]), "t_test": F.lit(totals["t_test"])})
     return j.select(
         "metric",
         F.col("band").cast("int").alias("band"),

@@ -16,6 +16,7 @@ from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, nth_value, pre
 from scorewright.operators.catalogue import CRITERIA
 from scorewright.operators.features import is_bad
 from scorewright.operators.fit import Scorecard
+from scorewright.session import cut_lineage
 from scorewright.sources.tables import clean_code
 
 # ---------------------------------------------------------------------------
@@ -328,7 +329,8 @@ def recent_transactions(anchors: DataFrame, ledger: DataFrame, n: int = 6, gap_d
     A first pass joins only the ``first_pass_days`` before the cutoff, through the same
     block-bucketed join as the lookback window; loans that find fewer than ``n`` rows
     there look at their whole earlier ledger in a second pass. Both passes keep the
-    top ``n`` per loan with a window limit.
+    top ``n`` per loan with a window limit, which Spark applies partially before the
+    shuffle; the first pass's small result is stored once and read twice.
     """
     from scorewright.operators.features import lookback_window
 
@@ -336,7 +338,7 @@ def recent_transactions(anchors: DataFrame, ledger: DataFrame, n: int = 6, gap_d
     cols = ["account_id", *RECENT_COLUMNS]
     near = lookback_window(a, ledger.select(*cols), days=first_pass_days, block_days=block_days)
     order = Window.partitionBy("loan_id").orderBy(F.col("trans_date").desc(), F.col("trans_id").desc())
-    near_top = near.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= n)
+    near_top = cut_lineage(near.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= n))
     found = near_top.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_c"))
     short = a.join(found, "loan_id", "left").where(F.coalesce(F.col("_c"), F.lit(0)) < n).drop("_c")
     far = ledger.select(*cols).join(short, "account_id").where(F.col("trans_date") < F.col("loan_date"))

@@ -124,9 +124,10 @@ def score_deciles(scored: DataFrame, tiles: int = 10, rows_per_range: int = DEFA
     ``flagged`` marks the groups before the first whose bad rate reaches the train rate.
     """
     train = scored.where(F.col("split") == "train").select("loan_id", "score", "is_bad", (-F.col("score")).alias("_neg"))
-    numbered = row_numbers(train, ["_neg", "loan_id"], rows_per_range=rows_per_range)
-    n = train.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_bad")).alias("_nb"))
-    tiled = numbered.crossJoin(F.broadcast(n)).withColumn("tenth", ntile(F.col("row_number"), F.col("_n"), tiles))
+    totals = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_bad")).alias("nb")).first()
+    numbered = row_numbers(train, ["_neg", "loan_id"], rows_per_range=rows_per_range, max_rows=totals["n"])
+    tiled = numbered.withColumn("tenth", ntile(F.col("row_number"), F.lit(totals["n"]), tiles))
+    tiled = tiled.withColumns({"_n": F.lit(totals["n"]), "_nb": F.lit(totals["nb"])})
     g = tiled.groupBy("tenth", "_n", "_nb").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("score").alias("lo"),
