@@ -70,24 +70,23 @@ def metric_gini(features: DataFrame, metrics: Sequence[str], rows_per_range: int
     g = parts.select(
         "scope", "metric", "n_pos", "n_neg", gini_from_parts(F.col("pairs2"), F.col("n_pos"), F.col("n_neg")).alias("gini")
     )
-    train = g.where(F.col("scope") == "train").select(
-        "metric",
-        (F.col("n_pos") + F.col("n_neg")).alias("n_train"),
-        F.col("n_pos").alias("n_bad_train"),
-        F.col("gini").alias("gini_train"),
+    train = F.col("scope") == "train"
+    wide = g.groupBy("metric").agg(
+        F.max(F.when(train, F.col("n_pos") + F.col("n_neg"))).alias("n_train"),
+        F.max(F.when(train, F.col("n_pos"))).alias("n_bad_train"),
+        F.max(F.when(train, F.col("gini"))).alias("gini_train"),
+        F.max(F.when(~train, F.col("gini"))).alias("gini_all"),
     )
-    all_ = g.where(F.col("scope") == "all").select("metric", F.col("gini").alias("gini_all"))
-    spark = features.sparkSession
-    names = spark.createDataFrame([(m, i) for i, m in enumerate(metrics)], "metric string, _order int")
-    out = names.join(train, "metric", "left").join(all_, "metric", "left")
+    order = F.create_map(*[x for i, m in enumerate(metrics) for x in (F.lit(m), F.lit(i))])
+    names = features.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    out = names.join(wide, "metric", "left")
     return out.select(
         "metric",
         F.coalesce(F.col("n_train"), F.lit(0)).cast("long").alias("n_train"),
         F.coalesce(F.col("n_bad_train"), F.lit(0)).cast("long").alias("n_bad_train"),
         "gini_train",
         "gini_all",
-        "_order",
-    ).orderBy("_order").drop("_order")
+    ).orderBy(order[F.col("metric")])
 
 
 # ---------------------------------------------------------------------------
