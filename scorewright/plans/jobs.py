@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import checks, expert, fit, monitoring, quality, reports, scoring, servicing, validation
 from scorewright.operators import features as feat
+from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
 from scorewright.plans.workspace import workspace
 from scorewright.session import cut_lineage, run_concurrently
@@ -677,3 +678,20 @@ def export_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     paths = export.export_tables(results, ws.stage_path("export"))
     return export.read_loan_scores(spark, paths["loan_scores"])
+
+
+# ---------------------------------------------------------------------------
+# The scorecard over every candidate metric of the feature table
+
+FULL_PARAMS = FitParams(catalogue=FULL_CATALOGUE)
+
+
+def full_catalogue_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence of all fourteen candidate metrics when the scorecard may choose among them."""
+    return model_store.model_tables(spark, workspace(spark, data_dir, FULL_PARAMS).model())["metric_evidence"]
+
+
+def full_catalogue_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-split validation of the scorecard fitted over all fourteen candidate metrics."""
+    ws = workspace(spark, data_dir, FULL_PARAMS)
+    return validation.validation_summary(ws.scored(), ws.params.rows_per_range)

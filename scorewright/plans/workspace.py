@@ -53,6 +53,9 @@ class Workspace:
         return os.path.join(self.work_dir, name)
 
     def _stage(self, name: str, build) -> DataFrame:
+        shared = getattr(self, "_shared_from", None)
+        if shared is not None and name in SHARED_STAGES:
+            return shared._stage(name, build)
         if name not in self._stages:
             self._stages[name] = write_stage(build(), self.stage_path(name))
         return self._stages[name]
@@ -108,13 +111,27 @@ class Workspace:
         return self._stage("loan_metric_points", lambda: shrink_points(self.features(), self.model()))
 
 
-def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The session's workspace for ``data_dir`` (created on first call)."""
-    key = (id(spark), os.path.realpath(data_dir))
+SHARED_STAGES = ("loan_window", "loan_features")
+
+
+def workspace(spark: SparkSession, data_dir: str, params: FitParams | None = None) -> Workspace:
+    """The session's workspace for ``data_dir`` and fit parameters (created on first call).
+
+    Workspaces of the same folder with other parameters share the window and feature
+    stages of the default one, so a second catalogue refits without rebuilding features.
+    """
+    base_key = (id(spark), os.path.realpath(data_dir), None)
+    key = base_key if params is None else (id(spark), os.path.realpath(data_dir), params)
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None:
-            ws = Workspace(spark, data_dir)
+            ws = Workspace(spark, data_dir, params)
+            if params is not None:
+                base = _WORKSPACES.get(base_key)
+                if base is None:
+                    base = Workspace(spark, data_dir)
+                    _WORKSPACES[base_key] = base
+                ws._shared_from = base
             _WORKSPACES[key] = ws
         return ws
 
