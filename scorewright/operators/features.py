@@ -272,7 +272,8 @@ def prior_card_flag(loans: DataFrame, owners: DataFrame, cards: DataFrame) -> Da
 def borrower_demographics(loans: DataFrame, owners: DataFrame, clients: DataFrame, districts: DataFrame) -> DataFrame:
     """Owner's birth date, gender, completed years at the loan and home-district unemployment.
 
-    The district table is a fixed 77-row dimension, so it is broadcast.
+    One row per loan with an owner, even when the owner's client row is missing. The
+    district table is a fixed 77-row dimension, so it is broadcast.
     """
     birth_date, gender = birth_number_parts(F.col("birth_number"))
     c = clients.select(
@@ -285,7 +286,7 @@ def borrower_demographics(loans: DataFrame, owners: DataFrame, clients: DataFram
         "district_id", F.coalesce(F.col("unemployment_96"), F.col("unemployment_95")).alias("district_unemployment")
     )
     j = loans.select("loan_id", "account_id", "loan_date").join(owners.select("account_id", "owner_client_id"), "account_id")
-    j = j.join(c, "owner_client_id", "inner").join(F.broadcast(d), "district_id", "left")
+    j = j.join(c, "owner_client_id", "left").join(F.broadcast(d), "district_id", "left")
     return j.select(
         "loan_id",
         "birth_date",

@@ -9,4 +9,4 @@ SELECT l.loan_id, b.birth_date, b.gender,
   CAST(((year(l.loan_date) * 10000 + month(l.loan_date) * 100 + day(l.loan_date))
       - (year(b.birth_date) * 10000 + month(b.birth_date) * 100 + day(b.birth_date))) // 10000 AS INTEGER) AS age_at_loan,
   coalesce(d.unemployment_96, d.unemployment_95) AS district_unemployment
-FROM loan l JOIN o USING (account_id) JOIN b USING (client_id) LEFT JOIN district d ON d.district_id = b.district_id
+FROM loan l JOIN o USING (account_id) LEFT JOIN b USING (client_id) LEFT JOIN district d ON d.district_id = b.district_id
