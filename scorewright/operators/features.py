@@ -31,9 +31,7 @@ from scorewright.sources.tables import clean_code
 
 # Length of the lookback window, in days.
 WINDOW_DAYS = 365
-# Average days per month used to turn day counts into months.
-DAYS_PER_MONTH = 30.44
-# The same constant in hundredths of a day, for exact integer arithmetic.
+# Average days per month (30.44) in hundredths of a day, for exact integer arithmetic.
 DAYS_PER_MONTH_X100 = 3044
 # Share of loans, by date, that form the training set.
 TRAIN_SHARE_TENTHS = 7

@@ -59,18 +59,6 @@ RAW_COLUMNS = {
     "trans": ("trans_id", "account_id", "date", "type", "operation", "amount", "balance", "k_symbol", "bank", "account"),
 }
 
-# Typed table written for each raw file.
-TYPED_NAMES = {
-    "district": "district",
-    "account": "bank_account",
-    "client": "bank_client",
-    "disp": "disposition",
-    "card": "card",
-    "loan": "loan",
-    "trans": "trans",
-}
-
-
 def ingest_delimited(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a ``;``-separated Latin-1 file with a header as all-text columns."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
