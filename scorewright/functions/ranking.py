@@ -29,7 +29,7 @@ from scorewright.functions.numeric import WIDE
 # Rows a single sort range may hold before the key space is split further.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 # Upper bound on ranges, and so on the rows of the broadcast offset table per group.
-MAX_RANGES = 4096
+MAX_RANGES = 2048
 # Sampled keys per range used to place the boundaries.
 SAMPLES_PER_RANGE = 20
 
@@ -73,11 +73,18 @@ def range_ids(
         if not bounds or b > bounds[-1]:
             bounds.append(b)
     types = [df.schema[c].dataType.simpleString() for c in key_cols]
-    key = _struct_of(key_cols)
-    rid = F.lit(0)
-    for b in bounds:
-        rid = rid + F.when(key >= _literal_struct(b, types), 1).otherwise(0)
-    return rid
+    return _search_tree(_struct_of(key_cols), [_literal_struct(b, types) for b in bounds], 0, len(bounds))
+
+
+def _search_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of ``bounds`` (sorted) that are <= ``key``, as a balanced binary search.
+
+    Each row evaluates about log2(len(bounds)) comparisons along one path.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key >= bounds[mid], _search_tree(key, bounds, mid + 1, hi)).otherwise(_search_tree(key, bounds, lo, mid))
 
 
 def prefix_counts(
