@@ -17,7 +17,7 @@ from scorewright.operators.features import LEDGER_COLUMNS, loan_features
 from scorewright.operators.fit import fit_scorecard
 from scorewright.operators.scoring import score_loans, shrink_points
 from scorewright.plans.workspace import Workspace, write_stage
-from scorewright.session import shared_dir
+from scorewright.session import mark_published, publish_root, shared_dir
 from scorewright.sources.model_store import model_tables
 from scorewright.sources.tables import BankTables
 
@@ -49,15 +49,18 @@ def run_checked_scorecard(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Run the whole checked flow over the tables in ``data_dir``; returns the validation summary.
 
     ``out_dir`` defaults to a folder of the shared working folder named after the input.
+    Each run writes a new version folder under it and marks it published once every
+    check has passed, so a rerun replaces what readers of the latest version see.
     """
     if out_dir is None:
         tag = os.path.basename(os.path.normpath(data_dir)) or "data"
         out_dir = os.path.join(shared_dir(spark).rstrip("/"), "scorewright", "checked_scorecard", tag)
+    version = publish_root(spark, out_dir)
     t = BankTables(spark, data_dir)
     ws = Workspace(spark, data_dir)
 
     def stage(name: str) -> str:
-        return os.path.join(out_dir, name)
+        return os.path.join(version, name)
 
     feats = write_stage(
         loan_features(
@@ -84,4 +87,5 @@ def run_checked_scorecard(spark: SparkSession, data_dir: str, out_dir: str | Non
     row = summary.where("split = 'train'").select("gini").first()
     suite = checks.check_scores(scored, points, model, feats.count(), row["gini"] if row else None)
     checks.assert_checks("check_scores", write_stage(suite, stage("check_scores")))
+    mark_published(spark, version)
     return summary

@@ -26,8 +26,8 @@ _WORKSPACES: dict[tuple[int, str], "Workspace"] = {}
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    """Store ``df`` at a new ``path`` (never written over) and return the stored table."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -74,3 +74,46 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
+
+
+PUBLISHED_MARKER = "_PUBLISHED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def publish_root(spark: SparkSession, root: str) -> str:
+    """A new, empty version folder under ``root`` for one run's output.
+
+    Output is never written over: each run writes its own version folder and marks it
+    complete with :func:`mark_published`; readers take the newest complete version, so a
+    rerun replaces what readers see without deleting earlier output.
+    """
+    import datetime as dt
+
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_published(spark: SparkSession, version: str) -> None:
+    """Mark a version folder complete (written last)."""
+    fs, marker = _fs(spark, f"{version}/{PUBLISHED_MARKER}")
+    fs.create(marker, False).close()
+
+
+def latest_published(spark: SparkSession, root: str) -> str:
+    """The newest complete version folder under ``root``."""
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        raise FileNotFoundError(root)
+    done = sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(base)
+        if s.isDirectory() and s.getPath().getName().startswith("version=") and fs.exists(s.getPath().suffix(f"/{PUBLISHED_MARKER}"))
+    )
+    if not done:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return f"{root.rstrip('/')}/{done[-1]}"

@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from scorewright.session import mark_published, publish_root
+
 # Columns that must never leave the bank in an export.
 FORBIDDEN_COLUMNS = frozenset(
     {"birth_number", "birth_date", "age_at_loan", "age", "gender", "bank", "partner_account", "trans_id", "balance"}
@@ -64,22 +66,29 @@ LOAN_SCORES_SCHEMA = StructType(
 
 
 def export_tables(results: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each result with its allow-listed columns as header CSV; returns the paths."""
+    """Write each result with its allow-listed columns as header CSV; returns the paths.
+
+    The seven files go to a new version folder under ``out_dir``, published when all
+    are written.
+    """
+    spark = next(iter(results.values())).sparkSession
+    version = publish_root(spark, out_dir)
     paths = {}
     for name, columns in EXPORT_COLUMNS.items():
         bad = FORBIDDEN_COLUMNS.intersection(columns)
         if bad:
             raise ValueError(f"export {name} would expose {sorted(bad)}")
-        path = os.path.join(out_dir, name)
+        path = os.path.join(version, name)
         (
             results[name]
             .select(*columns)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
             .csv(path)
         )
         paths[name] = path
+    mark_published(spark, version)
     return paths
 
 

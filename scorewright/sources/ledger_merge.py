@@ -1,8 +1,10 @@
 """Restartable upsert of ledger batches into one table keyed by ``trans_id``.
 
 Batches arrive in order, each with a sequence number; a batch may repeat rows that
-were merged before. Each merged batch produces a new version folder of the table,
-and a small commit file, written after the data, records the last merged batch.
+were merged before. Each merged batch produces a new, uniquely named version folder
+of the table, and a small commit file, written after the data, records the batch
+number and its folder. Nothing is written over, so a run stopped mid-batch leaves
+only an uncommitted folder that readers ignore.
 A rerun skips batches up to that number, so stopping after any batch and starting
 again neither loses nor applies a batch twice, and rerunning over the same input
 leaves the table unchanged.
@@ -10,6 +12,7 @@ leaves the table unchanged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +27,31 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def last_committed(spark: SparkSession, root: str) -> int | None:
-    """The highest batch number whose merge completed, or ``None``."""
+def _commits(spark: SparkSession, root: str) -> dict[int, str]:
     fs, base = _fs(spark, root)
     if not fs.exists(base):
-        return None
-    done = [
-        int(s.getPath().getName()[len(COMMIT_PREFIX):])
-        for s in fs.listStatus(base)
-        if s.getPath().getName().startswith(COMMIT_PREFIX)
-    ]
+        return {}
+    out = {}
+    for s in fs.listStatus(base):
+        name = s.getPath().getName()
+        if name.startswith(COMMIT_PREFIX):
+            number, folder = name[len(COMMIT_PREFIX):].split("_", 1)
+            out[int(number)] = folder
+    return out
+
+
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    """The highest batch number whose merge completed, or ``None``."""
+    done = _commits(spark, root)
     return max(done) if done else None
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The table as of the last committed batch."""
-    n = last_committed(spark, root)
-    return None if n is None else spark.read.parquet(f"{root.rstrip('/')}/version={n:09d}")
+    done = _commits(spark, root)
+    if not done:
+        return None
+    return spark.read.parquet(f"{root.rstrip('/')}/{done[max(done)]}")
 
 
 def merge_batch(current: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,10 +81,11 @@ def merge_batches(
         if done is not None and number <= done:
             continue
         merged = merge_batch(table, batch, keys)
-        path = f"{root.rstrip('/')}/version={number:09d}"
-        merged.write.mode("overwrite").parquet(path)
-        fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{number:09d}")
-        fs.create(marker, True).close()
+        folder = f"version={number:09d}-{uuid.uuid4().hex[:8]}"
+        path = f"{root.rstrip('/')}/{folder}"
+        merged.write.mode("errorifexists").parquet(path)
+        fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{number:09d}_{folder}")
+        fs.create(marker, False).close()
         table = spark.read.parquet(path)
         done = number
         if stop_after is not None and number >= stop_after:

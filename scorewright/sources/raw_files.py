@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from scorewright.functions.dates import birth_number_parts, yymmdd_to_date
 from scorewright.operators.features import is_bad
+from scorewright.session import mark_published, publish_root
 from scorewright.sources.tables import distinct_by_key
 
 # Native code words of the export and their English codes.
@@ -186,15 +187,18 @@ def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def load_bank_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Read ``{raw_dir}/{name}.asc`` for the seven files, write typed Parquet tables to ``out_dir``.
+    """Read ``{raw_dir}/{name}.asc`` for the seven files and publish typed Parquet tables.
 
-    Existing output is replaced, so rerunning gives the same tables. Returns the
-    stored typed tables keyed by table name.
+    Each run writes a new version folder under ``out_dir``, published once all seven
+    tables are written; the newest published version replaces earlier output for
+    readers, and rerunning gives the same tables. Returns the stored typed tables.
     """
     raw = {name: ingest_delimited(spark, os.path.join(raw_dir, f"{name}.asc"), cols) for name, cols in RAW_COLUMNS.items()}
+    version = publish_root(spark, out_dir)
     out = {}
     for name, df in typed_tables(raw).items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        path = os.path.join(version, name)
+        df.write.mode("errorifexists").parquet(path)
         out[name] = spark.read.parquet(path)
+    mark_published(spark, version)
     return out
