@@ -642,7 +642,10 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
     rho = {(r["metric_a"], r["metric_b"]): r["spearman"] for r in corr_rows}
     cuts = cuts_from_candidates(cand, names, specs)
 
-    counts = band_counts(train, cuts, ginis).collect()
+    counts, tot = run_concurrently(
+        lambda: band_counts(train, cuts, ginis).collect(),
+        lambda: train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_bad")).alias("n_bad")).first(),
+    )
     by_band: dict[str, dict[int, list[int]]] = {m: {} for m in names}
     nonnull: dict[str, dict[int, list[int]]] = {m: {} for m in names}
     for r in counts:
@@ -717,7 +720,6 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
     chosen_k, k_ginis = tune_shrinkage(train, metric_models, params.shrink_grid, params.tie_margin, rpr, n_rows)
 
     train_scores = with_band_points(train, metric_models).select("is_bad", score_from_points(metric_models, chosen_k).alias("score_raw"))
-    tot = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_bad")).alias("n_bad")).first()
     n_train, n_bad = tot["n"], tot["n_bad"]
     bad_rate = n_bad / n_train
     cut = grade_cutoffs(train_scores, bad_rate, rpr, n_rows)
