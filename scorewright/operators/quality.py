@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Code domains of the coded columns: (table, column) -> allowed values.
+# Code domains of the coded columns: (table, column) -> allowed values. The ledger's
+# operation and purpose codes are profiled, not enforced.
 CODE_DOMAINS = {
     ("bank_account", "frequency"): ("monthly", "weekly", "after_transaction"),
     ("disposition", "type"): ("OWNER", "DISPONENT"),
@@ -60,64 +61,58 @@ FOREIGN_KEYS = (
 
 UNIQUE_COLUMNS = (("loan", "account_id"),)
 
+# Coded columns whose values must lie in their domain.
+ENUM_COLUMNS = ("frequency", "type", "status", "income_type", "risk_grade")
 
-def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per (table, rule, column): keys, NULLs, references, uniqueness, codes, ranges."""
-    parts: list[DataFrame] = []
 
-    def row(df: DataFrame, table: str, rule: str, column: str, value: Column) -> DataFrame:
-        return df.agg(value.cast("long").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), "violations"
-        )
+def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table, rule, column): keys, NULLs, references, uniqueness, codes, ranges.
 
+    Every rule on a single table is one aggregate in a single pass over that table;
+    each reference is one anti-join of the child's distinct values (pre-aggregated, so
+    a busy account is one row) against the parent's keys.
+    """
+    parts: list[DataFrame] = []
     for table, df in tables.items():
         key = df.columns[0]
-        parts.append(row(df, table, "primary_key", key, F.count(F.lit(1)) - F.count_distinct(F.col(key))))
-        checks = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns if (table, c) not in NULLABLE]
-        if checks:
-            wide = df.agg(*checks)
-            cols = [c for c in df.columns if (table, c) not in NULLABLE]
-            parts.append(
-                wide.select(
-                    F.inline(
-                        F.array(
-                            *[
-                                F.struct(
-                                    F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
-                                    F.lit(c).alias("column_name"), F.col(c).cast("long").alias("violations"),
-                                )
-                                for c in cols
-                            ]
-                        )
-                    )
-                )
-            )
+        checks: list[tuple[str, str, Column]] = [("primary_key", key, F.count(F.lit(1)) - F.count_distinct(F.col(key)))]
+        checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in df.columns if (table, c) not in NULLABLE]
+        checks += [("unique", c, F.count(F.col(c)) - F.count_distinct(F.col(c))) for t, c in UNIQUE_COLUMNS if t == table]
+        for (t, c), domain in CODE_DOMAINS.items():
+            if t == table and c in ENUM_COLUMNS:
+                checks.append(("enum", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*domain))))
+        checks += [("range", c, F.count_if(cond)) for t, c, cond in range_rules() if t == table]
+        wide = df.agg(*[expr.cast("long").alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
+        entries = [
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"_{i}").alias("violations"))
+            for i, (rule, col, _) in enumerate(checks)
+        ]
+        parts.append(wide.select(F.inline(F.array(*entries))))
     for child, col, parent, pkey in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         values = tables[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
         keys = tables[parent].select(F.col(pkey).alias(col)).distinct()
         missing = values.join(keys, col, "left_anti")
-        parts.append(row(missing, child, "foreign_key", col, F.coalesce(F.sum("_n"), F.lit(0))))
-    for table, col in UNIQUE_COLUMNS:
-        df = tables[table]
-        parts.append(row(df, table, "unique", col, F.count(F.col(col)) - F.count_distinct(F.col(col))))
-    for (table, col), domain in CODE_DOMAINS.items():
-        if table in tables and col in ("frequency", "type", "status", "income_type", "risk_grade"):
-            df = tables[table]
-            parts.append(row(df, table, "enum", col, F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*domain))))
-    if "risk_score" in tables:
-        rs = tables["risk_score"]
-        parts.append(row(rs, "risk_score", "range", "score_value", F.count_if((F.col("score_value") < 300) | (F.col("score_value") > 850))))
-    if "income_source" in tables:
-        inc = tables["income_source"]
-        parts.append(row(inc, "income_source", "range", "monthly_income", F.count_if(F.col("monthly_income") < 0)))
+        parts.append(
+            missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
+                F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), "violations"
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def range_rules() -> list[tuple[str, str, Column]]:
+    """Value ranges: past scores on the 300-850 scale, incomes not negative."""
+    return [
+        ("risk_score", "score_value", (F.col("score_value") < 300) | (F.col("score_value") > 850)),
+        ("income_source", "monthly_income", F.col("monthly_income") < 0),
+    ]
+
+
 def duplicate_id_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Identifiers (first column) that occur in more than one row, and their distinct full rows."""
     parts = []

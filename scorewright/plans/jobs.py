@@ -526,7 +526,7 @@ def _expert_criteria(ws) -> DataFrame:
             out = out.join(df, "customer_id", "left")
         return out
 
-    return ws._stage("expert_criteria", stored)
+    return ws.stage("expert_criteria", stored)
 
 
 def composite_expert_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -538,7 +538,7 @@ def composite_expert_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def expert_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored 300-850 with grade A-E by the judgement-based scorecard."""
     ws = workspace(spark, data_dir)
-    return ws._stage("expert_scorecard", lambda: expert.expert_scorecard(_expert_criteria(ws), AS_OF))
+    return ws.stage("expert_scorecard", lambda: expert.expert_scorecard(_expert_criteria(ws), AS_OF))
 
 
 def grade_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def validation_views(ws: Workspace) -> dict[str, DataFrame]:
         "validation_finished": validation.validation_finished(scored.join(feats.select("loan_id", "loan_date"), "loan_id"), rows_per_range=rpr),
         "validation_history": validation.validation_history(scored.join(feats.select("loan_id", "history_months"), "loan_id")),
     }
-    return {name: write_stage(df, ws.stage_path(name)) for name, df in views.items()}
+    return {name: ws.stage(name, lambda df=df: df) for name, df in views.items()}
 
 
 def score_checks(ws: Workspace) -> DataFrame:

@@ -52,6 +52,10 @@ class Workspace:
     def stage_path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
 
+    def stage(self, name: str, build) -> DataFrame:
+        """The stored stage ``name``, written from ``build()`` on first use."""
+        return self._stage(name, build)
+
     def _stage(self, name: str, build) -> DataFrame:
         shared = getattr(self, "_shared_from", None)
         if shared is not None and name in SHARED_STAGES:
