@@ -54,7 +54,7 @@ FULL_CATALOGUE = (
 
 @dataclass(frozen=True)
 class FitParams:
-    """Thresholds of the fit; the defaults are those of the published scorecard."""
+    """Thresholds of the fit: minimum strength, maximum rank correlation, shrinkage grid, bands."""
 
     min_gini: float = 0.10
     max_correlation: float = 0.5
