@@ -325,24 +325,54 @@ FEATURE_COLUMNS = (
 )
 
 
-def window_aggregates(win: DataFrame) -> DataFrame:
-    """All per-loan window features in one pass over the window rows."""
+def loan_month_summary(win: DataFrame) -> DataFrame:
+    """One row per loan and calendar month of its window, with every additive statistic.
+
+    Counts, sums, extremes and the month's closing balance are all that the window
+    features need, so the raw window rows never have to be stored: this aggregate
+    (about thirteen rows per loan) is combined map-side straight out of the join.
+    """
     k = clean_code(F.col("k_symbol"))
-    partner = F.trim(F.col("partner_account"))
-    bank = F.coalesce(F.trim(F.col("bank")), F.lit(""))
-    qualifies = (clean_code(F.col("operation")) == "transfer_in") & partner.isNotNull() & (partner != "0")
-    return win.groupBy("loan_id").agg(
-        F.count_if(k == "penalty_interest").cast("int").alias("penalty_events"),
-        F.count_if(F.col("balance") < 0).cast("int").alias("negative_balance_events"),
+    return win.groupBy("loan_id", month_start(F.col("trans_date")).alias("month")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_rows"),
+        F.count_if(k == "penalty_interest").alias("penalties"),
+        F.count_if(F.col("balance") < 0).alias("negatives"),
         F.min("balance").alias("min_balance"),
-        F.min("trans_date").alias("first_trans_date"),
-        F.max("trans_date").alias("last_trans_date"),
+        F.min("trans_date").alias("first_date"),
+        F.max("trans_date").alias("last_date"),
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("credits"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("withdrawals"),
-        F.count_distinct(F.when(qualifies, F.struct(bank.alias("b"), partner.alias("p")))).cast("int").alias("income_sources"),
+        F.max_by("balance", F.struct("trans_date", "trans_id")).alias("month_end_balance"),
+    )
+
+
+def summary_distress(months: DataFrame) -> DataFrame:
+    """Distress signals per loan rolled up from :func:`loan_month_summary`."""
+    return months.groupBy("loan_id").agg(
+        F.sum("penalties").cast("int").alias("penalty_events"),
+        F.sum("negatives").cast("int").alias("negative_balance_events"),
+        F.min("min_balance").alias("min_balance"),
+        F.min("first_date").alias("first_trans_date"),
+        F.max("last_date").alias("last_trans_date"),
+    )
+
+
+def summary_flows(months: DataFrame) -> DataFrame:
+    """Credits and withdrawals per loan (NULL when none) from :func:`loan_month_summary`."""
+    return months.groupBy("loan_id").agg(
+        F.sum("credits").cast("decimal(22,2)").alias("credits"),
+        F.sum("withdrawals").cast("decimal(22,2)").alias("withdrawals"),
     )
 
 
+def incoming_transfers(ledger: DataFrame) -> DataFrame:
+    """Ledger rows that can name a paying partner: incoming transfers with a partner."""
+    partner = F.trim(F.col("partner_account"))
+    return ledger.where(
+        (clean_code(F.col("operation")) == "transfer_in") & partner.isNotNull() & (partner != "0")
+    ).select("account_id", "trans_id", "trans_date", "operation", "bank", "partner_account")
+
+
 def loan_features(
     loans: DataFrame,
     accounts: DataFrame,
@@ -353,24 +383,27 @@ def loan_features(
     ledger: DataFrame,
     days: int = WINDOW_DAYS,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    win: DataFrame | None = None,
+    months: DataFrame | None = None,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """The point-in-time feature table: one row per loan, 26 columns.
 
     The split is assigned over every loan with an account; loans without an owner,
-    without a home district or with an empty window drop out afterwards. ``win`` may
-    pass a precomputed (persisted) lookback window to avoid recomputing it.
+    without a home district or with an empty window drop out afterwards. ``months``
+    (from :func:`loan_month_summary`) and ``sources`` (from :func:`income_sources`) may
+    pass precomputed stages; otherwise they are derived from ``ledger``.
     """
     anchors = anchored_loans(loans, accounts)
     split = time_split(anchors, rows_per_range=rows_per_range).select("loan_id", "split")
-    if win is None:
-        win = lookback_window(anchors, ledger, days)
-    aggs = window_aggregates(win)
-    month_ends = month_end_balances(win)
-    shape = balance_shape(month_ends)
-    months = observed_months(anchors, days)
-    flows = aggs.select("loan_id", "credits", "withdrawals")
-    ratios = cash_flow_ratios(flows, anchors, days)
+    keys = loans.select("loan_id", "account_id", "loan_date")
+    if months is None:
+        months = loan_month_summary(lookback_window(keys, ledger, days))
+    if sources is None:
+        sources = income_sources(lookback_window(keys, incoming_transfers(ledger), days))
+    distress = summary_distress(months)
+    shape = balance_shape(months.select("loan_id", "month", "month_end_balance"))
+    obs = observed_months(anchors, days)
+    ratios = cash_flow_ratios(summary_flows(months), anchors, days)
     owners = account_owner(dispositions)
     cards_flag = prior_card_flag(anchors, owners, cards)
     demo = borrower_demographics(anchors, owners, clients, districts)
@@ -387,13 +420,15 @@ def loan_features(
     )
     j = (
         base.join(split, "loan_id")
-        .join(aggs.drop("credits", "withdrawals"), "loan_id")
-        .join(months, "loan_id")
+        .join(distress, "loan_id")
+        .join(sources, "loan_id", "left")
+        .join(obs, "loan_id")
         .join(ratios, "loan_id")
         .join(shape.drop("months"), "loan_id")
         .join(owners.select("account_id", "joint_account"), "account_id")
         .join(cards_flag, "loan_id")
         .join(demo, "loan_id")
         .join(F.broadcast(d_ids), "home_district_id", "left_semi")
+        .withColumn("income_sources", F.coalesce(F.col("income_sources"), F.lit(0)))
     )
     return j.select(*FEATURE_COLUMNS)

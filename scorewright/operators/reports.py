@@ -300,16 +300,29 @@ def explain_scores(features: DataFrame, model: Scorecard) -> DataFrame:
 # Ledger views per loan
 
 
-def monthly_cash_flow(win: DataFrame) -> DataFrame:
-    """Per loan and month of its window: money in, money out and closing balance."""
+def monthly_cash_flow(months: DataFrame) -> DataFrame:
+    """Per loan and month of its window: money in, money out and closing balance.
+
+    ``months`` is the per-loan, per-month window summary.
+    """
     zero = F.lit(0).cast("decimal(22,2)")
-    return win.groupBy("loan_id", F.trunc("trans_date", "month").alias("month")).agg(
-        F.coalesce(F.sum(F.when(F.col("type") == "credit", F.col("amount"))), zero).cast("decimal(22,2)").alias("money_in"),
-        F.coalesce(F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))), zero).cast("decimal(22,2)").alias("money_out"),
-        F.max_by("balance", F.struct("trans_date", "trans_id")).alias("closing_balance"),
+    return months.select(
+        "loan_id",
+        "month",
+        F.coalesce(F.col("credits"), zero).cast("decimal(22,2)").alias("money_in"),
+        F.coalesce(F.col("withdrawals"), zero).cast("decimal(22,2)").alias("money_out"),
+        F.col("month_end_balance").alias("closing_balance"),
     )
 
 
+def warning_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows that charge penalty interest or leave a negative balance.
+
+    Filtering before the window join keeps only the few warning rows in the join.
+    """
+    return ledger.where((clean_code(F.col("k_symbol")) == "penalty_interest") | (F.col("balance") < 0))
+
+
 def warning_events(win: DataFrame) -> DataFrame:
     """Window rows that charge penalty interest or leave a negative balance."""
     pen = clean_code(F.col("k_symbol")) == "penalty_interest"

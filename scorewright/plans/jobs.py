@@ -31,7 +31,7 @@ AS_OF = dt.date(1998, 12, 31)
 
 def lookback_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's ledger rows in the 365 days before the loan date."""
-    win = workspace(spark, data_dir).window()
+    win = workspace(spark, data_dir).window(("trans_id", "account_id", "trans_date", "amount", "balance"))
     return win.select("loan_id", "trans_id", "account_id", "trans_date", "amount", "balance")
 
 
@@ -48,34 +48,37 @@ def observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distress_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty and overdraft counts and lowest balance in each loan's window."""
-    return feat.distress_signals(workspace(spark, data_dir).window())
+    return feat.summary_distress(workspace(spark, data_dir).months())
 
 
 def cash_flow_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly inflow, payment-to-income and spend-to-income from each loan's window."""
     ws = workspace(spark, data_dir)
-    return feat.cash_flow_ratios(feat.window_flows(ws.window()), ws.anchors())
+    return feat.cash_flow_ratios(feat.summary_flows(ws.months()), ws.anchors())
 
 
 def distinct_income_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct paying partners of incoming transfers in each loan's window."""
-    return feat.income_sources(workspace(spark, data_dir).window())
+    ws = workspace(spark, data_dir)
+    loans = ws.months().select("loan_id").distinct()
+    found = loans.join(ws.income_sources(), "loan_id", "left")
+    return found.select("loan_id", F.coalesce(F.col("income_sources"), F.lit(0)).alias("income_sources"))
 
 
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing balance of every month with rows in each loan's window."""
-    return feat.month_end_balances(workspace(spark, data_dir).window())
+    return workspace(spark, data_dir).months().select("loan_id", "month", "month_end_balance", "n_rows")
 
 
 def balance_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variation of month-end balances relative to their mean, per loan."""
-    shape = feat.balance_shape(feat.month_end_balances(workspace(spark, data_dir).window()))
+    shape = feat.balance_shape(workspace(spark, data_dir).months())
     return shape.select("loan_id", "months", "balance_volatility")
 
 
 def balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trend of month-end balances relative to their mean, per loan."""
-    shape = feat.balance_shape(feat.month_end_balances(workspace(spark, data_dir).window()))
+    shape = feat.balance_shape(workspace(spark, data_dir).months())
     return shape.select("loan_id", "balance_trend")
 
 
@@ -413,12 +416,14 @@ def scorecard_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, money out and closing balance per loan and month of its window."""
-    return reports.monthly_cash_flow(workspace(spark, data_dir).window())
+    return reports.monthly_cash_flow(workspace(spark, data_dir).months())
 
 
 def warning_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty and overdraft rows in each loan's window."""
-    return reports.warning_events(workspace(spark, data_dir).window())
+    ws = workspace(spark, data_dir)
+    warnings = reports.warning_rows(ws.tables.ledger_columns("trans_id", "account_id", "trans_date", "amount", "balance", "k_symbol"))
+    return reports.warning_events(feat.lookback_window(ws.loan_keys(), warnings))
 
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,8 +441,7 @@ def default_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad-loan rates by overdraft history, prior card and joint account."""
     ws = workspace(spark, data_dir)
     t = ws.tables
-    win = ws.window()
-    overdrawn = win.groupBy("loan_id").agg(F.max(F.col("balance") < 0).alias("overdrawn"))
+    overdrawn = ws.months().groupBy("loan_id").agg((F.sum("negatives") > 0).alias("overdrawn"))
     owner = feat.account_owner(t.disposition)
     card = feat.prior_card_flag(t.loan, owner, t.card)
     base = t.loan.select("loan_id", "account_id", feat.is_bad(F.col("status")).alias("is_bad"))

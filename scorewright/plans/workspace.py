@@ -1,9 +1,10 @@
 """Shared stages of the learned-scorecard flow, computed once per session and folder.
 
-Most jobs start from the same stages: the deduplicated ledger window of every loan,
-the feature table and the fitted model. A :class:`Workspace` builds each once, writes
-the row-level ones to the shared folder (cutting lineage, surviving lost executors)
-and hands the same stored tables to every job that asks.
+Most jobs start from the same stages: the per-loan, per-month summary of every
+loan's ledger window, the feature table and the fitted model. A :class:`Workspace`
+builds each once, writes the row-level ones to the shared folder (cutting lineage,
+surviving lost executors) and hands the same stored tables to every job that asks.
+The raw window rows are never stored; jobs that list them join lazily.
 """
 
 from __future__ import annotations
@@ -70,13 +71,22 @@ class Workspace:
         """Loans whose account exists, with the account's open date."""
         return feat.anchored_loans(self.tables.loan, self.tables.bank_account)
 
-    def window(self) -> DataFrame:
-        """Every loan's 365-day lookback rows (deduplicated ledger), stored once."""
-        t = self.tables
-        return self._stage(
-            "loan_window",
-            lambda: feat.lookback_window(t.loan.select("loan_id", "account_id", "loan_date"), t.ledger_columns(*feat.LEDGER_COLUMNS)),
-        )
+    def loan_keys(self) -> DataFrame:
+        return self.tables.loan.select("loan_id", "account_id", "loan_date")
+
+    def window(self, columns=feat.LEDGER_COLUMNS) -> DataFrame:
+        """Every loan's 365-day lookback rows (deduplicated ledger); lazy, never stored."""
+        return feat.lookback_window(self.loan_keys(), self.tables.ledger_columns(*columns))
+
+    def months(self) -> DataFrame:
+        """Per loan and month of its window: counts, sums, extremes, closing balance."""
+        return self._stage("loan_month", lambda: feat.loan_month_summary(self.window()))
+
+    def income_sources(self) -> DataFrame:
+        """Per loan: distinct paying partners of incoming transfers in its window."""
+        cols = ("trans_id", "account_id", "trans_date", "operation", "bank", "partner_account")
+        ledger = feat.incoming_transfers(self.tables.ledger_columns(*cols))
+        return self._stage("loan_income_sources", lambda: feat.income_sources(feat.lookback_window(self.loan_keys(), ledger)))
 
     def features(self) -> DataFrame:
         """The point-in-time feature table, stored once."""
@@ -92,7 +102,8 @@ class Workspace:
                 t.district,
                 t.ledger_columns(*feat.LEDGER_COLUMNS),
                 rows_per_range=self.params.rows_per_range,
-                win=self.window(),
+                months=self.months(),
+                sources=self.income_sources(),
             ),
         )
 
@@ -115,7 +126,7 @@ class Workspace:
         return self._stage("loan_metric_points", lambda: shrink_points(self.features(), self.model()))
 
 
-SHARED_STAGES = ("loan_window", "loan_features")
+SHARED_STAGES = ("loan_month", "loan_income_sources", "loan_features")
 
 
 def workspace(spark: SparkSession, data_dir: str, params: FitParams | None = None) -> Workspace:
