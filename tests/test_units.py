@@ -174,3 +174,18 @@ def test_ntile_formula(spark, n):
     for t in range(4):
         want += [t + 1] * (q + (1 if t < r else 0))
     assert got == want
+
+
+def test_readers_see_only_complete_versions(spark, tmp_path):
+    from scorewright.session import latest_published, mark_published, publish_root
+
+    root = str(tmp_path / "out")
+    first = publish_root(spark, root)
+    spark.range(3).write.parquet(first + "/t")
+    mark_published(spark, first)
+    second = publish_root(spark, root)
+    spark.range(5).write.parquet(second + "/t")
+    assert latest_published(spark, root) == first
+    mark_published(spark, second)
+    assert latest_published(spark, root) == second
+    assert spark.read.parquet(latest_published(spark, root) + "/t").count() == 5
