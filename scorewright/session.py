@@ -15,12 +15,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
-# Settings a scorecard session should run with; AQE re-plans joins and splits skew.
+# Settings a scorecard session should run with: AQE re-plans joins and splits skew,
+# and streaming deduplication state (a watermark's worth of ledger ids) lives in
+# RocksDB on local disk instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
