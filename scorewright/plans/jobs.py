@@ -508,29 +508,25 @@ def demographic_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _expert_criteria(ws) -> DataFrame:
-    def stored():
-        t = ws.tables
-        spark = ws.spark
-        d = ws.data_dir
-        cust = expert.customers(t.disposition)
-        names = (
-            (payment_behavior_points, "payment_behavior_points"),
-            (income_capacity_points, "income_capacity_points"),
-            (transaction_behavior_points, "transaction_behavior_points"),
-            (account_relationship_points, "account_relationship_points"),
-            (demographic_points, "demographic_points"),
-        )
-
-        def stored(job, col):
-            return lambda: cut_lineage(job(spark, d).select("customer_id", col))
-
-        parts = run_concurrently(*[stored(job, col) for job, col in names])
-        out = cust
-        for df in parts:
-            out = out.join(df, "customer_id", "left")
+    """The five criteria per customer, each computed concurrently, stored, then joined."""
+    criteria = (
+        (payment_behavior_points, "payment_behavior_points"),
+        (income_capacity_points, "income_capacity_points"),
+        (transaction_behavior_points, "transaction_behavior_points"),
+        (account_relationship_points, "account_relationship_points"),
+        (demographic_points, "demographic_points"),
+    )
+
+    def one(job, col):
+        return lambda: cut_lineage(job(ws.spark, ws.data_dir).select("customer_id", col))
+
+    def build() -> DataFrame:
+        out = expert.customers(ws.tables.disposition)
+        for part in run_concurrently(*[one(job, col) for job, col in criteria]):
+            out = out.join(part, "customer_id", "left")
         return out
 
-    return ws.stage("expert_criteria", stored)
+    return ws.stage("expert_criteria", build)
 
 
 def composite_expert_score(spark: SparkSession, data_dir: str) -> DataFrame:
