@@ -695,3 +695,15 @@ def full_catalogue_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-split validation of the scorecard fitted over all fourteen candidate metrics."""
     ws = workspace(spark, data_dir, FULL_PARAMS)
     return validation.validation_summary(ws.scored(), ws.params.rows_per_range)
+
+
+def score_gini_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini of the rounded score per split and calendar quarter of the loan date, with counts."""
+    ws = workspace(spark, data_dir)
+    scored = ws.scored().join(ws.features().select("loan_id", "loan_date"), "loan_id")
+    scored = scored.withColumn("quarter", F.trunc("loan_date", "quarter"))
+    gini = validation.score_gini(scored, ["split", "quarter"], rows_per_range=ws.params.rows_per_range)
+    counts = scored.groupBy("split", "quarter").agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.count_if(F.col("is_bad")).cast("long").alias("n_bad")
+    )
+    return counts.join(gini, ["split", "quarter"], "left").select("split", "quarter", "n", "n_bad", "gini")

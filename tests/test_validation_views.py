@@ -83,3 +83,20 @@ def test_history_and_deciles_and_histogram(spark, scored):
         key = (int(math.floor(r["score"] / 5) * 5), "approved" if r["approved"] else "rejected")
         bins[key] = bins.get(key, 0) + 1
     assert {(r["bin"], r["decision"]): r["n"] for r in jobs.score_histogram(spark, data_dir).collect()} == bins
+
+
+def test_score_gini_by_quarter(spark, scored):
+    data_dir, rows = scored
+    ws = workspace(spark, data_dir)
+    dates = {r["loan_id"]: r["loan_date"] for r in ws.features().select("loan_id", "loan_date").collect()}
+    groups = {}
+    for r in rows:
+        d = dates[r["loan_id"]]
+        key = (r["split"], d.replace(month=3 * ((d.month - 1) // 3) + 1, day=1))
+        groups.setdefault(key, []).append(r)
+    got = {(r["split"], r["quarter"]): r for r in jobs.score_gini_by_quarter(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, rs in groups.items():
+        assert got[key]["n"] == len(rs)
+        assert got[key]["n_bad"] == sum(r["is_bad"] for r in rs)
+        assert got[key]["gini"] == gini(rs)
