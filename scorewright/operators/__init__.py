@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: features, fit, scoring, validation, checks, reports,
+the expert scorecard, loan servicing, data quality and monitoring."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over ledger rows and feature rows."""
