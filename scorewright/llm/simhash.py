@@ -84,7 +84,7 @@ def _star_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
             while len(left) > 1:  # grow one connected set at a time from its first member
                 frontier, left = left[:1], left[1:]
                 while len(frontier) and len(left):
-                    near = np.bitwise_count(left ^ frontier[0]) <= max_distance
+                    near = np.bitwise_count((left ^ frontier[0]).view(np.uint64)) <= max_distance
                     a.extend([int(frontier[0])] * int(near.sum()))
                     b.extend(left[near].tolist())
                     frontier, left = np.concatenate((frontier[1:], left[near])), left[~near]
@@ -158,7 +158,7 @@ def drop_near_duplicates(
     prints = stored(add_fingerprints(df, [id_column], text, shingle), "simhash")
     classes = fingerprint_classes(prints, id_column, max_distance)
     dropped = stored(prints.join(classes, "simhash").where(F.col(id_column) != F.col("component_id")).select(id_column).distinct(), "simhash")
-    kept = df.where(F.col(id_column).isNotNull()).join(dropped, id_column, "left_anti").select(*df.columns)
+    kept = df.where(F.col(id_column).isNotNull()).join(dropped, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
     if not prints.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates([id_column])
     if prints.where(F.col(id_column).isNull()).isEmpty():

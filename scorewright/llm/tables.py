@@ -46,7 +46,8 @@ def map_text(
     names = {name for name, _ in fields}
     keep = [c for c in keep if c not in names]
     given = 1 + len(others)
-    source = df.select(F.col(f"`{text}`").cast("binary"), *[F.col(f"`{c}`") for c in (*others, *keep)])
+    taken = [F.col(f"`{text}`").cast("binary"), *[F.col(f"`{c}`") for c in (*others, *keep)]]
+    source = df.select(*[column.alias(f"c{i}") for i, column in enumerate(taken)])  # a column may be taken twice
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(n, t) for n, t in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

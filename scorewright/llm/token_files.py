@@ -205,8 +205,8 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     ids before the shard in its range, plus the totals of earlier ranges, of which there
     are at most ``MAX_RANGES``. No file is opened for it.
     """
-    kinds = "path string, modificationTime timestamp, length long, content binary, part int, skip long, tokens long"
-    files = spark.read.format("binaryFile").schema(kinds).load(path)
+    place = [F.regexp_extract("path", rf"/{name}=(\d+)/", 1).cast("long").alias(name) for name in ("part", "skip", "tokens")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("content", *place)
     parts = files.groupBy("part").agg(F.sum("tokens").alias("all"))
     parts = parts.select("part", (F.sum("all").over(Window.orderBy("part")) - F.col("all")).alias("before"))
     placed = files.select("part", "skip", "tokens", "content").join(F.broadcast(parts), "part")

@@ -41,7 +41,6 @@ class CachedEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(tokenizer)
-        self.encoder.encode_special_tokens = True
         size = self.encoder.get_vocab_size()
         self.opens_word = np.array([(self.encoder.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self._forget()

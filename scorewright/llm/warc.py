@@ -52,7 +52,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     The payload is the page in UTF-8; null pages are empty. Of pages with equal payloads of
     at least ``min_bytes``, the one with the smallest id is a response and the others are
     revisit records that refer to it and keep only its HTTP header. Line breaks are taken out
-    of addresses; null addresses leave the header away. Repeated ids give repeated records.
+    of addresses; null addresses leave the header away. Repeated ids give repeated records; null
+    ids give records without a number, and come last among equal payloads.
     """
     rows = pages.select(F.col(id_column).cast("string").alias("id"), F.col(id_column).alias("order"), F.col(url).alias("url"),
                         F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
@@ -62,10 +63,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     repeated = repeated.where("n > 1").select("digest", F.col("first").cast("string").alias("first"))
     rows_in, total = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
-    name = lambda kind, key: F.concat(F.lit(f"<urn:page:{kind}:"), key, F.lit(">"))
+    name = lambda kind, key: F.concat(F.lit(f"<urn:page:{kind}:"), F.coalesce(key, F.lit("")), F.lit(">"))
     marked = digested.join(repeated, "digest", "left")
     first = F.when(F.octet_length("payload") >= min_bytes, F.col("first"))
-    revisit = F.coalesce(first != F.col("id"), F.lit(False))
+    revisit = first.isNotNull() & ~first.eqNullSafe(F.col("id"))
     size = F.octet_length("payload").cast("string")
     http = F.concat_ws(END, F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"), F.concat(F.lit("Content-Length: "), size), F.lit(""), F.lit("")).cast("binary")
     address = F.regexp_replace("url", "[\\r\\n]", "")
@@ -82,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     )
     asked = F.concat_ws(END, F.concat(F.lit("GET "), F.coalesce(address, F.lit("/")), F.lit(" HTTP/1.1")), F.lit(""), F.lit("")).cast("binary")
     request = _record(F.lit("request"), name("request", F.col("id")), [target, beside, F.lit("Content-Type: application/http; msgtype=request")], asked)
-    note = F.concat(F.lit("page: "), F.col("id"), F.lit(END)).cast("binary")
+    note = F.concat(F.lit("page: "), F.coalesce("id", F.lit("")), F.lit(END)).cast("binary")
     metadata = _record(F.lit("metadata"), name("metadata", F.col("id")), [target, beside, F.lit("Content-Type: application/warc-fields")], note)
     close = F.lit(END + END).cast("binary")
     records = marked.select(F.concat(response, close, request, close, metadata).cast("string").alias("value"))
@@ -227,7 +228,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
     captures = assemble_captures(stored(read_archives(spark, path, with_payload=False).drop("payload"), "archive-records"))
-    page = lambda record: F.regexp_extract(record, r"(-?\d+)>$", 1).cast("long")
+    page = lambda record: F.regexp_extract(record, r"(-?\d+)>$", 1).try_cast("long")
     return captures.where("response IS NOT NULL").select(
         page(F.col("capture_id")).alias("page_id"),
         "response.payload_bytes",
