@@ -52,7 +52,7 @@ class CachedEncoder:
         self.unsafe = np.zeros(0, bool)
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.encoder.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def _learn(self) -> None:
         new, self.words.new = self.words.new, []
