@@ -467,6 +467,8 @@ def with_band_points(df: DataFrame, metrics: Sequence[MetricModel]) -> DataFrame
     Each step is its own projection, so every band chain is evaluated once per row
     and the generated code stays small however many metrics and bands there are.
     """
+    if not metrics:
+        raise ValueError("the scorecard has no metric to score with: every candidate was weak or a duplicate")
     staged = df.withColumns({f"_v_{mm.name}": finite_or_null(F.col(mm.name)) for mm in metrics})
     staged = staged.withColumns({f"_b_{mm.name}": metric_band(mm, F.col(f"_v_{mm.name}")) for mm in metrics})
     return staged.withColumns({f"_bp_{mm.name}": metric_band_points(mm, F.col(f"_b_{mm.name}")) for mm in metrics})
@@ -621,8 +623,9 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
     """Learn the scorecard from the train rows of ``features``.
 
     ``features`` is the point-in-time table (one row per loan with ``split``,
-    ``is_bad``, ``months_observed`` and the catalogue's metrics). Raises when no
-    metric is kept.
+    ``is_bad``, ``months_observed`` and the catalogue's metrics). When every metric is
+    weak or a duplicate, the result has the evidence but no metrics and no parameters,
+    and scoring with it raises.
     """
     params = params or FitParams()
     spark: SparkSession = features.sparkSession
@@ -695,8 +698,17 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
         )
 
     kept = [m for m in names if final_verdict[m][0] == VERDICT_KEPT]
+    found = {
+        "catalogue": params.catalogue,
+        "evidence": evidence,
+        "correlations": [r.asDict() for r in corr_rows],
+        "all_bands": all_bands,
+        "cuts": cuts,
+        "selection": dict(selection),
+        "ginis": dict(ginis),
+    }
     if not kept:
-        raise ValueError("the fit kept no metric: every candidate is weak or a duplicate")
+        return Scorecard(metrics=[], criterion_weights={}, params={}, **found)
     total_strength = sum(selection[m][2] for m in kept)
     metric_models = []
     for m in kept:
@@ -739,17 +751,4 @@ def fit_scorecard(features: DataFrame, params: FitParams | None = None) -> Score
     for g in GRADES:
         p[f"n_train_grade_{g}"] = float(grade_counts.get(g, 0))
     ordered = {name: p[name] for name in PARAM_NAMES}
-    corr = [dict(r.asDict()) for r in corr_rows]
-    return Scorecard(
-        catalogue=params.catalogue,
-        metrics=metric_models,
-        criterion_weights=crit_w,
-        params=ordered,
-        evidence=evidence,
-        correlations=corr,
-        all_bands=all_bands,
-        cuts=cuts,
-        selection=dict(selection),
-        shrink_ginis=k_ginis,
-        ginis=dict(ginis),
-    )
+    return Scorecard(metrics=metric_models, criterion_weights=crit_w, params=ordered, shrink_ginis=k_ginis, **found)

@@ -266,6 +266,48 @@ def exemplar_loans(scored: DataFrame) -> DataFrame:
     )
 
 
+def _outcome_rates() -> list[F.Column]:
+    approved, bad = F.col("approved"), F.col("is_bad")
+    share = lambda part, whole: F.try_divide(F.count_if(part).cast("double"), F.count_if(whole))
+    return [
+        share(approved, F.lit(True)).alias("approval_rate"),
+        share(approved & bad, approved).alias("bad_rate_approved"),
+        share(~approved & bad, ~approved).alias("bad_rate_rejected"),
+    ]
+
+
+def learned_score_kpis(scored: DataFrame) -> DataFrame:
+    """One row of overall figures; a group without loans has a NULL bad rate."""
+    n, n_bad = F.count(F.lit(1)), F.count_if("is_bad")
+    return scored.agg(n.alias("n"), n_bad.alias("n_bad"), F.try_divide(n_bad.cast("double"), n).alias("bad_rate"), *_outcome_rates())
+
+
+REVIEW_COLUMNS = (
+    "loan_id", "split", "months_observed", "negative_balance_events", "dti", "income_sources", "balance_volatility", "balance_trend", "joint_account",
+)
+
+
+def review_loans(features: DataFrame, loan_ids: list[int]) -> DataFrame:
+    """Review columns of the listed loans; repeated and unknown ids add nothing."""
+    return features.where(F.col("loan_id").isin(sorted(set(loan_ids)))).select(*REVIEW_COLUMNS)
+
+
+def fair_lending_review(scored: DataFrame, people: DataFrame, districts: DataFrame) -> DataFrame:
+    """Approval and bad rates per value of three attributes of each loan's borrower.
+
+    ``approval_ratio`` compares a group with the most approved group of the same attribute.
+    """
+    home = districts.select(F.col("district_id").alias("home_district_id"), F.trim("region").alias("region"))
+    known = people.select("loan_id", "gender", "age_at_loan", "home_district_id").join(home, "home_district_id", "left")
+    decade = (F.floor(F.col("age_at_loan") / 10) * 10).cast("string")
+    values = {"gender": F.col("gender"), "age": decade, "region": F.col("region")}
+    each = F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("value")) for name, value in values.items()])
+    groups = scored.join(known, "loan_id").select("approved", "is_bad", F.inline(each)).groupBy("attribute", "value")
+    rates = groups.agg(F.count(F.lit(1)).alias("n"), *_outcome_rates()).drop("bad_rate_rejected")
+    best = F.max("approval_rate").over(Window.partitionBy("attribute"))
+    return rates.withColumn("approval_ratio", F.try_divide("approval_rate", best))
+
+
 def explain_scores(features: DataFrame, model: Scorecard) -> DataFrame:
     """Per loan and kept metric: value, band and bounds, points, weight and contribution."""
     from scorewright.operators.scoring import with_points

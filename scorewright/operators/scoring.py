@@ -33,8 +33,8 @@ def lookup_bands(features: DataFrame, model: Scorecard) -> DataFrame:
 
 def with_points(features: DataFrame, model: Scorecard) -> DataFrame:
     """Features with staged band points and shrunk points ``_p_<m>`` of every kept metric."""
-    k = model.params["shrink_k"]
     staged = with_band_points(features, model.metrics)
+    k = model.params["shrink_k"]
     return staged.withColumns({f"_p_{mm.name}": shrunk_points(mm, k) for mm in model.metrics})
 
 
@@ -85,8 +85,9 @@ def score_loans(features: DataFrame, model: Scorecard, keep_raw: bool = False) -
 
     ``score`` is rounded to 2 decimals; grade and approval use the unrounded score.
     """
+    staged = with_points(features, model)
     p = model.params
-    scored = with_points(features, model).select("loan_id", "split", "is_bad", "status", score_raw_column(model).alias("score_raw"))
+    scored = staged.select("loan_id", "split", "is_bad", "status", score_raw_column(model).alias("score_raw"))
     out = scored.select(
         "loan_id",
         "split",

@@ -16,7 +16,7 @@ from scorewright.operators import checks, expert, fit, monitoring, quality, repo
 from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
-from scorewright.plans.workspace import workspace
+from scorewright.plans.workspace import results_dir, workspace
 from scorewright.session import cut_lineage, run_concurrently
 from scorewright.sources import export, model_store
 from scorewright.sources.tables import BANK_TABLES
@@ -186,7 +186,7 @@ def metric_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train score Gini for each shrinkage constant k and the chosen k."""
     m = workspace(spark, data_dir).model()
-    k = int(m.params["shrink_k"])
+    k = m.params.get("shrink_k")
     rows = [(kk, g, kk == k) for kk, g in m.shrink_ginis.items()]
     return spark.createDataFrame(rows, "k int, train_gini double, chosen boolean")
 
@@ -195,13 +195,13 @@ def grade_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval line and A-D grade thresholds."""
     p = workspace(spark, data_dir).model().params
     names = ("grade_A", "grade_B", "grade_C", "grade_D", "approve_cutoff")
-    return spark.createDataFrame([(n, float(p[n])) for n in names], "name string, value double")
+    return spark.createDataFrame([(n, float(p[n])) for n in names if n in p], "name string, value double")
 
 
 def fit_learned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scorecard, store its tables as a new model version, return the parameters."""
     ws = workspace(spark, data_dir)
-    version = model_store.save_model(spark, ws.model(), ws.stage_path("models"))
+    version = model_store.save_model(spark, ws.model(), f"{results_dir(spark, data_dir)}/models")
     return spark.read.parquet(f"{version}/scorecard_param")
 
 
@@ -242,6 +242,13 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.scored().drop("score_raw")
 
 
+def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every loan with the latest stored model version, without fitting; fails if there is none."""
+    model = model_store.load_model(spark, f"{results_dir(spark, data_dir)}/models")
+    scored = scoring.score_loans(workspace(spark, data_dir).features(), model)
+    return scored.select("loan_id", "split", "score", "grade", "approved")
+
+
 def decision_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way and three-way decisions for the past grades in ``risk_score``."""
     rs = workspace(spark, data_dir).tables.risk_score.select("score_id", "risk_grade")
@@ -398,6 +405,27 @@ def exemplar_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exemplar_loans(workspace(spark, data_dir).scored())
 
 
+def learned_score_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate and bad rates of approved and rejected loans over all scored loans."""
+    return reports.learned_score_kpis(workspace(spark, data_dir).scored())
+
+
+def review_loans_by_id(spark: SparkSession, data_dir: str, loan_ids: list[int] | None = None) -> DataFrame:
+    """Features of chosen loans; by default of the highest- and the lowest-scoring one."""
+    if loan_ids is None:
+        ends = exemplar_loans(spark, data_dir).where("role IN ('highest', 'lowest')")
+        loan_ids = [r["loan_id"] for r in ends.collect()]
+    return reports.review_loans(workspace(spark, data_dir).features(), loan_ids)
+
+
+def fair_lending_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval and bad rates by the borrower's gender, age band and home region."""
+    ws = workspace(spark, data_dir)
+    t = ws.tables
+    people = feat.borrower_demographics(t.loan, feat.account_owner(t.disposition), t.bank_client, t.district)
+    return reports.fair_lending_review(ws.scored(), people, t.district)
+
+
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's score explained metric by metric."""
     ws = workspace(spark, data_dir)

@@ -3,14 +3,17 @@
 Most jobs start from the same stages: the per-loan, per-month summary of every
 loan's ledger window, the feature table and the fitted model. A :class:`Workspace`
 builds each once, writes the row-level ones to the shared folder (cutting lineage,
-surviving lost executors) and hands the same stored tables to every job that asks.
-The raw window rows are never stored; jobs that list them join lazily.
+surviving lost executors) and hands the same stored tables to every job that asks,
+until one of the bank tables changes: then all stages are built anew. Features, points
+and scores go to a folder named after the input, as a new version that replaces what
+:func:`latest_result` returns. The raw window rows are never stored; jobs that list them join lazily.
 """
 
 from __future__ import annotations
 
 import os
 import threading
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,12 @@ from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FitParams
 from scorewright.operators.fit import Scorecard, fit_scorecard
 from scorewright.operators.scoring import score_loans, shrink_points
-from scorewright.session import new_run_dir
-from scorewright.sources.tables import BankTables
+from scorewright.session import latest_published, mark_published, new_run_dir, path_state, publish_root, shared_dir
+from scorewright.sources.tables import BANK_TABLES, BankTables
 
 _LOCK = threading.Lock()
-_WORKSPACES: dict[tuple[int, str], "Workspace"] = {}
+_WORKSPACES: dict[tuple, "Workspace"] = {}
+PUBLISHED_STAGES = ("loan_features", "loan_metric_points", "loan_score")
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
@@ -32,6 +36,18 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def results_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the shared storage that holds the published results for a data folder."""
+    folder = data_dir.rstrip("/")
+    tag = f"{os.path.basename(folder)}-{zlib.crc32(folder.encode()):08x}"
+    return os.path.join(shared_dir(spark), "scorewright", "results", tag)
+
+
+def latest_result(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The newest published ``loan_features``, ``loan_metric_points`` or ``loan_score`` table."""
+    return spark.read.parquet(latest_published(spark, os.path.join(results_dir(spark, data_dir), name)))
+
+
 class Workspace:
     """Stages of one data folder, materialised on first use."""
 
@@ -40,9 +56,11 @@ class Workspace:
         self.data_dir = data_dir
         self.tables = BankTables(spark, data_dir)
         self.params = params or FitParams()
+        self._publishes = params is None
         self._dir: str | None = None
         self._stages: dict[str, DataFrame] = {}
         self._model: Scorecard | None = None
+        self.input_state: tuple = ()
 
     @property
     def work_dir(self) -> str:
@@ -62,7 +80,12 @@ class Workspace:
         if shared is not None and name in SHARED_STAGES:
             return shared._stage(name, build)
         if name not in self._stages:
-            self._stages[name] = write_stage(build(), self.stage_path(name))
+            if self._publishes and name in PUBLISHED_STAGES:
+                version = publish_root(self.spark, os.path.join(results_dir(self.spark, self.data_dir), name))
+                self._stages[name] = write_stage(build(), version)
+                mark_published(self.spark, version)
+            else:
+                self._stages[name] = write_stage(build(), self.stage_path(name))
         return self._stages[name]
 
     # -- anchors and windows -------------------------------------------------
@@ -135,19 +158,23 @@ def workspace(spark: SparkSession, data_dir: str, params: FitParams | None = Non
     Workspaces of the same folder with other parameters share the window and feature
     stages of the default one, so a second catalogue refits without rebuilding features.
     """
-    base_key = (id(spark), os.path.realpath(data_dir), None)
-    key = base_key if params is None else (id(spark), os.path.realpath(data_dir), params)
+    app = spark.sparkContext.applicationId
+    folder = data_dir.rstrip("/")
+    state = tuple(path_state(spark, f"{folder}/{name}.parquet") for name in BANK_TABLES)
+
+    def current(key: tuple, wanted: FitParams | None) -> Workspace:
+        found = _WORKSPACES.get(key)
+        if found is None or found.input_state != state:
+            found = _WORKSPACES[key] = Workspace(spark, data_dir, wanted)
+            found.input_state = state
+        return found
+
     with _LOCK:
-        ws = _WORKSPACES.get(key)
-        if ws is None:
-            ws = Workspace(spark, data_dir, params)
-            if params is not None:
-                base = _WORKSPACES.get(base_key)
-                if base is None:
-                    base = Workspace(spark, data_dir)
-                    _WORKSPACES[base_key] = base
-                ws._shared_from = base
-            _WORKSPACES[key] = ws
+        base = current((app, folder, None), None)
+        if params is None:
+            return base
+        ws = current((app, folder, params), params)
+        ws._shared_from = base
         return ws
 
 
@@ -155,5 +182,5 @@ def forget(spark: SparkSession | None = None) -> None:
     """Drop cached workspaces (all, or those of one session)."""
     with _LOCK:
         for key in list(_WORKSPACES):
-            if spark is None or key[0] == id(spark):
+            if spark is None or key[0] == spark.sparkContext.applicationId:
                 del _WORKSPACES[key]

@@ -88,6 +88,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_state(spark: SparkSession, path: str) -> tuple | None:
+    """Time, size and number of files of a path, which change when it is replaced; None if absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    held = fs.getContentSummary(p)
+    return fs.getFileStatus(p).getModificationTime(), held.getLength(), held.getFileCount()
+
+
 def publish_root(spark: SparkSession, root: str) -> str:
     """A new, empty version folder under ``root`` for one run's output.
 

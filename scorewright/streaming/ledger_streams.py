@@ -1,12 +1,10 @@
 """Structured Streaming jobs over the ledger and the feature table.
 
-Ledger rows can arrive late (up to ``late_days`` after rows with later dates) and
-repeated. Every job here:
+Ledger rows can arrive in any order, however late, and repeated. Every job here:
 
-* removes repeated rows by ``trans_id`` across the whole stream with
-  ``dropDuplicatesWithinWatermark`` on the row's date, the watermark trailing the
-  latest date seen by ``late_days + 1`` days, so state stays bounded and late rows
-  inside the bound are still counted;
+* removes repeated rows by ``trans_id`` across the whole stream. No watermark ends that
+  memory, since any limit would lose later rows; its state lives in RocksDB, and jobs that
+  need only some ledger rows filter before they remember an id;
 * keeps its progress in a checkpoint folder, so a restart neither loses nor
   double-counts rows;
 * writes to a sink that tolerates retried micro-batches: an append-only file sink,
@@ -30,19 +28,6 @@ from scorewright.operators.scoring import score_loans
 from scorewright.sources.ledger_merge import current_table, merge_batches
 from scorewright.sources.tables import clean_code
 
-# Longest delay, in days, between a ledger row's date and the latest date already seen.
-LATE_DAYS = 400
-
-
-def deduplicated_ledger(ledger_stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """The ledger stream with each ``trans_id`` once and a watermark on its date."""
-    return (
-        ledger_stream.withColumn("event_time", F.col("trans_date").cast("timestamp"))
-        .withWatermark("event_time", f"{late_days + 1} days")
-        .dropDuplicatesWithinWatermark(["trans_id"])
-    )
-
-
 def upsert_sink(spark: SparkSession, root: str, keys: Sequence[str]):
     """A ``foreachBatch`` function that upserts each batch into the keyed table at ``root``.
 
@@ -77,17 +62,14 @@ def distress_signals_stream(
     loans: DataFrame,
     table_root: str,
     checkpoint: str,
-    late_days: int = LATE_DAYS,
     days: int = 365,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each loan's window distress signals up to date as ledger rows stream in."""
     spark = ledger_stream.sparkSession
-    rows = deduplicated_ledger(ledger_stream, late_days)
     anchors = loans.select("loan_id", "account_id", "loan_date")
-    win = rows.join(anchors, "account_id").where(
-        (F.col("trans_date") >= F.date_sub(F.col("loan_date"), days)) & (F.col("trans_date") < F.col("loan_date"))
-    )
+    inside = (F.col("trans_date") >= F.date_sub(F.col("loan_date"), days)) & (F.col("trans_date") < F.col("loan_date"))
+    win = ledger_stream.join(anchors, "account_id").where(inside).dropDuplicates(["loan_id", "trans_id"])
     k = clean_code(F.col("k_symbol"))
     agg = win.groupBy("loan_id").agg(
         F.count_if(k == "penalty_interest").cast("int").alias("penalty_events"),
@@ -101,11 +83,11 @@ def distress_signals_stream(
 
 
 def account_statements_stream(
-    ledger_stream: DataFrame, table_root: str, checkpoint: str, late_days: int = LATE_DAYS, available_now: bool = True
+    ledger_stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep monthly statements per account (in, out, closing balance, rows) up to date."""
     spark = ledger_stream.sparkSession
-    rows = deduplicated_ledger(ledger_stream, late_days)
+    rows = ledger_stream.dropDuplicates(["trans_id"])
     zero = F.lit(0).cast("decimal(22,2)")
     agg = rows.groupBy("account_id", F.trunc("trans_date", "month").alias("month")).agg(
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("_in"),
@@ -126,13 +108,12 @@ def account_statements_stream(
 
 
 def warning_alerts_stream(
-    ledger_stream: DataFrame, sink: str, checkpoint: str, late_days: int = LATE_DAYS, available_now: bool = True
+    ledger_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Alert once per ``trans_id`` that charges penalty interest or leaves a negative balance."""
-    rows = deduplicated_ledger(ledger_stream, late_days)
     pen = F.coalesce(clean_code(F.col("k_symbol")) == "penalty_interest", F.lit(False))
     neg = F.col("balance") < 0
-    alerts = rows.where(pen | neg).select(
+    alerts = ledger_stream.where(pen | neg).dropDuplicates(["trans_id"]).select(
         "trans_id", "account_id", "trans_date", "amount", "balance", pen.alias("is_penalty"), neg.alias("is_negative")
     )
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", sink)

@@ -144,29 +144,7 @@ def fit(features: pd.DataFrame, metrics: list[str], min_gini=0.10, max_rho=0.5,
         if k_gini[k] > k_gini[chosen] + 1e-9:
             chosen = k
     s = score(train, chosen)
-    rate = bad_np.mean()
-    desc = sorted(s, reverse=True)
-
-    def q(xs, frac):
-        return xs[max(1, math.ceil(frac * len(xs))) - 1]
-
-    approve = desc[0]
-    for d in range(1, 11):
-        lo, hi = q(desc, d / 10), q(desc, (d - 1) / 10)
-        sel = (s >= lo) if d == 1 else ((s >= lo) & (s < hi))
-        if sel.sum() == 0:
-            continue
-        if bad_np[sel].mean() >= rate:
-            break
-        approve = lo
-    approved = [x for x in desc if x >= approve]
-    rejected = [x for x in desc if x < approve]
-    cut = {"A": q(approved, 1 / 3), "B": q(approved, 2 / 3), "C": approve, "D": q(rejected, 1 / 2) if rejected else approve}
-    for key in cut:
-        lower = [x for x in s if x < cut[key]]
-        if lower:
-            cut[key] = (cut[key] + max(lower)) / 2
-    cut["D"] = min(cut["D"], cut["C"])
+    cut = grade_thresholds(pd.Series(s), pd.Series(bad_np))
     return {
         "verdict": verdict,
         "weight": weight,
@@ -175,3 +153,21 @@ def fit(features: pd.DataFrame, metrics: list[str], min_gini=0.10, max_rho=0.5,
         "cuts": cut,
         "score": lambda frame: score(frame, chosen),
     }
+
+
+def grade_thresholds(score, is_bad):
+    """Approval line (C) and grade thresholds, read off a table with one row per score decile."""
+    ranked = score.sort_values(ascending=False, ignore_index=True)
+
+    def at_share(values, part, parts):
+        return values.iloc[max(0, -(-part * len(values) // parts) - 1)]
+
+    floors = pd.Series([at_share(ranked, d, 10) for d in range(1, 11)])
+    decile = np.searchsorted(-floors, -score, side="left")  # first decile whose floor the score reaches
+    table = pd.DataFrame({"decile": decile, "bad": is_bad}).groupby("decile").bad.mean()
+    good = table[(table < is_bad.mean()).cummin()]
+    line = floors[good.index[-1]] if len(good) else ranked[0]
+    above, below = ranked[ranked >= line], ranked[ranked < line].reset_index(drop=True)
+    exact = pd.Series({"A": at_share(above, 1, 3), "B": at_share(above, 2, 3), "C": line, "D": at_share(below, 1, 2) if len(below) else line})
+    softened = exact.map(lambda x: (x + ranked[ranked < x].max()) / 2 if (ranked < x).any() else x)
+    return {**softened, "D": min(softened["D"], softened["C"])}

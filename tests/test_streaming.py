@@ -17,7 +17,7 @@ SCHEMA = (
 
 
 def _rows():
-    # Made-up ledger rows: two accounts, a penalty row, overdrafts, a row posted 300 days late
+    # Made-up ledger rows: two accounts, a penalty row, overdrafts, a row posted years late
     # and exact copies delivered in later chunks.
     d = dt.date(1995, 1, 1)
     rows = []
@@ -28,8 +28,8 @@ def _rows():
         bal = Decimal(1000 - 60 * i)
         k = "penalty_interest " if i % 7 == 0 else None
         rows.append((i, acct, day, kind, None, Decimal("100.00"), bal, k, None, None))
-    rows.append((41, 1, d + dt.timedelta(days=100), "withdrawal", None, Decimal("5.00"), Decimal("-1.00"), None, None, None))
-    chunks = [rows[0:12], rows[12:25] + rows[5:8], rows[25:] + rows[10:12]]
+    rows.append((41, 1, d - dt.timedelta(days=2000), "withdrawal", None, Decimal("5.00"), Decimal("-1.00"), None, None, None))
+    chunks = [rows[0:12], rows[12:25] + rows[5:8], rows[25:] + rows[0:2] + rows[10:12]]
     return rows, chunks
 
 
@@ -78,3 +78,23 @@ def test_statements_equal_batch_with_late_and_repeated_rows(spark):
             len(rs),
         )
     assert got == want
+
+
+def test_signals_equal_batch_in_any_order_across_restart(spark):
+    rows, chunks = _rows()
+    loans = [(1, 1, dt.date(1995, 12, 1)), (2, 2, dt.date(1996, 1, 10)), (3, 1, dt.date(1990, 1, 1))]
+    static = spark.createDataFrame(loans, "loan_id long, account_id long, loan_date date")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, table, ckpt = (os.path.join(run, x) for x in ("source", "table", "checkpoint"))
+    for i, chunk in enumerate(reversed(chunks)):
+        _write_chunks(spark, [chunk], src, start=i)
+        ls.run_until_done(ls.distress_signals_stream(_stream(spark, src), static, table, ckpt))
+    got = {r["loan_id"]: tuple(r)[1:] for r in ls.read_keyed_table(spark, table).collect()}
+    want = {}
+    for loan, account, day in loans:
+        own = [r for r in rows if r[1] == account and day - dt.timedelta(days=365) <= r[2] < day]
+        if own:
+            dates = [r[2] for r in own]
+            penalties = sum((r[7] or "").strip() == "penalty_interest" for r in own)
+            want[loan] = (penalties, sum(r[6] < 0 for r in own), min(r[6] for r in own), min(dates), max(dates))
+    assert got == want
