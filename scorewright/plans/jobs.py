@@ -17,8 +17,8 @@ from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
 from scorewright.plans.workspace import results_dir, workspace
-from scorewright.session import cut_lineage, run_concurrently
-from scorewright.sources import export, model_store
+from scorewright.session import cut_lineage, latest_published, run_concurrently
+from scorewright.sources import export, model_store, raw_files
 from scorewright.sources.tables import BANK_TABLES
 
 # As-of date of the customer-level jobs: the last day of the ledger.
@@ -242,6 +242,14 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.scored().drop("score_raw")
 
 
+def score_raw_export(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """From the bank's raw export files to scored loans: publish typed tables, then fit and score on them."""
+    raw_files.load_bank_tables(spark, raw_dir, out_dir)
+    tables = latest_published(spark, out_dir)
+    fit_learned_scorecard(spark, tables)
+    return score_loans(spark, tables)
+
+
 def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every loan with the latest stored model version, without fitting; fails if there is none."""
     model = model_store.load_model(spark, f"{results_dir(spark, data_dir)}/models")

@@ -38,7 +38,7 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
 
 def results_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the shared storage that holds the published results for a data folder."""
-    folder = data_dir.rstrip("/")
+    folder = data_dir.rstrip("/").partition("/version=")[0]  # all versions of a published folder share one place
     tag = f"{os.path.basename(folder)}-{zlib.crc32(folder.encode()):08x}"
     return os.path.join(shared_dir(spark), "scorewright", "results", tag)
 

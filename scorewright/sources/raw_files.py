@@ -47,6 +47,7 @@ K_SYMBOL_CODES = {
     "SIPO": "household",
     "DUCHOD": "pension",
     "UVER": "loan_payment",
+    "LEASING": "leasing",
 }
 
 # Columns read from each raw file, in the order of the typed table.
@@ -58,8 +59,10 @@ RAW_COLUMNS = {
     "card": ("card_id", "disp_id", "type", "issued"),
     "loan": ("loan_id", "account_id", "date", "amount", "duration", "payments", "status"),
     "trans": ("trans_id", "account_id", "date", "type", "operation", "amount", "balance", "k_symbol", "bank", "account"),
+    "order": ("order_id", "account_id", "bank_to", "account_to", "amount", "k_symbol"),
 }
 
+
 def ingest_delimited(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a ``;``-separated Latin-1 file with a header as all-text columns."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
@@ -105,7 +108,7 @@ def label_outcomes(loans: DataFrame) -> DataFrame:
 
 
 def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven typed tables from the raw text tables (keyed by raw file name)."""
+    """The eight typed tables from the raw text tables (keyed by raw file name)."""
     d = raw["district"]
     district = d.select(
         clean_number(F.col("A1"), "long").alias("district_id"),
@@ -175,6 +178,14 @@ def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         clean_text(F.col("bank")).alias("bank"),
         F.when(partner != "0", partner).alias("partner_account"),
     )
+    order = raw["order"].select(
+        clean_number(F.col("order_id"), "long").alias("order_id"),
+        clean_number(F.col("account_id"), "long").alias("account_id"),
+        clean_text(F.col("bank_to")).alias("bank_to"),
+        clean_text(F.col("account_to")).alias("account_to"),
+        clean_number(F.col("amount"), "decimal(12,2)").alias("amount"),
+        translate_codes(F.col("k_symbol"), K_SYMBOL_CODES).alias("k_symbol"),
+    )
     return {
         "district": distinct_by_key(district, ["district_id"]),
         "bank_account": distinct_by_key(account, ["account_id"]),
@@ -183,21 +194,23 @@ def typed_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "card": distinct_by_key(card, ["card_id"]),
         "loan": distinct_by_key(loan, ["loan_id"]),
         "trans": distinct_by_key(trans, ["trans_id"]),
+        "standing_order": distinct_by_key(order, ["order_id"]),
     }
 
 
 def load_bank_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Read ``{raw_dir}/{name}.asc`` for the seven files and publish typed Parquet tables.
+    """Read ``{raw_dir}/{name}.asc`` for the eight files and publish typed Parquet tables.
 
-    Each run writes a new version folder under ``out_dir``, published once all seven
+    Each run writes a new version folder under ``out_dir``, published once all eight
     tables are written; the newest published version replaces earlier output for
-    readers, and rerunning gives the same tables. Returns the stored typed tables.
+    readers, and rerunning gives the same tables. A version folder is a data folder that
+    every job can read. Returns the stored typed tables.
     """
     raw = {name: ingest_delimited(spark, os.path.join(raw_dir, f"{name}.asc"), cols) for name, cols in RAW_COLUMNS.items()}
     version = publish_root(spark, out_dir)
     out = {}
     for name, df in typed_tables(raw).items():
-        path = os.path.join(version, name)
+        path = os.path.join(version, f"{name}.parquet")
         df.write.mode("errorifexists").parquet(path)
         out[name] = spark.read.parquet(path)
     mark_published(spark, version)
