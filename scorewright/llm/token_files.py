@@ -46,10 +46,12 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         """Matrix of ``values``, with as many planes as its largest value has bits."""
         planes = []
-        for bit in range(int(values.max(initial=1)).bit_length() - 1, -1, -1):
-            ones = (values >> bit & 1).astype(bool)
+        most = int(values.max(initial=1))
+        values = values.astype(np.min_scalar_type(most))
+        for bit in range(most.bit_length() - 1, -1, -1):
+            ones = (values & values.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones))
-            values = np.concatenate((values[~ones], values[ones]))
+            values = np.concatenate((np.compress(~ones, values), np.compress(ones, values)))
         return cls(planes, len(values))
 
     def _rank1(self, level: int, at: int) -> int:
@@ -105,12 +107,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, from the lowest plane up."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
             before = np.empty_like(out)
             before[~ones] = out[: self.zeros[level]]
-            before[ones] = out[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            before[ones] = out[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
             out = before
         return out
 

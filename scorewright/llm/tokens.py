@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 
 import numpy as np
+import regex
 
 CACHED_WORDS = 400_000
-ENCODE_AT_ONCE = 4_000
+PIECES_AT_ONCE = 1_000
+# The word pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Bytes that byte-level BPE writes as a letter from U+0100 on; all others stand for themselves.
+MOVED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = np.arange(256, dtype="<u2")
+BYTE_LETTERS[MOVED_BYTES] = range(0x100, 0x100 + len(MOVED_BYTES))
+NEVER_IN_TEXT = 0xC0  # no UTF-8 text has this byte, so no merge crosses it
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -16,92 +26,124 @@ def tokenizer_json(path: str | None = None) -> str:
         return fh.read()
 
 
-class _Words(dict):
-    """Numbers of words; a word not seen before gets the next number."""
+class _Sequences(dict):
+    """Numbers of strings and, once learned, the token ids of each, kept end to end.
+
+    A string not seen before gets the next number and waits in ``new``.
+    """
 
     def __init__(self) -> None:
         self.new: list[str] = []
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.new.append(word)
+    def __missing__(self, text: str) -> int:
+        number = self[text] = len(self)
+        self.new.append(text)
         return number
 
+    def numbers(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, texts), np.int64, len(texts))
+
+    def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.ids = np.concatenate((self.ids, ids))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        self.new = []
+
+    def lengths(self, numbers: np.ndarray) -> np.ndarray:
+        return self.starts[numbers + 1] - self.starts[numbers]
+
+    def take(self, numbers: np.ndarray) -> np.ndarray:
+        """Ids of the numbered strings, one after the other."""
+        lengths = self.lengths(numbers)
+        ends = np.cumsum(lengths)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + lengths, lengths)]
+
+
+def _needs_context(word: str) -> bool:
+    """Whether a word may be cut differently in its text: after more white space, or by newer character tables."""
+    if not word or word[0].isspace():
+        return True
+    return not (word.isascii() or word.isprintable()) and any(unicodedata.category(c) == "Cn" for c in word)
+
 
 class CachedEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     A byte-level BPE never merges across a space that stands before a word, so the ids of
-    a text are those of its words, each with its leading space. Texts with runs of white
-    space around a space are encoded whole, as the split there depends on the run.
+    a text are those of its words, each with its leading space. New words are cut into the
+    pieces that the tokenizer merges within, and only pieces not seen before reach its
+    model. Texts with runs of white space around a space, or with special tokens written
+    out, are encoded whole. Tokenizers that cut or merge in another way are refused.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        parts = json.loads(tokenizer)
+        cut = parts["pre_tokenizer"] or {}
+        usual = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        if not usual or parts["normalizer"] or parts["model"].get("ignore_merges"):
+            raise ValueError("not a plain byte-level BPE tokenizer")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(tokenizer)
-        size = self.encoder.get_vocab_size()
-        self.opens_word = np.array([(self.encoder.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self.model = self.encoder.model
+        self.border = self.encoder.token_to_id(chr(NEVER_IN_TEXT))
+        self.special = [token["content"] for token in parts["added_tokens"]]
         self._forget()
 
     def _forget(self) -> None:
-        self.words = _Words()
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.words, self.pieces = _Sequences(), _Sequences()
         self.unsafe = np.zeros(0, bool)
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
+    def _learn_pieces(self) -> None:
+        new = [piece.encode() for piece in self.pieces.new]
+        ids: list[int] = []
+        for i in range(0, len(new), PIECES_AT_ONCE):
+            joined = bytes([NEVER_IN_TEXT]).join([*new[i : i + PIECES_AT_ONCE], b""])
+            letters = BYTE_LETTERS[np.frombuffer(joined, np.uint8)]
+            ids += [token.id for token in self.model.tokenize(letters.tobytes().decode("utf-16-le"))]
+        found = np.array(ids, dtype=np.uint32)
+        borders = np.flatnonzero(found == self.border)
+        self.pieces.learn(found[found != self.border], np.diff(borders, prepend=-1) - 1)
+
     def _learn(self) -> None:
-        new, self.words.new = self.words.new, []
-        if not new:
-            return
-        unsafe = np.array([not w or w[0].isspace() for w in new])
-        safe = [w for w, bad in zip(new, unsafe) if not bad]
-        parts, opens = [], []
-        for i in range(0, len(safe), ENCODE_AT_ONCE):
-            ids = self._whole(" " + " ".join(safe[i : i + ENCODE_AT_ONCE]))
-            parts.append(ids)
-            opens.append(self.opens_word[ids])
+        new = self.words.new
+        unsafe = np.fromiter(map(_needs_context, new), bool, len(new))
+        parts = PIECE.findall("".join(" " + w for w, bad in zip(new, unsafe) if not bad))
+        numbers = self.pieces.numbers(parts)
+        self._learn_pieces()
+        before = np.concatenate(([0], np.cumsum(self.pieces.lengths(numbers))))
+        opens = np.flatnonzero(np.fromiter((p[0] == " " for p in parts), bool, len(parts)))
         lengths = np.zeros(len(new), np.int64)
-        if parts:
-            at = np.flatnonzero(np.concatenate(opens))
-            lengths[~unsafe] = np.diff(np.append(at, sum(map(len, parts))))
-        self.ids = np.concatenate([self.ids, *parts])
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        lengths[~unsafe] = np.diff(before[np.append(opens, len(parts))])
+        self.words.learn(self.pieces.take(numbers), lengths)
         self.unsafe = np.concatenate((self.unsafe, unsafe))
 
     def _numbers(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > CACHED_WORDS:
             self._forget()
-        number = self.words.__getitem__
-        found = [np.array(list(map(number, text.split(" ")[1:])), dtype=np.int64) for text in texts]
-        self._learn()
+        found = [self.words.numbers(text.split(" ")[1:]) for text in texts]
+        if self.words.new:
+            self._learn()
         return found
 
+    def _apart(self, text: str, words: np.ndarray) -> bool:
+        return not self.unsafe[words].any() and not any(token in text for token in self.special)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, without special tokens."""
-        out = []
-        for text, words in zip(texts, self._numbers(texts)):
-            if self.unsafe[words].any():
-                out.append(self._whole(text))
-                continue
-            first = self._whole(text.partition(" ")[0])
-            starts = self.starts[words]
-            lengths = self.starts[words + 1] - starts
-            ends = np.cumsum(lengths)
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-            out.append(np.concatenate((first, self.ids[at])))
-        return out
+        return [
+            np.concatenate((self._whole(text.partition(" ")[0]), self.words.take(words))) if self._apart(text, words) else self._whole(text)
+            for text, words in zip(texts, self._numbers(texts))
+        ]
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of ids of every text, without special tokens."""
-        out = []
-        for text, words in zip(texts, self._numbers(texts)):
-            if self.unsafe[words].any():
-                out.append(len(self._whole(text)))
-            else:
-                out.append(len(self._whole(text.partition(" ")[0])) + int((self.starts[words + 1] - self.starts[words]).sum()))
-        return out
+        return [
+            len(self._whole(text.partition(" ")[0])) + int(self.words.lengths(words).sum()) if self._apart(text, words) else len(self._whole(text))
+            for text, words in zip(texts, self._numbers(texts))
+        ]

@@ -29,6 +29,11 @@ def test_cached_encoder_equals_the_tokenizer(tokenizer):
     assert encoder.count(texts) == list(map(len, expected))
 
 
+def test_other_kinds_of_tokenizers_are_refused(tokenizer):
+    with pytest.raises(ValueError):
+        CachedEncoder(tokenizer.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true'))
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     pick = np.random.default_rng(1)
     for size, most in ((0, 1), (1, 1), (7, 3), (511, 2), (512, 50_000), (1700, 9)):
