@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.dates import birth_number_parts, completed_years
-from scorewright.functions.numeric import round_half_away, safe_ratio
+from scorewright.functions.numeric import WIDE, cents, round_half_away, round_ratio, safe_ratio
 from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, ntile, row_numbers
 from scorewright.operators.reports import exact_percentiles, latest_per_key
 from scorewright.session import cut_lineage
@@ -171,6 +171,36 @@ def income_capacity_points(incomes: DataFrame, applications: DataFrame, rows_per
     )
 
 
+def declared_income_check(
+    incomes: DataFrame, dispositions: DataFrame, accounts: DataFrame, ledger: DataFrame, as_of: dt.date, days: int = 365
+) -> DataFrame:
+    """Declared monthly income of each customer against what reached their accounts.
+
+    ``observed_income`` is the money credited to the customer's own accounts in the ``days``
+    before ``as_of``, per month that the oldest of them was open in that time; it is NULL
+    without such an account. ``coverage`` is the unrounded observed income over the declared
+    one. ``ledger`` has one row per ``trans_id``; it is summed per account before it meets
+    the owners, so a busy account reaches the join as one row.
+    """
+    start, end = F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of)
+    declared = latest_income_per_type(incomes).groupBy("customer_id").agg(F.sum("monthly_income").cast("decimal(22,2)").alias("declared_income"))
+    recent = ledger.where((F.col("type") == "credit") & (F.col("trans_date") >= start) & (F.col("trans_date") < end))
+    credits = recent.groupBy("account_id").agg(F.sum("amount").alias("credits"))
+    owned = owners(dispositions).distinct().join(accounts.select("account_id", "open_date"), "account_id").join(credits, "account_id", "left")
+    seen = owned.groupBy("customer_id").agg(
+        F.coalesce(F.sum("credits"), F.lit(0)).alias("credits"), F.datediff(end, F.greatest(F.min("open_date"), start)).alias("n_days")
+    )
+    # A month has 30.44 days; scaled to whole numbers, so that rounding is exact.
+    money = cents(F.col("credits")) * F.lit(3044).cast(WIDE)
+    n_days = F.when(F.col("n_days") > 0, F.col("n_days")).cast(WIDE)
+    return declared.join(seen, "customer_id", "left").select(
+        "customer_id",
+        "declared_income",
+        round_ratio(money, n_days * 10_000, 2).alias("observed_income"),
+        round_ratio(money, n_days * 100 * cents(F.col("declared_income")), 4).alias("coverage"),
+    )
+
+
 def transaction_behavior_points(ledger: DataFrame, dispositions: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Activity against the population median, spending over income, and balance trend.
 

@@ -385,16 +385,19 @@ def loan_features(
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     months: DataFrame | None = None,
     sources: DataFrame | None = None,
+    split: DataFrame | None = None,
 ) -> DataFrame:
     """The point-in-time feature table: one row per loan, 26 columns.
 
     The split is assigned over every loan with an account; loans without an owner,
     without a home district or with an empty window drop out afterwards. ``months``
     (from :func:`loan_month_summary`) and ``sources`` (from :func:`income_sources`) may
-    pass precomputed stages; otherwise they are derived from ``ledger``.
+    pass precomputed stages; otherwise they are derived from ``ledger``. ``split`` (``loan_id``,
+    ``split``) replaces the split by time, for loans that no model is fitted on.
     """
     anchors = anchored_loans(loans, accounts)
-    split = time_split(anchors, rows_per_range=rows_per_range).select("loan_id", "split")
+    if split is None:
+        split = time_split(anchors, rows_per_range=rows_per_range).select("loan_id", "split")
     keys = loans.select("loan_id", "account_id", "loan_date")
     if months is None:
         months = loan_month_summary(lookback_window(keys, ledger, days))

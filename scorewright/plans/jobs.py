@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators import checks, expert, fit, monitoring, quality, reports, scoring, servicing, validation
+from scorewright.operators import backtest, checks, expert, fit, monitoring, quality, reports, scoring, servicing, validation
 from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
@@ -521,6 +521,13 @@ def income_capacity_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return expert.income_capacity_points(ws.tables.income_source, ws.tables.loan_application, ws.params.rows_per_range)
 
 
+def declared_income_check(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Declared incomes against the money that reached each customer's accounts in the year before."""
+    t = workspace(spark, data_dir).tables
+    ledger = t.ledger_columns("trans_id", "account_id", "trans_date", "type", "amount")
+    return expert.declared_income_check(t.income_source, t.disposition, t.bank_account, ledger, as_of)
+
+
 def transaction_behavior_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger activity, spending and balance-trend points."""
     ws = workspace(spark, data_dir)
@@ -733,6 +740,12 @@ def full_catalogue_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validation_summary(ws.scored(), ws.params.rows_per_range)
 
 
+def yearly_refit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a scorecard refitted every year on all earlier loans does on that year's loans."""
+    ws = workspace(spark, data_dir)
+    return backtest.yearly_refit_backtest(ws.features(), ws.params)
+
+
 def score_gini_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini of the rounded score per split and calendar quarter of the loan date, with counts."""
     ws = workspace(spark, data_dir)

@@ -41,7 +41,8 @@ def upsert_sink(spark: SparkSession, root: str, keys: Sequence[str]):
     return write
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that ends with its input (``available_now``) or runs every 30 seconds."""
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -79,7 +80,7 @@ def distress_signals_stream(
         F.max("trans_date").alias("last_trans_date"),
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert_sink(spark, table_root, ["loan_id"]))
-    return _run(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def account_statements_stream(
@@ -104,7 +105,7 @@ def account_statements_stream(
         F.col("n_rows").cast("long").alias("n_rows"),
     )
     writer = out.writeStream.outputMode("update").foreachBatch(upsert_sink(spark, table_root, ["account_id", "month"]))
-    return _run(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def warning_alerts_stream(
@@ -117,7 +118,7 @@ def warning_alerts_stream(
         "trans_id", "account_id", "trans_date", "amount", "balance", pen.alias("is_penalty"), neg.alias("is_negative")
     )
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", sink)
-    return _run(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def scored_feature_stream(
@@ -130,7 +131,7 @@ def scored_feature_stream(
     unique = feature_stream.dropDuplicates(["loan_id"])
     scored = score_loans(unique, model)
     writer = scored.writeStream.outputMode("append").format("parquet").option("path", sink)
-    return _run(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def run_until_done(query: StreamingQuery) -> None:
