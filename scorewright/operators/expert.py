@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.dates import birth_number_parts, completed_years
 from scorewright.functions.numeric import WIDE, cents, round_half_away, round_ratio, safe_ratio
 from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, ntile, row_numbers
+from scorewright.operators.features import closing_balance
 from scorewright.operators.reports import exact_percentiles, latest_per_key
 from scorewright.session import cut_lineage
 
@@ -214,7 +215,7 @@ def transaction_behavior_points(ledger: DataFrame, dispositions: DataFrame, rows
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("cr"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("wd"),
-        F.max_by("balance", F.struct("trans_date", "trans_id")).alias("close"),
+        closing_balance().alias("close"),
     )
     pooled = acct_month.join(owners(dispositions), "account_id")
     x = (F.unix_date(F.last_day(F.col("month"))).cast("double") * 86400.0)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.dates import birth_number_parts, completed_years, month_index, month_start
-from scorewright.functions.numeric import cents, round_half_away, round_ratio
+from scorewright.functions.numeric import WIDE, cents, round_half_away, round_ratio
 from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, row_numbers
 from scorewright.sources.tables import clean_code
 
@@ -203,7 +203,7 @@ def month_end_balances(win: DataFrame, key: str = "loan_id") -> DataFrame:
     The closing balance is that of the month's last row by ``(trans_date, trans_id)``.
     """
     return win.groupBy(key, month_start(F.col("trans_date")).alias("month")).agg(
-        F.max_by("balance", F.struct("trans_date", "trans_id")).alias("month_end_balance"),
+        closing_balance().alias("month_end_balance"),
         F.count(F.lit(1)).cast("int").alias("n_rows"),
     )
 
@@ -325,6 +325,16 @@ FEATURE_COLUMNS = (
 )
 
 
+def closing_balance() -> Column:
+    """Balance of the last ledger row by date and ``trans_id``.
+
+    Date and id form one number, since Spark sorts all rows before it can keep a maximum
+    of a struct, but not of a number.
+    """
+    place = F.unix_date("trans_date").cast(WIDE) * F.lit(str(10**19)).cast(WIDE) + F.col("trans_id")
+    return F.max_by("balance", place)
+
+
 def loan_month_summary(win: DataFrame) -> DataFrame:
     """One row per loan and calendar month of its window, with every additive statistic.
 
@@ -342,7 +352,7 @@ def loan_month_summary(win: DataFrame) -> DataFrame:
         F.max("trans_date").alias("last_date"),
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("credits"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("withdrawals"),
-        F.max_by("balance", F.struct("trans_date", "trans_id")).alias("month_end_balance"),
+        closing_balance().alias("month_end_balance"),
     )
 
 

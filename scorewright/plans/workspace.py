@@ -23,7 +23,7 @@ from scorewright.operators.catalogue import FitParams
 from scorewright.operators.fit import Scorecard, fit_scorecard
 from scorewright.operators.scoring import score_loans, shrink_points
 from scorewright.session import latest_published, mark_published, new_run_dir, path_state, publish_root, shared_dir
-from scorewright.sources.tables import BANK_TABLES, BankTables
+from scorewright.sources.tables import BANK_TABLES, BankTables, exact_copies_removed
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple, "Workspace"] = {}
@@ -98,17 +98,20 @@ class Workspace:
         return self.tables.loan.select("loan_id", "account_id", "loan_date")
 
     def window(self, columns=feat.LEDGER_COLUMNS) -> DataFrame:
-        """Every loan's 365-day lookback rows (deduplicated ledger); lazy, never stored."""
-        return feat.lookback_window(self.loan_keys(), self.tables.ledger_columns(*columns))
+        """Every loan's 365-day lookback rows, each ``trans_id`` once per loan; lazy, never stored.
+
+        Repeats are removed after the join, which leaves only the loans' own rows to shuffle.
+        """
+        return exact_copies_removed(feat.lookback_window(self.loan_keys(), self.tables.trans.select(*columns)))
 
     def months(self) -> DataFrame:
         """Per loan and month of its window: counts, sums, extremes, closing balance."""
         return self._stage("loan_month", lambda: feat.loan_month_summary(self.window()))
 
     def income_sources(self) -> DataFrame:
-        """Per loan: distinct paying partners of incoming transfers in its window."""
+        """Per loan: distinct paying partners of incoming transfers in its window, which repeated rows don't change."""
         cols = ("trans_id", "account_id", "trans_date", "operation", "bank", "partner_account")
-        ledger = feat.incoming_transfers(self.tables.ledger_columns(*cols))
+        ledger = feat.incoming_transfers(self.tables.trans.select(*cols))
         return self._stage("loan_income_sources", lambda: feat.income_sources(feat.lookback_window(self.loan_keys(), ledger)))
 
     def features(self) -> DataFrame:

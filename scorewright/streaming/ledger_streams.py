@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scorewright.operators.features import closing_balance
 from scorewright.operators.fit import Scorecard
 from scorewright.operators.scoring import score_loans
 from scorewright.sources.ledger_merge import current_table, merge_batches
@@ -93,7 +94,7 @@ def account_statements_stream(
     agg = rows.groupBy("account_id", F.trunc("trans_date", "month").alias("month")).agg(
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("_in"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("_out"),
-        F.max_by("balance", F.struct("trans_date", "trans_id")).alias("closing_balance"),
+        closing_balance().alias("closing_balance"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     out = agg.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.ranking import row_numbers
 from scorewright.operators import features as feat
 from scorewright.plans import jobs
+from scorewright.plans.workspace import workspace
 from scorewright.sources.tables import BankTables
 
 
@@ -45,3 +46,11 @@ def test_window_scan_pushes_date_bound_and_prunes_columns(spark, sf001):
     assert "GreaterThanOrEqual(trans_date" in scan and "LessThan(trans_date" in scan
     schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
     assert "partner_account" not in schema and "k_symbol" not in schema
+
+
+def test_window_summary_joins_before_it_removes_repeats_and_never_sorts(spark, sf001):
+    months = feat.loan_month_summary(workspace(spark, sf001).window())
+    plan = plan_of(months)
+    assert "SortAggregate" not in plan
+    join = plan.index("Join")
+    assert "HashAggregate" in plan[:join] and "HashAggregate" not in plan[join:]
