@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewright.llm.tables import map_text, read_table, stored
-from scorewright.llm.tokens import CachedEncoder, tokenizer_json
+from scorewright.llm.tokens import TextEncoder, tokenizer_json
 
 CAPACITY = 2048
 PIECES_PER_GROUP = 50_000
@@ -155,15 +155,13 @@ def token_lengths(df: DataFrame, tokenizer: str, id_column: str = "doc_id", text
     def start():
         import xxhash
 
-        encoder = CachedEncoder(encoder_file.value)
+        encoder = TextEncoder(encoder_file.value)
 
         def measure(texts):
-            counts: list[int] = []
-            for i in range(0, len(texts), 512):
-                counts += encoder.count([(t or b"").decode("utf-8", "replace") for t in texts[i : i + 512]])
+            _, counts = encoder.encode(pa.array([(t or b"").decode("utf-8", "replace") for t in texts], pa.large_string()))
             words = [b" ".join((t or b"").lower().split()) for t in texts]
             clusters = [xxhash.xxh3_128_digest(w) if w else None for w in words]
-            return [n + 1 for n in counts], clusters
+            return counts + 1, clusters
 
         return measure
 

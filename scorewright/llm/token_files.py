@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scorewright.llm.tables import read_table
-from scorewright.llm.tokens import CachedEncoder, tokenizer_json
+from scorewright.llm.tokens import TextEncoder, tokenizer_json
 from scorewright.session import new_run_dir
 
 MAGIC = b"WVMX"
@@ -151,7 +151,7 @@ def write_token_shards(
 ) -> None:
     """Encode every whole text and write token shards under ``path`` in ascending id order.
 
-    ``tokenizer`` is the content of a byte-level BPE tokenizer file. Each document ends with
+    ``tokenizer`` is the content of a tokenizer file that :class:`TextEncoder` knows. Each document ends with
     ``end_id``; null and empty texts have only that. A shard holds whole documents and is
     closed once it has ``shard_tokens`` ids, so only a longer document makes a larger file.
     Rows are dealt to tasks by ranges of ids; repeated ids stand next to each other, ordered
@@ -168,30 +168,37 @@ def write_token_shards(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = CachedEncoder(encoder_file.value)
+        encoder = TextEncoder(encoder_file.value)
         part, skip = TaskContext.get().partitionId(), 0
         ids: list = []
+        lengths: list[int] = []
         tokens: list[np.ndarray] = []
         held = 0
 
         def close() -> pa.RecordBatch:
-            sequence = np.concatenate(tokens)
-            content = pack_shard(ids, [len(t) for t in tokens], sequence)
+            content = pack_shard(ids, lengths, np.concatenate(tokens))
             return pa.RecordBatch.from_pydict(
-                {"value": [content], "part": [part], "skip": [skip], "tokens": [len(sequence)]},
+                {"value": [content], "part": [part], "skip": [skip], "tokens": [held]},
                 schema=pa.schema([("value", pa.binary()), ("part", pa.int32()), ("skip", pa.int64()), ("tokens", pa.int64())]),
             )
 
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                piece = batch.slice(at, 512)
-                for key, found in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
-                    ids.append(key)
-                    tokens.append(np.append(found, np.uint32(end_id)))
-                    held += len(tokens[-1])
-                    if held >= shard_tokens:
-                        yield close()
-                        ids, tokens, held, skip = [], [], 0, skip + held
+            keys = batch.column(0).to_pylist()
+            found, counts = encoder.encode(batch.column(1))
+            ends = np.cumsum(counts)
+            found, ends = np.insert(found, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            first = begin = 0
+            while first < len(keys):  # up to the document that fills the shard
+                last = min(len(keys), int(np.searchsorted(ends, begin + shard_tokens - held)) + 1)
+                end = int(ends[last - 1])
+                ids += keys[first:last]
+                lengths += (counts[first:last] + 1).tolist()
+                tokens.append(found[begin:end])
+                held += end - begin
+                first, begin = last, end
+                if held >= shard_tokens:
+                    yield close()
+                    ids, lengths, tokens, held, skip = [], [], [], 0, skip + held
         if ids:
             yield close()
 

@@ -1,4 +1,4 @@
-"""Token ids of texts, with a per-task cache of encoded words."""
+"""Token ids of many texts at once: every distinct word is encoded a single time."""
 
 from __future__ import annotations
 
@@ -7,143 +7,173 @@ import os
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-CACHED_WORDS = 400_000
-PIECES_AT_ONCE = 1_000
+TEXT_BYTES_AT_ONCE = 32 << 20
+PIECES_AT_ONCE = 2_000
 # The word pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Bytes that byte-level BPE writes as a letter from U+0100 on; all others stand for themselves.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Bytes that BPE over bytes writes as a letter from U+0100 on; all others stand for themselves.
 MOVED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = np.arange(256, dtype="<u2")
 BYTE_LETTERS[MOVED_BYTES] = range(0x100, 0x100 + len(MOVED_BYTES))
+# An empty word, or one that starts with white space of any script.
+STARTS_BLANK = r"^($|[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}])"
 NEVER_IN_TEXT = 0xC0  # no UTF-8 text has this byte, so no merge crosses it
 
 
-def tokenizer_json(path: str | None = None) -> str:
-    """Content of a tokenizer file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as fh:
+def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """Content of a tokenizer file, by default the one called ``name`` in ``$TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as fh:
         return fh.read()
 
 
-class _Sequences(dict):
-    """Numbers of strings and, once learned, the token ids of each, kept end to end.
+def _joined(strings: pa.Array, between: str | bytes) -> str | bytes:
+    """All strings of an array in one."""
+    whole = pa.ListArray.from_arrays(pa.array([0, len(strings)], pa.int32()), strings)
+    return pc.binary_join(whole, between)[0].as_py()
 
-    A string not seen before gets the next number and waits in ``new``.
-    """
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def __missing__(self, text: str) -> int:
-        number = self[text] = len(self)
-        self.new.append(text)
-        return number
-
-    def numbers(self, texts: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, texts), np.int64, len(texts))
-
-    def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.ids = np.concatenate((self.ids, ids))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
-        self.new = []
-
-    def lengths(self, numbers: np.ndarray) -> np.ndarray:
-        return self.starts[numbers + 1] - self.starts[numbers]
-
-    def take(self, numbers: np.ndarray) -> np.ndarray:
-        """Ids of the numbered strings, one after the other."""
-        lengths = self.lengths(numbers)
-        ends = np.cumsum(lengths)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + lengths, lengths)]
 
+def _gather(values: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The runs ``wanted`` of ``values``, which holds runs of the given lengths, end to end."""
+    ends = np.cumsum(lengths)
+    sizes = lengths[wanted]
+    shift = ends[wanted] - np.cumsum(sizes)
+    return values[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)]
 
-def _needs_context(word: str) -> bool:
-    """Whether a word may be cut differently in its text: after more white space, or by newer character tables."""
-    if not word or word[0].isspace():
-        return True
-    return not (word.isascii() or word.isprintable()) and any(unicodedata.category(c) == "Cn" for c in word)
 
+class TextEncoder:
+    """Encodes texts with a BPE tokenizer that never merges across a space before a word.
 
-class CachedEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
-
-    A byte-level BPE never merges across a space that stands before a word, so the ids of
-    a text are those of its words, each with its leading space. New words are cut into the
-    pieces that the tokenizer merges within, and only pieces not seen before reach its
-    model. Texts with runs of white space around a space, or with special tokens written
-    out, are encoded whole. Tokenizers that cut or merge in another way are refused.
+    The ids of a text are then those of its words, so each distinct word of a batch is cut
+    into the pieces that the tokenizer merges within, and each distinct piece reaches its
+    model once. Texts where a word's ids may depend on what stands around it (runs of white
+    space, special tokens written out, characters that newer tables may class otherwise) are
+    encoded whole. Two kinds of tokenizer are known: byte-level BPE that keeps spaces, and BPE
+    with word ends over lower-cased words. Others are refused.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         parts = json.loads(tokenizer)
-        cut = parts["pre_tokenizer"] or {}
-        usual = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
-        if not usual or parts["normalizer"] or parts["model"].get("ignore_merges"):
-            raise ValueError("not a plain byte-level BPE tokenizer")
+        cut, model = parts["pre_tokenizer"] or {}, parts["model"]
+        steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
+        kept_spaces = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        split = (cut.get("pretokenizers") or [{}])[0]
+        self.word_ends = model.get("end_of_word_suffix") == "</w>" and steps == ["NFC", "Replace", "Lowercase"] and split.get("type") == "Split"
+        self.special = [token["content"] for token in parts["added_tokens"]]
+        plain = self.word_ends or (kept_spaces and not parts["normalizer"] and not model.get("end_of_word_suffix"))
+        if not plain or model.get("ignore_merges") or any(" " in token for token in self.special):
+            raise ValueError("neither a plain byte-level BPE tokenizer nor one with word ends")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(tokenizer)
-        self.model = self.encoder.model
-        self.border = self.encoder.token_to_id(chr(NEVER_IN_TEXT))
-        self.special = [token["content"] for token in parts["added_tokens"]]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.pieces = _Sequences(), _Sequences()
-        self.unsafe = np.zeros(0, bool)
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
-
-    def _learn_pieces(self) -> None:
-        new = [piece.encode() for piece in self.pieces.new]
-        ids: list[int] = []
-        for i in range(0, len(new), PIECES_AT_ONCE):
-            joined = bytes([NEVER_IN_TEXT]).join([*new[i : i + PIECES_AT_ONCE], b""])
+        self.merger = Tokenizer(self.encoder.model)  # the model alone: text is merged as it is given
+        if self.word_ends:
+            from tokenizers import pre_tokenizers
+
+            self.pieces = regex.compile(" |" + split["pattern"]["Regex"])
+            self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self.closes = np.zeros(max(model["vocab"].values()) + 1, bool)
+            self.closes[[number for token, number in model["vocab"].items() if token.endswith("</w>")]] = True
+        else:
+            self.pieces = regex.compile(BYTE_LEVEL_PIECES)
+            self.border = self.encoder.token_to_id(chr(NEVER_IN_TEXT))
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces end to end, and how many each has."""
+        found: list[np.ndarray] = []
+        lengths: list[np.ndarray] = []
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            joined = _joined(pieces.slice(i, PIECES_AT_ONCE).cast(pa.binary()), bytes([NEVER_IN_TEXT])) + bytes([NEVER_IN_TEXT])
             letters = BYTE_LETTERS[np.frombuffer(joined, np.uint8)]
-            ids += [token.id for token in self.model.tokenize(letters.tobytes().decode("utf-16-le"))]
-        found = np.array(ids, dtype=np.uint32)
-        borders = np.flatnonzero(found == self.border)
-        self.pieces.learn(found[found != self.border], np.diff(borders, prepend=-1) - 1)
-
-    def _learn(self) -> None:
-        new = self.words.new
-        unsafe = np.fromiter(map(_needs_context, new), bool, len(new))
-        parts = PIECE.findall("".join(" " + w for w, bad in zip(new, unsafe) if not bad))
-        numbers = self.pieces.numbers(parts)
-        self._learn_pieces()
-        before = np.concatenate(([0], np.cumsum(self.pieces.lengths(numbers))))
-        opens = np.flatnonzero(np.fromiter((p[0] == " " for p in parts), bool, len(parts)))
-        lengths = np.zeros(len(new), np.int64)
-        lengths[~unsafe] = np.diff(before[np.append(opens, len(parts))])
-        self.words.learn(self.pieces.take(numbers), lengths)
-        self.unsafe = np.concatenate((self.unsafe, unsafe))
-
-    def _numbers(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > CACHED_WORDS:
-            self._forget()
-        found = [self.words.numbers(text.split(" ")[1:]) for text in texts]
-        if self.words.new:
-            self._learn()
-        return found
-
-    def _apart(self, text: str, words: np.ndarray) -> bool:
-        return not self.unsafe[words].any() and not any(token in text for token in self.special)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text, without special tokens."""
-        return [
-            np.concatenate((self._whole(text.partition(" ")[0]), self.words.take(words))) if self._apart(text, words) else self._whole(text)
-            for text, words in zip(texts, self._numbers(texts))
-        ]
-
-    def count(self, texts: list[str]) -> list[int]:
-        """Number of ids of every text, without special tokens."""
-        return [
-            len(self._whole(text.partition(" ")[0])) + int(self.words.lengths(words).sum()) if self._apart(text, words) else len(self._whole(text))
-            for text, words in zip(texts, self._numbers(texts))
-        ]
+            if self.word_ends:
+                letters[letters == NEVER_IN_TEXT] = ord(" ")
+            encoded = self.merger.encode_batch_fast([letters.tobytes().decode("utf-16-le")], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, np.uint32)
+            if self.word_ends:
+                lengths.append(np.diff(np.flatnonzero(self.closes[ids]), prepend=-1))
+            else:
+                border = ids == self.border
+                lengths.append(np.diff(np.flatnonzero(border), prepend=-1) - 1)
+                ids = ids[~border]
+            found.append(ids)
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.concatenate([np.zeros(0, np.int64), *lengths])
+
+    def _depends_on_context(self, words: pa.Array, joined: str) -> np.ndarray:
+        """Which words may be encoded differently within their text."""
+        unknown = [] if joined.isascii() else [c for c in set(joined) if unicodedata.category(c) == "Cn"]
+        tests = [pc.match_substring(words, mark) for mark in (*self.special, *unknown) if mark in joined]
+        if not self.word_ends:  # there white space between words is kept
+            tests.append(pc.match_substring_regex(words, STARTS_BLANK))
+        return np.logical_or.reduce([np.zeros(len(words), bool), *(t.to_numpy(zero_copy_only=False) for t in tests)])
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of words end to end, how many each has, and which words depend on their context.
+
+        A byte-level tokenizer keeps the space before a word with the word's first piece; for
+        one with word ends the spaces between words only show where the next word begins.
+        """
+        text = _joined(words, " ")
+        odd = self._depends_on_context(words, text)
+        if odd.any():
+            text = _joined(words.filter(pa.array(~odd)), " ")
+        if self.word_ends:  # a final sigma is lowered like any other
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        counts = np.zeros(len(words), np.int64)
+        if odd.all():
+            return np.zeros(0, np.uint32), counts, odd
+        parts = pa.array(self.pieces.findall(" " + text), pa.string()).dictionary_encode()
+        numbers = parts.indices.to_numpy()
+        if self.word_ends:  # the first piece is the space, which has no ids itself
+            ids, lengths = self._piece_ids(parts.dictionary.slice(1))
+            lengths = np.append(0, lengths)
+        else:
+            ids, lengths = self._piece_ids(parts.dictionary)
+        opens = pc.starts_with(parts.dictionary, " ").to_numpy(zero_copy_only=False)[numbers]
+        counts[~odd] = np.add.reduceat(lengths[numbers], np.flatnonzero(opens))
+        return _gather(ids, lengths, numbers), counts, odd
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        numbers = words.indices.to_numpy().astype(np.int64)
+        starts = (split.offsets.to_numpy() - split.offsets[0].as_py())[:-1]
+        ids, lengths, odd = self._word_ids(words.dictionary)
+        mixed = np.flatnonzero(np.logical_or.reduceat(odd[numbers], starts))
+        whole = texts.take(pa.array(mixed)).to_pylist()
+        if not self.word_ends:  # the first word of a text has no space before it
+            first = pc.take(words.dictionary, pa.array(numbers[starts])).dictionary_encode()
+            whole = first.dictionary.to_pylist() + whole
+            numbers[starts] = len(lengths) + first.indices.to_numpy()
+        ends = np.append(starts[1:], len(numbers))
+        for i, text in enumerate(mixed.tolist(), len(lengths) + len(whole) - len(mixed)):
+            numbers[starts[text] : ends[text]] = -1
+            numbers[starts[text]] = i
+        extra = self._whole(whole)
+        # the last run is empty: it stands for the words of texts that were encoded whole
+        lengths = np.concatenate((lengths, np.array([*map(len, extra), 0], np.int64)))
+        ids = np.concatenate((ids, np.array([i for found in extra for i in found], np.uint32)))
+        return _gather(ids, lengths, numbers), np.add.reduceat(lengths[numbers], starts)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, without special tokens, and the number of ids of each.
+
+        Null texts count as empty.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+        ids, lengths, at = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+        while at < len(texts):
+            limit = TEXT_BYTES_AT_ONCE + (sizes[at - 1] if at else 0)
+            end = max(at + 1, int(np.searchsorted(sizes, limit, side="right")))
+            found, counts = self._encode_some(texts.slice(at, end - at).cast(pa.string()))
+            ids.append(found)
+            lengths.append(counts)
+            at = end
+        return np.concatenate(ids), np.concatenate(lengths)

@@ -1,13 +1,16 @@
 import os
+import random
 import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from scorewright.llm import token_files as tf
-from scorewright.llm.tokens import CachedEncoder, tokenizer_json
+from scorewright.llm import tokens
+from scorewright.llm.tokens import TextEncoder, tokenizer_json
 from tests.llm.samples import documents, odd_documents, odd_texts, prose
 
 
@@ -21,17 +24,30 @@ def plain_ids(tokenizer, texts):
     return [encoder.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
-def test_cached_encoder_equals_the_tokenizer(tokenizer):
-    texts = [t or "" for t in odd_texts()] + ["it's we'll  don't", "a\n b \n\n c", "1234 56,78", " 😀 é x", "tab\there", "Ġa Ġ", "a  ", "  a", "x y  z"]
-    encoder = CachedEncoder(tokenizer)
-    expected = plain_ids(tokenizer, texts)
-    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
-    assert encoder.count(texts) == list(map(len, expected))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_ids_of_the_tokenizer(name):
+    tokenizer = tokenizer_json(name=name)
+    pick = random.Random(3)
+    signs = [*" \n\t'sdlt.,!?aéÉ1２\u0301Σςσ漢😀\xa0\x1c\x85", "<|endoftext|>", "it's", "  ", "Ġ"]
+    texts = odd_texts() + ["", "a  ", "  a", "ΣΑΣ İ ǅ", *("".join(pick.choices(signs, k=pick.randint(0, 30))) for _ in range(3000))]
+    ids, lengths = TextEncoder(tokenizer).encode(pa.array(texts, pa.string()))
+    ends = np.cumsum(lengths).tolist()
+    assert [ids[end - n : end].tolist() for end, n in zip(ends, lengths)] == plain_ids(tokenizer, texts)
+    assert len(TextEncoder(tokenizer).encode(pa.array([], pa.string()))[0]) == 0
+
+
+def test_texts_are_encoded_alike_in_small_steps(tokenizer, monkeypatch):
+    texts = pa.array(odd_texts(), pa.string())
+    whole = TextEncoder(tokenizer).encode(texts)
+    monkeypatch.setattr(tokens, "TEXT_BYTES_AT_ONCE", 700)
+    monkeypatch.setattr(tokens, "PIECES_AT_ONCE", 3)
+    steps = TextEncoder(tokenizer).encode(texts)
+    assert (steps[0] == whole[0]).all() and (steps[1] == whole[1]).all()
 
 
 def test_other_kinds_of_tokenizers_are_refused(tokenizer):
     with pytest.raises(ValueError):
-        CachedEncoder(tokenizer.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true'))
+        TextEncoder(tokenizer.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true'))
 
 
 def test_wavelet_matrix_answers_like_the_plain_sequence():
