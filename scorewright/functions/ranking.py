@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import WIDE
+from scorewright.session import cut_lineage
 
 # Rows a single sort range may hold before the key space is split further.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
@@ -87,6 +88,30 @@ def _search_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     return F.when(key >= bounds[mid], _search_tree(key, bounds, mid + 1, hi)).otherwise(_search_tree(key, bounds, lo, mid))
 
 
+def ordered_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], out: str = "rank", total: str = "total") -> DataFrame:
+    """Add ``out``, each row's place in its group from 0, and ``total``, the rows of the group.
+
+    Order is ascending, nulls first; equal rows take any order among themselves. Spark's range
+    partitioner deals out the sorted rows, so a task holds one stretch of them however many there
+    are. Only the number of rows per group and stretch is needed to number them throughout.
+    """
+    keys = [*group_cols, *order_cols]
+    dealt = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = cut_lineage(dealt.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_at", 33)))
+    parts = placed.groupBy(*group_cols, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    all_of = Window.partitionBy(*group_cols)
+    before = F.coalesce(F.sum("_n").over(all_of.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    names = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    offsets = parts.select(
+        *[F.col(c).alias(n) for c, n in names.items()], F.col("_part").alias("_p"), (F.col("_first") - before).alias("_shift"), F.sum("_n").over(all_of).alias(total)
+    )
+    same = F.col("_part") == F.col("_p")
+    for column, name in names.items():
+        same &= F.col(column).eqNullSafe(F.col(name))
+    ranked = placed.join(offsets, same).withColumn(out, F.col("_at") - F.col("_shift"))
+    return ranked.drop("_at", "_part", "_p", "_shift", *names.values())
+
+
 def prefix_counts(
     df: DataFrame,
     group_cols: Sequence[str],
