@@ -1,57 +1,26 @@
-"""Restartable upsert of ledger batches into one table keyed by ``trans_id``.
+"""Restartable upsert of batches into one table with a key, such as the ledger by ``trans_id``.
 
-Batches arrive in order, each with a sequence number; a batch may repeat rows that
-were merged before. Each merged batch produces a new, uniquely named version folder
-of the table, and a small commit file, written after the data, records the batch
-number and its folder. Nothing is written over, so a run stopped mid-batch leaves
-only an uncommitted folder that readers ignore.
-A rerun skips batches up to that number, so stopping after any batch and starting
-again neither loses nor applies a batch twice, and rerunning over the same input
-leaves the table unchanged.
+Batches arrive in order, each with a number; a batch may repeat rows that were merged before.
+The table is kept in buckets of keys (see :mod:`scorewright.sources.parted_table`), and a batch
+reads and writes only the buckets that hold its keys. A rerun skips batches up to the last one
+merged, so stopping after any batch and starting again neither loses nor applies a batch twice.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_PREFIX = "_committed_"
+from scorewright.sources.parted_table import PartedTable
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _commits(spark: SparkSession, root: str) -> dict[int, str]:
-    fs, base = _fs(spark, root)
-    if not fs.exists(base):
-        return {}
-    out = {}
-    for s in fs.listStatus(base):
-        name = s.getPath().getName()
-        if name.startswith(COMMIT_PREFIX):
-            number, folder = name[len(COMMIT_PREFIX):].split("_", 1)
-            out[int(number)] = folder
-    return out
-
-
-def last_committed(spark: SparkSession, root: str) -> int | None:
-    """The highest batch number whose merge completed, or ``None``."""
-    done = _commits(spark, root)
-    return max(done) if done else None
+BUCKETS = 256
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The table as of the last committed batch."""
-    done = _commits(spark, root)
-    if not done:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{done[max(done)]}")
+    """The table as of the last merged batch."""
+    return PartedTable(spark, root).read()
 
 
 def merge_batch(current: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,25 +38,24 @@ def merge_batches(
     root: str,
     keys: Sequence[str] = ("trans_id",),
     stop_after: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame | None:
     """Merge ``(number, batch)`` pairs in order into the table under ``root``.
 
-    Batches numbered at or below the last commit are skipped. ``stop_after`` ends the
-    run after merging that batch, as an interrupted run would. Returns the table.
+    Rows are dealt to ``buckets`` by a hash of the first key; the number must stay the same for
+    the life of a table. Batches numbered at or below the last merged one are skipped.
+    ``stop_after`` ends the run after merging that batch, as an interrupted run would. Returns
+    the table.
     """
-    done = last_committed(spark, root)
-    table = current_table(spark, root)
+    table = PartedTable(spark, root)
+    done = table.last_commit()
+    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
     for number, batch in batches:
         if done is not None and number <= done:
             continue
-        merged = merge_batch(table, batch, keys)
-        folder = f"version={number:09d}-{uuid.uuid4().hex[:8]}"
-        path = f"{root.rstrip('/')}/{folder}"
-        merged.write.mode("errorifexists").parquet(path)
-        fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{number:09d}_{folder}")
-        fs.create(marker, False).close()
-        table = spark.read.parquet(path)
+        touched = [str(r.bucket) for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        table.replace(merge_batch(table.read(touched), batch, keys), bucket, number)
         done = number
         if stop_after is not None and number >= stop_after:
             break
-    return table
+    return table.read()

@@ -17,15 +17,19 @@ from scorewright.sources import model_store
 from scorewright.sources.tables import BANK_TABLES
 
 
-@pytest.fixture(scope="module")
-def bank(spark):
-    """A copy of the small bank tables that tests may change."""
+def bank_copy():
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in BANK_TABLES:
-        shutil.copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"), f"{folder}/{name}.parquet")
     return folder
 
 
+@pytest.fixture(scope="module")
+def bank():
+    """A copy of the small bank tables, for tests that read."""
+    return bank_copy()
+
+
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
@@ -57,7 +61,8 @@ def test_overall_figures_and_groups_add_up(spark, bank):
     assert jobs.review_loans_by_id(spark, bank).count() == 2
 
 
-def test_changed_loans_replace_features_and_scores(spark, bank):
+def test_changed_loans_replace_features_and_scores(spark):
+    bank = bank_copy()
     before = jobs.build_loan_features(spark, bank).count()
     loans = pq.read_table(f"{bank}/loan.parquet")
     pq.write_table(loans.slice(0, len(loans) - 10), f"{bank}/loan.parquet")
