@@ -202,22 +202,28 @@ def declared_income_check(
     )
 
 
-def transaction_behavior_points(ledger: DataFrame, dispositions: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Activity against the population median, spending over income, and balance trend.
+def account_months(ledger: DataFrame) -> DataFrame:
+    """One row per account and month: ledger rows, money in and out, closing balance and last date.
 
-    Per customer the ledger of every owned account is pooled. Month-end balances (last
-    row per account and month) are regressed on the month's last day in epoch seconds.
-    The ledger is first reduced to one row per account and month (with map-side
-    combining), so the join to owners never carries a busy account's raw rows.
+    ``ledger`` has each ``trans_id`` once. Joins to owners then never carry a busy account's
+    raw rows.
     """
-    month = F.trunc("trans_date", "month")
-    acct_month = ledger.groupBy("account_id", month.alias("month")).agg(
+    return ledger.groupBy("account_id", F.trunc("trans_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("cr"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("wd"),
         closing_balance().alias("close"),
+        F.max("trans_date").alias("trans_date"),
     )
-    pooled = acct_month.join(owners(dispositions), "account_id")
+
+
+def transaction_behavior_points(months: DataFrame, dispositions: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Activity against the population median, spending over income, and balance trend.
+
+    ``months`` come from :func:`account_months`. Per customer those of every owned account are
+    pooled. Month-end balances are regressed on the month's last day in epoch seconds.
+    """
+    pooled = months.join(owners(dispositions), "account_id")
     x = (F.unix_date(F.last_day(F.col("month"))).cast("double") * 86400.0)
     cust = pooled.groupBy("customer_id").agg(
         F.sum("n").alias("n_rows"),
@@ -253,7 +259,8 @@ def account_relationship_points(
     """Tenure by quartile of earliest opening and the share of active accounts.
 
     The bank tables carry no account status, so an account counts as active when it
-    has a ledger row in the ``active_days`` up to ``as_of``. Quartiles order by earliest
+    has a ledger row in the ``active_days`` up to ``as_of``; of each month, ``ledger`` needs
+    only the last row. Quartiles order by earliest
     open date descending (newest first, worth 10) and customer ascending.
     """
     since = F.date_sub(F.lit(as_of), active_days)
@@ -359,6 +366,24 @@ def expert_scorecard(criteria: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def dated_scores(criteria: DataFrame, as_of: dt.date) -> DataFrame:
+    """``as_of, customer_id, score_value, risk_grade`` of customers whose criteria were computed as of a date.
+
+    Criteria are halves or thirds of whole points, so six times their weighted sum is a whole
+    number and the score is rounded (half away from zero) and graded on its exact value.
+    """
+    parts = [F.round(F.col(c) * 6).cast("long") * round(100 * w) for w, c in zip(CRITERION_WEIGHTS, CRITERION_COLUMNS)]
+    rest = parts[1] + parts[2] + parts[3] + parts[4]
+    paid = F.col(CRITERION_COLUMNS[0]).isNotNull()
+    below = F.when(paid, F.lit(600)).otherwise(F.lit(round(600 * WITHOUT_PAYMENT))).cast("long") * 10
+    above = F.coalesce(parts[0] + rest, rest) * round(10 * SCORE_SPAN_PER_POINT) + below * SCORE_BASE
+    grade = F.coalesce(*[F.when(above >= below * floor, F.lit(g)) for g, floor in GRADE_FLOORS], F.lit("E"))
+    return criteria.select(
+        F.lit(as_of).alias("as_of"), "customer_id", round_ratio(above, below, 0).cast("int").alias("score_value"),
+        F.when(rest.isNotNull(), grade).alias("risk_grade"),
+    )
+
+
 def grade_crosstab(scored: DataFrame, past: DataFrame) -> DataFrame:
     """Customers by computed grade and latest earlier grade; never scored is a NULL group."""
     j = scored.select("customer_id", "calculated_risk_grade").join(

@@ -8,6 +8,8 @@ composes the operators of :mod:`scorewright.operators`.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,20 @@ from scorewright.operators import backtest, checks, expert, fit, monitoring, qua
 from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
-from scorewright.plans.workspace import results_dir, workspace
+from scorewright.plans.workspace import Workspace, results_dir, workspace
 from scorewright.session import cut_lineage, latest_published, run_concurrently
 from scorewright.sources import export, model_store, raw_files
-from scorewright.sources.tables import BANK_TABLES
+from scorewright.sources.parted_table import PartedTable
+from scorewright.sources.tables import BANK_TABLES, BankTables, exact_copies_removed
 
-# As-of date of the customer-level jobs: the last day of the ledger.
+# As-of date of the customer-level jobs when none is given: the last day of the ledger.
 AS_OF = dt.date(1998, 12, 31)
+YEAR_ENDS = tuple(dt.date(year, 12, 31) for year in range(1995, 1999))
+
+
+def _known(ws: Workspace, as_of: dt.date | None) -> tuple[BankTables, dt.date]:
+    """The bank tables and the as-of date: all rows as of ``AS_OF``, or those known on a given day."""
+    return (ws.tables, AS_OF) if as_of is None else (ws.tables.known_at(as_of), as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -365,11 +374,11 @@ def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.history_profile(ws.features(), ws.params.rows_per_range)
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Headline figures of the existing score book."""
     ws = workspace(spark, data_dir)
-    t = ws.tables
-    return reports.portfolio_kpis(t.risk_score, t.loan, t.disposition, AS_OF, ws.params.rows_per_range)
+    t, day = _known(ws, as_of)
+    return reports.portfolio_kpis(t.risk_score, t.loan, t.disposition, day, ws.params.rows_per_range)
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,21 +513,22 @@ def latest_application(spark: SparkSession, data_dir: str) -> DataFrame:
     return expert.latest_application(workspace(spark, data_dir).tables.loan_application)
 
 
-def latest_past_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_past_score(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Each customer's newest past risk score on or before the as-of date."""
-    return expert.latest_past_score(workspace(spark, data_dir).tables.risk_score, AS_OF)
+    return expert.latest_past_score(workspace(spark, data_dir).tables.risk_score, as_of or AS_OF)
 
 
-def payment_behavior_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_behavior_points(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Repayment record points of each repeat borrower."""
-    t = workspace(spark, data_dir).tables
-    return expert.payment_behavior_points(t.payments, t.loan, t.disposition, AS_OF)
+    t, day = _known(workspace(spark, data_dir), as_of)
+    return expert.payment_behavior_points(t.payments, t.loan, t.disposition, day)
 
 
-def income_capacity_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_capacity_points(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Income level, diversification and request-to-income points."""
     ws = workspace(spark, data_dir)
-    return expert.income_capacity_points(ws.tables.income_source, ws.tables.loan_application, ws.params.rows_per_range)
+    t, _ = _known(ws, as_of)
+    return expert.income_capacity_points(t.income_source, t.loan_application, ws.params.rows_per_range)
 
 
 def declared_income_check(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -528,29 +538,47 @@ def declared_income_check(spark: SparkSession, data_dir: str, as_of: dt.date = A
     return expert.declared_income_check(t.income_source, t.disposition, t.bank_account, ledger, as_of)
 
 
-def transaction_behavior_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def _account_months(ws: Workspace, as_of: dt.date | None) -> DataFrame:
+    """The ledger by account and month, as known on a day.
+
+    The summary of all whole months is stored once for every date; only the ledger rows of a
+    month that had not ended by then are read again.
+    """
+    columns = ("trans_id", "account_id", "trans_date", "type", "amount", "balance")
+    stored = ws.stage("account_month", lambda: expert.account_months(ws.tables.ledger_columns(*columns)))
+    if as_of is None:
+        return stored
+    month = (as_of + dt.timedelta(days=1)).replace(day=1)
+    whole = stored.where(F.col("month") < F.lit(month))
+    if month > as_of:
+        return whole
+    begun = ws.tables.known_at(as_of).trans.where(F.col("trans_date") >= F.lit(month))
+    return whole.unionByName(expert.account_months(exact_copies_removed(begun, columns)))
+
+
+def transaction_behavior_points(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Ledger activity, spending and balance-trend points."""
     ws = workspace(spark, data_dir)
-    ledger = ws.tables.ledger_columns("trans_id", "account_id", "trans_date", "type", "amount", "balance")
-    return expert.transaction_behavior_points(ledger, ws.tables.disposition, ws.params.rows_per_range)
+    t, _ = _known(ws, as_of)
+    return expert.transaction_behavior_points(_account_months(ws, as_of), t.disposition, ws.params.rows_per_range)
 
 
-def account_relationship_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_relationship_points(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Tenure and active-account points."""
     ws = workspace(spark, data_dir)
-    t = ws.tables
-    ledger = t.ledger_columns("trans_id", "account_id", "trans_date")
-    return expert.account_relationship_points(t.bank_account, t.disposition, ledger, AS_OF, rows_per_range=ws.params.rows_per_range)
+    t, day = _known(ws, as_of)
+    months = _account_months(ws, as_of)
+    return expert.account_relationship_points(t.bank_account, t.disposition, months, day, rows_per_range=ws.params.rows_per_range)
 
 
-def demographic_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_points(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Age and request-position points."""
     ws = workspace(spark, data_dir)
-    t = ws.tables
-    return expert.demographic_points(t.bank_client, t.disposition, t.loan_application, t.loan_product, AS_OF, ws.params.rows_per_range)
+    t, day = _known(ws, as_of)
+    return expert.demographic_points(t.bank_client, t.disposition, t.loan_application, t.loan_product, day, ws.params.rows_per_range)
 
 
-def _expert_criteria(ws) -> DataFrame:
+def _expert_criteria(ws: Workspace, as_of: dt.date | None = None) -> DataFrame:
     """The five criteria per customer, each computed concurrently, stored, then joined."""
     criteria = (
         (payment_behavior_points, "payment_behavior_points"),
@@ -561,41 +589,65 @@ def _expert_criteria(ws) -> DataFrame:
     )
 
     def one(job, col):
-        return lambda: cut_lineage(job(ws.spark, ws.data_dir).select("customer_id", col))
+        return lambda: cut_lineage(job(ws.spark, ws.data_dir, as_of).select("customer_id", col))
 
     def build() -> DataFrame:
-        out = expert.customers(ws.tables.disposition)
+        _account_months(ws, None)  # stored before two criteria ask for it at once
+        out = expert.customers(_known(ws, as_of)[0].disposition)
         for part in run_concurrently(*[one(job, col) for job, col in criteria]):
             out = out.join(part, "customer_id", "left")
         return out
 
-    return ws.stage("expert_criteria", build)
+    return ws.stage(f"expert_criteria_{as_of}" if as_of else "expert_criteria", build)
 
 
-def composite_expert_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_expert_score(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The five criteria per customer and their weighted composite."""
-    crit = _expert_criteria(workspace(spark, data_dir))
+    crit = _expert_criteria(workspace(spark, data_dir), as_of)
     return crit.select("customer_id", *expert.CRITERION_COLUMNS, expert.composite_score(crit).alias("composite_score"))
 
 
-def expert_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def expert_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Every customer scored 300-850 with grade A-E by the judgement-based scorecard."""
     ws = workspace(spark, data_dir)
-    return ws.stage("expert_scorecard", lambda: expert.expert_scorecard(_expert_criteria(ws), AS_OF))
+    name = f"expert_scorecard_{as_of}" if as_of else "expert_scorecard"
+    return ws.stage(name, lambda: expert.expert_scorecard(_expert_criteria(ws, as_of), as_of or AS_OF))
 
 
-def grade_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def expert_score_history(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = YEAR_ENDS) -> DataFrame:
+    """Every customer's expert score and grade as of each date, kept in a table by date.
+
+    Only what was known on a date counts, so rows dated later never change its scores. A run
+    replaces the dates it computes and leaves all others in the table, which
+    :func:`stored_expert_scores` returns whole.
+    """
+    ws = workspace(spark, data_dir)
+    scored = [expert.dated_scores(_expert_criteria(ws, day), day) for day in sorted(set(dates))]
+    table = PartedTable(spark, f"{results_dir(spark, data_dir)}/expert_score_history")
+    table.replace(reduce(DataFrame.unionByName, scored), F.col("as_of"))
+    return table.read([str(day) for day in dates])
+
+
+def stored_expert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expert scores of all dates computed so far."""
+    table = PartedTable(spark, f"{results_dir(spark, data_dir)}/expert_score_history").read()
+    if table is None:
+        raise FileNotFoundError("no expert scores are stored yet")
+    return table
+
+
+def grade_crosstab(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Customers by new expert grade and latest earlier grade."""
     ws = workspace(spark, data_dir)
-    past = expert.latest_past_score(ws.tables.risk_score, AS_OF)
-    return expert.grade_crosstab(expert_scorecard(spark, data_dir), past)
+    past = expert.latest_past_score(ws.tables.risk_score, as_of or AS_OF)
+    return expert.grade_crosstab(expert_scorecard(spark, data_dir, as_of), past)
 
 
-def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_agreement(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Correlation of the new expert score with the latest earlier score."""
     ws = workspace(spark, data_dir)
-    past = expert.latest_past_score(ws.tables.risk_score, AS_OF)
-    return expert.score_agreement(expert_scorecard(spark, data_dir), past)
+    past = expert.latest_past_score(ws.tables.risk_score, as_of or AS_OF)
+    return expert.score_agreement(expert_scorecard(spark, data_dir, as_of), past)
 
 
 # ---------------------------------------------------------------------------
@@ -614,26 +666,27 @@ def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return servicing.decide_applications(t.loan_application, t.risk_score)
 
 
-def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def installment_schedule(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Every loan's instalments due up to the as-of date."""
-    return servicing.installment_schedule(workspace(spark, data_dir).tables.loan, AS_OF)
+    t, day = _known(workspace(spark, data_dir), as_of)
+    return servicing.installment_schedule(t.loan, day)
 
 
-def loan_servicing_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_servicing_status(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Outstanding balance, days past due and status of every loan."""
-    t = workspace(spark, data_dir).tables
-    return servicing.loan_status(t.loan, t.payments, AS_OF)
+    t, day = _known(workspace(spark, data_dir), as_of)
+    return servicing.loan_status(t.loan, t.payments, day)
 
 
-def delinquency_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_events(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Delinquency events for each past-due threshold reached."""
-    return servicing.delinquency_events(loan_servicing_status(spark, data_dir))
+    return servicing.delinquency_events(loan_servicing_status(spark, data_dir, as_of))
 
 
-def offer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_scan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Customers eligible for a proactive loan offer."""
-    t = workspace(spark, data_dir).tables
-    return servicing.offer_scan(t.risk_score, t.loan_application, t.loan_product, AS_OF)
+    t, day = _known(workspace(spark, data_dir), as_of)
+    return servicing.offer_scan(t.risk_score, t.loan_application, t.loan_product, day)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ column), and so can the payment record; :func:`distinct_by_key` removes them.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -31,12 +32,29 @@ BANK_TABLES = (
 )
 
 
+# The date from which a row of a table exists.
+KNOWN_SINCE = {
+    "bank_account": "open_date",
+    "card": "issued_date",
+    "loan": "loan_date",
+    "trans": "trans_date",
+    "income_source": "effective_date",
+    "loan_application": "application_date",
+    "payment_history": "due_date",
+    "risk_score": "score_date",
+}
+
+
 class BankTables:
-    """Lazy access to the bank tables under one folder."""
+    """Lazy access to the bank tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``as_of``, rows dated later don't exist, nor do the holders of accounts opened later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None):
         self.spark = spark
         self.root = root
+        self.as_of = as_of
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -44,9 +62,18 @@ class BankTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            table = self.spark.read.parquet(self.path(name))
+            if self.as_of and name in KNOWN_SINCE:
+                table = table.where(F.col(KNOWN_SINCE[name]) <= F.lit(self.as_of))
+            if self.as_of and name == "disposition":
+                table = table.join(self.table("bank_account").select("account_id"), "account_id", "left_semi").select(*table.columns)
+            self._cache[name] = table
         return self._cache[name]
 
+    def known_at(self, as_of: dt.date) -> BankTables:
+        """The same tables as they stood at the end of a day."""
+        return BankTables(self.spark, self.root, as_of)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in BANK_TABLES:
             return self.table(name)
