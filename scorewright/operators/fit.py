@@ -97,48 +97,66 @@ def metric_pairs(metrics: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(metrics) for b in metrics[i + 1 :]]
 
 
+def _null_patterns(train: DataFrame, metrics: Sequence[str]) -> dict[str, str | None]:
+    """For each metric the first one that is NULL on the same rows; None for metrics never NULL."""
+    missing = {m: finite_or_null(F.col(m)).isNull() for m in metrics}
+    apart = {(a, b): F.count_if(missing[a] != missing[b]) for a, b in metric_pairs(metrics)}
+    row = train.agg(*[F.count_if(missing[m]) for m in metrics], *apart.values()).first()
+    nulls, differ = dict(zip(metrics, row)), dict(zip(apart, row[len(metrics) :]))
+    return {
+        m: next(o for o in metrics if o == m or not differ.get((o, m), 1)) if nulls[m] else None for m in metrics
+    }
+
+
 def rank_correlation(train: DataFrame, metrics: Sequence[str], rows_per_range: int = 2_000_000, max_rows: int | None = None) -> DataFrame:
     """``metric_a, metric_b, n, spearman`` for every unordered pair, in catalogue order.
 
     Each pair is ranked on its own rows (both values present), ties taking mid-ranks;
-    Spearman is the Pearson correlation of the two rank columns, 0 when a side is
-    constant or fewer than two rows remain.
+    Spearman is the Pearson correlation of the two ranks, 0 when a side is constant or
+    fewer than two rows remain.
+
+    Pairs whose values are present on the same rows share their ranks, so a metric is ranked
+    once, and again only on the rows of metrics that are NULL elsewhere. All ranks of a loan
+    then stand in one row, and a single aggregate gives every pair.
     """
     pairs = metric_pairs(metrics)
+    pattern = _null_patterns(train, metrics)
+    rows_of = {(a, b): tuple(sorted({pattern[a], pattern[b]} - {None})) for a, b in pairs}
+    ranked_on = list(dict.fromkeys((m, rows_of[pair]) for pair in pairs for m in pair))
+    rank_of = {key: f"r{i}" for i, key in enumerate(ranked_on)}
     entries = []
-    for p, (a, b) in enumerate(pairs):
-        va, vb = finite_or_null(F.col(a)), finite_or_null(F.col(b))
-        both = va.isNotNull() & vb.isNotNull()
-        entries.append(F.when(both, F.struct(F.lit(p).alias("p"), F.lit(0).alias("s"), va.alias("value"))))
-        entries.append(F.when(both, F.struct(F.lit(p).alias("p"), F.lit(1).alias("s"), vb.alias("value"))))
-    long = train.select("loan_id", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
-    hist = long.groupBy("p", "s", "value").agg(F.count(F.lit(1)).alias("n"))
-    bound = None if max_rows is None else 2 * len(pairs) * max_rows
-    ranked = prefix_counts(hist, ["p", "s"], ["value"], "n", rows_per_range, max_rows=bound)
-    ranks = ranked.select("p", "s", "value", (F.col("below") + (F.col("n") + 1) / 2.0).alias("rank"))
-    with_rank = long.join(ranks, ["p", "s", "value"], "inner")
-    wide = with_rank.groupBy("p", "loan_id").agg(
-        F.max(F.when(F.col("s") == 0, F.col("rank"))).alias("ra"),
-        F.max(F.when(F.col("s") == 1, F.col("rank"))).alias("rb"),
-    )
-    stats = wide.groupBy("p").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("ra", "rb").alias("cov"),
-        F.stddev_pop("ra").alias("sa"),
-        F.stddev_pop("rb").alias("sb"),
-    )
+    for i, (m, others) in enumerate(ranked_on):
+        present = F.lit(True)
+        for other in others:
+            present &= finite_or_null(F.col(other)).isNotNull()
+        value = finite_or_null(F.col(m))
+        entries.append(F.when(present & value.isNotNull(), F.struct(F.lit(i).alias("i"), value.alias("value"))))
+    long = train.select("loan_id", F.inline(F.array_compact(F.array(*entries)))) if entries else None
     spark = train.sparkSession
-    names = spark.createDataFrame([(p, a, b) for p, (a, b) in enumerate(pairs)], "p int, metric_a string, metric_b string")
-    rho = F.when(
-        (F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sa") * F.col("sb")))),
-    ).otherwise(F.lit(0.0))
-    return (
-        names.join(stats, "p", "left")
-        .select("p", "metric_a", "metric_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), rho.alias("spearman"))
-        .orderBy("p")
-        .drop("p")
+    if long is None:
+        return spark.createDataFrame([], "metric_a string, metric_b string, n long, spearman double")
+    hist = long.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+    bound = None if max_rows is None else len(entries) * max_rows
+    ranked = prefix_counts(hist, ["i"], ["value"], "n", rows_per_range, max_rows=bound)
+    ranks = ranked.select("i", "value", (F.col("below") + (F.col("n") + 1) / 2.0).alias("rank"))
+    per_loan = long.join(ranks, ["i", "value"]).groupBy("loan_id").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("rank"))).alias(f"r{i}") for i in range(len(entries))]
     )
+    spread = [F.stddev_pop(r).alias(f"s_{r}") for r in rank_of.values()]
+    sides = [(rank_of[a, rows_of[a, b]], rank_of[b, rows_of[a, b]]) for a, b in pairs]
+    both = [F.covar_pop(x, y).alias(f"c_{x}_{y}") for x, y in sides]
+    stats = per_loan.agg(*[F.count(r).alias(f"n_{r}") for r in rank_of.values()], *spread, *both)
+
+    def result(place: int, names: tuple[str, str], x: str, y: str) -> Column:
+        n, sx, sy = F.col(f"n_{x}"), F.col(f"s_{x}"), F.col(f"s_{y}")
+        rho = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"c_{x}_{y}") / (sx * sy)))
+        return F.struct(
+            F.lit(place).alias("place"), F.lit(names[0]).alias("metric_a"), F.lit(names[1]).alias("metric_b"), n.alias("n"),
+            F.coalesce(F.when((n >= 2) & (sx > 0) & (sy > 0), rho), F.lit(0.0)).alias("spearman"),
+        )
+
+    found = stats.select(F.inline(F.array(*[result(i, pair, *side) for i, (pair, side) in enumerate(zip(pairs, sides))])))
+    return found.orderBy("place").drop("place")
 
 
 # ---------------------------------------------------------------------------
