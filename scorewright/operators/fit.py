@@ -302,42 +302,34 @@ def select_metrics(
 
 
 def merge_monotonic(counts: Sequence[tuple[int, int, int]]) -> list[tuple[tuple[int, ...], int, int]]:
-    """Merge adjacent bands until bad rates are monotonic.
+    """Isotonic regression of the bad rate over bands, by pooling neighbours that are out of order.
 
-    ``counts`` are ``(original_band, n, n_bad)`` in band order, empty bands left out.
-    The direction is fixed once: rising when the last rate is at least the first.
-    The leftmost pair that strictly breaks it merges, then the scan restarts.
+    ``counts`` are ``(original_band, n, n_bad)`` in band order; empty bands are left out. Rates
+    shall rise if the last is at least the first, else fall. Each band joins those before it
+    for as long as they break that order, so one pass is enough. Equal rates stay apart. Rates
+    are compared as fractions, without rounding.
     """
-    groups = [((b,), n, nb) for b, n, nb in counts if n > 0]
-    if len(groups) < 2:
-        return groups
-
-    def rate(g):
-        return g[2] / g[1]
-
-    rising = rate(groups[-1]) >= rate(groups[0])
-    while True:
-        for i in range(len(groups) - 1):
-            a, b = rate(groups[i]), rate(groups[i + 1])
-            if (rising and a > b) or (not rising and a < b):
-                merged = (groups[i][0] + groups[i + 1][0], groups[i][1] + groups[i + 1][1], groups[i][2] + groups[i + 1][2])
-                groups = groups[:i] + [merged] + groups[i + 2 :]
-                break
-        else:
-            return groups
+    bands = [((band,), n, n_bad) for band, n, n_bad in counts if n]
+    sign = -1 if bands and bands[-1][2] * bands[0][1] < bands[0][2] * bands[-1][1] else 1
+    pooled: list[tuple[tuple[int, ...], int, int]] = []
+    for members, n, n_bad in bands:
+        while pooled and sign * (pooled[-1][2] * n - n_bad * pooled[-1][1]) > 0:
+            before, more, more_bad = pooled.pop()
+            members, n, n_bad = before + members, more + n, more_bad + n_bad
+        pooled.append((members, n, n_bad))
+    return pooled
 
 
 def band_points(rates: Sequence[float]) -> list[int]:
-    """Evenly spaced points from 100 (safest) to 10 (riskiest); one band earns 55."""
-    m = len(rates)
-    if m == 1:
+    """Points for bands whose rates are in order: even steps from 100 for the safest to 10.
+
+    Halves are rounded up, in whole numbers. A single band gets the middle of the scale.
+    """
+    steps = len(rates) - 1
+    if not steps:
         return [55]
-    safest_first = rates[0] <= rates[-1]
-    pts = []
-    for b in range(m):
-        r = b if safest_first else m - 1 - b
-        pts.append(int(math.floor(100 - 90 * r / (m - 1) + 0.5)))
-    return pts
+    scale = [(201 * steps - 180 * place) // (2 * steps) for place in range(steps + 1)]
+    return scale if rates[0] <= rates[-1] else scale[::-1]
 
 
 def final_bands(

@@ -211,26 +211,19 @@ def evidence_profile(model: Scorecard, metrics: Sequence[str]) -> list[tuple]:
     return rows
 
 
+def range_label(lower: float | None, upper: float | None) -> str:
+    """The range ``(lower, upper]`` in words, from those bounds that exist."""
+    bounds = [f"{sign} {bound:g}" for sign, bound in ((">", lower), ("<=", upper)) if bound is not None]
+    return " to ".join(bounds) or "any value"
+
+
 def scorecard_table(model: Scorecard) -> list[tuple]:
     """Kept metrics' bands with bounds, points, weight and a readable range label."""
-    rows = []
-    for mm in sorted(model.metrics, key=lambda m: -m.weight):
-        binary = any(s.binary for s in model.catalogue if s.name == mm.name)
-        for b in mm.bands:
-            if binary and b.upper is not None and b.upper == 0 and b.lower is None:
-                label = "no"
-            elif binary and b.lower is not None and b.lower == 0 and b.upper is None:
-                label = "yes"
-            elif b.lower is None and b.upper is None:
-                label = "any value"
-            elif b.lower is None:
-                label = f"<= {b.upper:g}"
-            elif b.upper is None:
-                label = f"> {b.lower:g}"
-            else:
-                label = f"> {b.lower:g} to <= {b.upper:g}"
-            rows.append((mm.name, b.band, mm.criterion, mm.weight, b.lower, b.upper, int(b.points), b.n_bad / b.n, int(b.n), label))
-    return rows
+    return [
+        (m.name, b.band, m.criterion, m.weight, b.lower, b.upper, int(b.points), b.bad_rate, int(b.n), range_label(b.lower, b.upper))
+        for m in sorted(model.metrics, key=lambda m: -m.weight)
+        for b in m.bands
+    ]
 
 
 def score_histogram(scored: DataFrame, width: int = 5) -> DataFrame:

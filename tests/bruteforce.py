@@ -6,7 +6,9 @@ merging and cutoffs. Tests compare the distributed fit with it on small tables.
 
 from __future__ import annotations
 
+import itertools
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -52,27 +54,28 @@ def band_of(x, cs, null_band):
 
 
 def merge(counts):
-    groups = [([b], n, nb) for b, n, nb in counts if n > 0]
-    if len(groups) < 2:
-        return groups
-    rising = groups[-1][2] / groups[-1][1] >= groups[0][2] / groups[0][1]
-    i = 0
-    while i < len(groups) - 1:
-        a, c = groups[i][2] / groups[i][1], groups[i + 1][2] / groups[i + 1][1]
-        if (rising and a > c) or (not rising and a < c):
-            groups[i:i + 2] = [(groups[i][0] + groups[i + 1][0], groups[i][1] + groups[i + 1][1], groups[i][2] + groups[i + 1][2])]
-            i = 0
-        else:
-            i += 1
-    return groups
+    """Of all ways to join neighbouring bands that leave the rates in order, the closest one.
+
+    Closeness is the squared distance of joined rates from the bands' own, weighted by loans;
+    among equals the one with most bands wins.
+    """
+    bands = [c for c in counts if c[1]]
+    rate = lambda group: Fraction(sum(c[2] for c in group), sum(c[1] for c in group))
+    ways = []
+    for cut in itertools.product((False, True), repeat=max(0, len(bands) - 1)):
+        ends = [0, *(i for i, split in enumerate(cut, 1) if split), len(bands)]
+        groups = [bands[a:b] for a, b in zip(ends, ends[1:]) if b > a]
+        rates = [rate(g) for g in groups]
+        if not bands or rates == sorted(rates, reverse=rate(bands[:1]) > rate(bands[-1:])):
+            off = sum(c[1] * (rate([c]) - r) ** 2 for g, r in zip(groups, rates) for c in g)
+            ways.append((off, -len(groups), groups))
+    best = min(ways, key=lambda w: w[:2])[2]
+    return [([c[0] for c in g], sum(c[1] for c in g), sum(c[2] for c in g)) for g in best]
 
 
 def points(rates):
-    m = len(rates)
-    if m == 1:
-        return [55]
-    first_safe = rates[0] <= rates[-1]
-    return [int(math.floor(100 - 90 * (b if first_safe else m - 1 - b) / (m - 1) + 0.5)) for b in range(m)]
+    scale = np.floor(np.linspace(100, 10, len(rates)) + 0.5 + 1e-9).astype(int).tolist() if len(rates) > 1 else [55]
+    return scale if rates[0] <= rates[-1] else list(reversed(scale))
 
 
 def fit(features: pd.DataFrame, metrics: list[str], min_gini=0.10, max_rho=0.5, grid=(3, 6, 12)):

@@ -15,6 +15,7 @@ from scorewright.functions.ranking import ntile, prefix_counts, row_numbers
 from scorewright.operators import fit
 from scorewright.operators.fit import Band, MetricModel, band_points, merge_monotonic, select_metrics
 from scorewright.sources.raw_files import K_SYMBOL_CODES, translate_codes
+from tests import bruteforce
 
 
 def test_dates_and_birth_numbers(spark):
@@ -104,6 +105,15 @@ def test_monotonic_merge_and_points():
     assert band_points([0.3]) == [55]
 
 
+def test_merged_bands_are_the_closest_in_order():
+    pick = random.Random(9)
+    for _ in range(400):
+        counts = [(i, n, pick.randint(0, n)) for i, n in enumerate(pick.choices((0, 1, 2, 3, 5, 8), k=pick.randint(1, 6)))]
+        assert [(list(g), n, bad) for g, n, bad in merge_monotonic(counts)] == [w for w in bruteforce.merge(counts) if w[1]]
+    for m in range(1, 7):
+        assert band_points([i / 7 for i in range(m)]) == bruteforce.points(list(range(m)))
+
+
 def test_select_metrics_greedy():
     out = select_metrics(["a", "b", "c", "d"], {"a": 0.3, "b": -0.5, "c": 0.05, "d": None}, {("a", "b"): 0.7})
     assert out["b"][0] == "kept"
