@@ -18,25 +18,44 @@ ACCEPTED = {
 }
 
 
+KEY = ["conv_id", "call_id"]
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
-    """Depth of every call in the chain of calls it follows: ``call_id``, ``depth``.
+    """How many calls in a row each call waits for, at most: ``conv_id``, ``call_id``, ``depth``.
 
-    A call that follows none, or one that isn't in the table, has depth 0. Calls that follow
-    each other in a circle, and all calls after them, have null depth. Every pass doubles the
-    distance looked back, so chains of any length take few passes.
+    ``after_ids`` are the calls of the same conversation whose results a call needs. One that
+    needs none, or only such as aren't in the table, has depth 0. Calls that wait for each other
+    in a circle, and all calls after them, have null depth.
+
+    Every pass doubles the distance looked back: ``back`` holds the calls exactly ``reach`` steps
+    before each call, and ``depth`` is right for all shorter chains. Long chains take few passes.
     """
-    follows = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min("after_id").alias("after_id"))
-    known = follows.select(F.col("call_id").alias("up"))
-    state = follows.join(known, F.col("after_id") == F.col("up"), "left")
-    state = stored(state.select("call_id", "up", F.col("up").isNotNull().cast("long").alias("depth")), "tool-calls")
+    known = calls.where("call_id IS NOT NULL").select(*KEY).distinct()
+    needs = calls.select(*KEY, F.explode("after_ids").alias("up")).where("call_id IS NOT NULL AND up IS NOT NULL").distinct()
+    earlier = known.select("conv_id", F.col("call_id").alias("up"))
+    back = stored(_in_conversation(needs, earlier, ["up"], "left_semi"), "tool-calls")
+    state = stored(known.withColumn("depth", F.lit(0).cast("long")), "tool-calls")
     reach, total = 1, state.count()
-    while reach <= total and not state.where("up IS NOT NULL").isEmpty():
-        above = state.select(F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        state = state.join(above, "up", "left").select(
-            "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        )
-        state, reach = stored(state, "tool-calls"), 2 * reach
-    return state.select("call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+    while reach <= total and not back.isEmpty():
+        above = state.select("conv_id", F.col("call_id").alias("up"), "depth")
+        longer = _in_conversation(back, above, ["up"]).groupBy(*KEY).agg((F.max("depth") + reach).alias("longer"))
+        state = _in_conversation(state, longer, ["call_id"], "left").select(*KEY, F.coalesce("longer", "depth").alias("depth"))
+        further = back.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"))
+        back = _in_conversation(back, further, ["up"]).select(*KEY, F.col("next").alias("up")).distinct()
+        state, back, reach = stored(state, "tool-calls"), stored(back, "tool-calls"), 2 * reach
+    circular = back.select(*KEY).distinct().withColumn("circular", F.lit(True))
+    return _in_conversation(state, circular, ["call_id"], "left").select(*KEY, F.when(F.col("circular").isNull(), F.col("depth")).alias("depth"))
+
+
+def _in_conversation(left: DataFrame, right: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
+    """Join rows of one conversation on ``names``; rows without a conversation belong together."""
+    keys = ["conv_id", *names]
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = F.col("conv_id").eqNullSafe(F.col("_conv_id"))
+    for name in names:
+        same &= F.col(name) == F.col(f"_{name}")
+    return left.join(other, same, how).drop(*[f"_{k}" for k in keys])
 
 
 def argument_kinds(arguments: Column) -> Column:
@@ -69,26 +88,29 @@ def argument_errors(kinds: Column, parameters: Column) -> Column:
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Every call with its result, its place in order, its argument errors and canonical JSON.
 
-    ``calls``: ``conv_id``, ``turn``, ``call_id``, ``after_id`` (the call whose result it
-    needs, or null), ``tool``, ``arguments`` (JSON text). ``results``: ``call_id``,
-    ``content``. ``schemas``: ``tool``, ``parameter``, ``type``, ``required``.
+    ``calls``: ``conv_id``, ``turn``, ``call_id``, ``after_ids`` (the calls whose results it
+    needs, or null), ``tool``, ``arguments`` (JSON text). ``results``: ``conv_id``, ``call_id``,
+    ``content``. ``schemas``: ``tool``, ``parameter``, ``type``, ``required``; a tool without
+    parameters has one row with a null parameter. Call ids only count within a conversation.
 
     Returns ``conv_id``, ``turn``, ``call_id``, ``depth``, ``tool``, ``errors`` (empty if
     valid), ``answered`` and ``message``. Sorting a conversation by ``depth``, ``turn`` and
-    ``call_id`` puts every call after the one it needs. A call without result stays, with
+    ``call_id`` puts every call after those it needs. A call without result stays, with
     ``answered`` false. Several results of a call give a row each, as do repeated calls. A
-    result whose call is missing gives a row with null call columns and the error ``no call``.
+    result whose call is missing gives a row with null call columns but its conversation, and the
+    error ``no call``.
     Arguments that aren't JSON are kept as text. ``message`` has sorted keys, no white space
     and no null fields.
     """
     parameter = F.struct("parameter", F.struct("type", F.coalesce("required", F.lit(False)).alias("required")))
-    unique = schemas.where("tool IS NOT NULL AND parameter IS NOT NULL").groupBy("tool", "parameter")
-    unique = unique.agg(F.min("type").alias("type"), F.max("required").alias("required"))
-    tools = unique.groupBy("tool").agg(F.map_from_entries(F.collect_list(parameter)).alias("parameters"))
+    unique = schemas.where("tool IS NOT NULL").groupBy("tool", "parameter").agg(F.min("type").alias("type"), F.max("required").alias("required"))
+    named = F.collect_list(F.when(F.col("parameter").isNotNull(), parameter))
+    tools = unique.groupBy("tool").agg(F.map_from_entries(named).alias("parameters"))
 
-    answers = results.select("call_id", "content", F.lit(True).alias("answered"))
+    answers = results.select(*KEY, "content", F.lit(True).alias("answered"))
     own = calls.select("conv_id", "turn", "call_id", "tool", "arguments")
-    linked = own.join(answers, "call_id", "left").join(call_depths(calls), "call_id", "left").join(tools, "tool", "left")
+    linked = _in_conversation(own.hint("shuffle_hash"), answers, ["call_id"], "left")
+    linked = _in_conversation(linked, call_depths(calls), ["call_id"], "left").join(tools, "tool", "left")
     linked = linked.withColumn("parsed", F.try_parse_json("arguments")).withColumn("kinds", argument_kinds(F.col("parsed")))
     as_text = F.variant_get(F.parse_json(F.to_json(F.struct("arguments"))), "$.arguments", "variant")
     call = F.struct(
@@ -104,8 +126,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.coalesce("answered", F.lit(False)).alias("answered"),
         F.to_json(F.struct(call.alias("call"), F.col("content").alias("result"))).alias("message"),
     )
-    orphans = results.join(calls.select("call_id"), "call_id", "left_anti").select(
-        *[F.lit(None).cast(known.schema[c].dataType).alias(c) for c in ("conv_id", "turn", "call_id", "depth", "tool")],
+    orphans = _in_conversation(results.select(*KEY, "content"), calls.select(*KEY), ["call_id"], "left_anti").select(
+        "conv_id", *[F.lit(None).cast(known.schema[c].dataType).alias(c) for c in ("turn", "call_id", "depth", "tool")],
         F.array(F.lit("no call")).alias("errors"),
         F.lit(True).alias("answered"),
         F.to_json(F.struct(F.col("content").alias("result"))).alias("message"),
