@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.tables import read_table, stored
+from scorewright.session import new_run_dir
 
 SHARD_BYTES = 64 << 20
 SPARE_BITS = 4
@@ -57,7 +58,7 @@ def assign_shards(
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     row_hash = F.xxhash64(id_column, text, F.monotonically_increasing_id())
     rows = df.select(F.struct(*keep).alias("row"), F.xxhash64(id_column).alias("hash"), row_hash.alias("row_hash"), size.alias("bytes"))
-    rows = stored(rows.withColumn("root", F.lit("")), "shards")
+    rows = stored(rows.withColumn("root", F.lit("")), "shards", "zstd")
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     bits = min(40, max(0, math.ceil(math.log2(max(1, total / max_bytes)))) + SPARE_BITS)
     done: DataFrame | None = None
@@ -76,13 +77,34 @@ def assign_shards(
         rows, bits = stored(rest, "shards"), 2 * SPARE_BITS
 
 
-def write_shards(df: DataFrame, path: str, id_column: str = "doc_id", text: str = "text", max_bytes: int = SHARD_BYTES) -> None:
-    """Write all columns of ``df`` as Parquet under ``path``, one folder ``shard=...`` per shard."""
-    wide = assign_shards(df.select(F.struct("*").alias("own"), id_column, text), ["own"], id_column, text, max_bytes)
-    named = wide.select("own.*", F.concat(F.lit("b"), "shard").alias("shard"))
-    named.repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(df: DataFrame, path: str, id_column: str = "doc_id", text: str = "text", max_bytes: int = SHARD_BYTES) -> str:
+    """Write all columns of ``df`` as Parquet under ``path``, one folder per shard.
+
+    Folders are called ``shard=b`` and the shard's bits. A table with a ``shard`` column of its
+    own keeps it, and an underscore is added to the folders' name; the name used is returned. A
+    task writes a few shards. Null texts, null ids and repeated rows are written as they are; an
+    empty table has no folders.
+    """
+    name = "shard"
+    while name in df.columns:
+        name += "_"
+    own = df.select(F.struct("*").alias("own"), F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    wide = assign_shards(own, ["own"], "id", "text", max_bytes)
+    named = wide.select("own.*", F.concat(F.lit("b"), F.col("shard")).alias(name))
+    tasks = max(1, math.ceil((wide.agg(F.sum("text_bytes")).first()[0] or 0) / max_bytes))
+    named.repartition(tasks, name).write.option("compression", "zstd").partitionBy(name).parquet(path)
+    return name
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard of every document, with at most 64 MB of text per shard."""
-    return assign_shards(read_table(spark, data_dir, "documents"))
+    """Write all documents in shards of at most 64 MB of text, and list what each shard holds.
+
+    Returns ``doc_id``, ``shard``, ``text_bytes`` and ``shard_bytes`` as read from the files.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    path = new_run_dir(spark, "document-shards")
+    name = write_shards(docs, path)
+    written = spark.read.schema(docs.schema.add(name, "string")).parquet(path)
+    rows = written.select("doc_id", F.substring(name, 2, 64).alias("shard"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("text_bytes"))
+    sizes = rows.groupBy("shard").agg(F.sum("text_bytes").alias("shard_bytes"))
+    return rows.join(sizes, "shard").select("doc_id", "shard", "text_bytes", "shard_bytes")

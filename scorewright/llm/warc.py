@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
+import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +21,7 @@ from scorewright.session import new_run_dir
 
 END = "\r\n"
 ARCHIVE_BYTES = 64 << 20
+NOTHING = gzip.compress(b"", mtime=0)  # a gzip member without content
 READ_AT_ONCE = 1 << 20
 RECORD = T.StructType(
     [
@@ -28,6 +32,7 @@ RECORD = T.StructType(
         T.StructField("refers_to", T.StringType()),
         T.StructField("payload_digest", T.StringType()),
         T.StructField("payload_bytes", T.LongType()),
+        T.StructField("fault", T.StringType()),
         T.StructField("payload", T.BinaryType()),
     ]
 )
@@ -40,14 +45,43 @@ def sha1_base32(data: Column) -> Column:
 
 
 def _record(kind: Column, record_id: Column, headers: list[Column], body: Column) -> Column:
-    """One archive record as binary, without the two line ends that close it."""
+    """One archive record as binary."""
     lines = [F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: "), record_id)]
     lines += [*headers, F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string"))]
-    return F.concat(F.concat_ws(END, *lines, F.lit(""), F.lit("")).cast("binary"), body)
+    return F.concat(F.concat_ws(END, *lines, F.lit(""), F.lit("")).cast("binary"), body, F.lit(END + END).cast("binary"))
 
 
-def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 0) -> None:
-    """Write pages as gzip-compressed WARC files: a response, request and metadata record each.
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each row, every one a gzip member of its own."""
+    for batch in batches:
+        for start in range(0, len(batch), 100):
+            rows = batch.column(0).slice(start, 100).to_pylist()
+            members = [b"".join(gzip.compress(record, 6, mtime=0) for record in records) for records in rows]
+            yield pa.RecordBatch.from_pydict({"value": members})
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the files just written under ``path`` the ending that archive tools look for."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().endswith(".txt")]
+
+    def rename(file) -> None:
+        if not fs.rename(file, jvm.org.apache.hadoop.fs.Path(path, file.getName().removesuffix(".txt") + ".warc.gz")):
+            raise OSError(f"cannot rename {file}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(rename, written))
+
+
+def write_archives(
+    pages: DataFrame, path: str, id_column: str = "page_id", url: str = "url", html: str = "html", min_bytes: int = 0, captured: dt.datetime | None = None
+) -> None:
+    """Write pages as WARC files: a response, request and metadata record each.
+
+    Every record is a gzip member of its own, so tools can seek to one. ``captured`` (by default
+    the present) is the date of all records.
 
     The payload is the page in UTF-8; null pages are empty. Of pages with equal payloads of
     at least ``min_bytes``, the one with the smallest id is a response and the others are
@@ -73,27 +107,36 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     target = F.concat(F.lit("WARC-Target-URI: "), address)
     main = name("response", F.col("id"))
     beside = F.concat(F.lit("WARC-Concurrent-To: "), main)
+    date = F.lit(f"WARC-Date: {(captured or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
     response = _record(
         F.when(revisit, "revisit").otherwise("response"), main,
-        [target, F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
+        [date, target, F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
          F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), name("response", first))),
          F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
          F.lit("Content-Type: application/http; msgtype=response")],
         F.when(revisit, http).otherwise(F.concat(http, F.col("payload"))),
     )
     asked = F.concat_ws(END, F.concat(F.lit("GET "), F.coalesce(address, F.lit("/")), F.lit(" HTTP/1.1")), F.lit(""), F.lit("")).cast("binary")
-    request = _record(F.lit("request"), name("request", F.col("id")), [target, beside, F.lit("Content-Type: application/http; msgtype=request")], asked)
+    request = _record(F.lit("request"), name("request", F.col("id")), [date, target, beside, F.lit("Content-Type: application/http; msgtype=request")], asked)
     note = F.concat(F.lit("page: "), F.coalesce("id", F.lit("")), F.lit(END)).cast("binary")
-    metadata = _record(F.lit("metadata"), name("metadata", F.col("id")), [target, beside, F.lit("Content-Type: application/warc-fields")], note)
-    close = F.lit(END + END).cast("binary")
-    records = marked.select(F.concat(response, close, request, close, metadata).cast("string").alias("value"))
+    metadata = _record(F.lit("metadata"), name("metadata", F.col("id")), [date, target, beside, F.lit("Content-Type: application/warc-fields")], note)
+    records = marked.select(F.array(response, request, metadata).alias("records")).mapInArrow(_compressed, "value binary")
     per_file = max(1, int(ARCHIVE_BYTES * rows_in // max(1, total)))
-    writer = records.write.option("lineSep", END + END).option("compression", "gzip")
+    # The text writer stores bytes as they are; what it puts after each row is an empty gzip member.
+    writer = records.select(F.col("value").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", NOTHING.decode("latin-1"))
     writer.option("maxRecordsPerFile", per_file).text(path)
+    _name_archives(pages.sparkSession, path)
 
 
 def _read_records(content: bytes, with_payload: bool) -> Iterator[tuple]:
-    """Records of one archive, decompressed piece by piece."""
+    """Records of one archive, decompressed piece by piece; the last one may be a fault."""
+    try:
+        yield from _parsed_records(content, with_payload)
+    except (ValueError, KeyError, zlib.error) as fault:
+        yield (None, None, [], None, None, None, None, f"unreadable from here on: {fault}", None)
+
+
+def _parsed_records(content: bytes, with_payload: bool) -> Iterator[tuple]:
     stream = zlib.decompressobj(31)
     data, at, eof = bytearray(), 0, False
 
@@ -140,7 +183,9 @@ def _read_records(content: bytes, with_payload: bool) -> Iterator[tuple]:
 
 def _parse(headers: dict[str, list[str]], body: bytes, with_payload: bool) -> tuple:
     first = lambda name: headers.get(name, [None])[0]
-    kind, payload, digest = first("warc-type"), body, (first("warc-payload-digest") or "").removeprefix("sha1:") or None
+    kind, payload, fault = first("warc-type"), body, None
+    method, _, stated_digest = (first("warc-payload-digest") or "").partition(":")
+    digest = stated_digest if method.lower() == "sha1" else None  # other kinds are not compared
     size = len(payload)
     if kind in ("response", "revisit", "request"):
         http, _, payload = body.partition(b"\r\n\r\n")
@@ -151,19 +196,21 @@ def _parse(headers: dict[str, list[str]], body: bytes, with_payload: bool) -> tu
     if payload is not None:
         found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         if digest not in (None, found):
-            raise ValueError(f"payload of {first('warc-record-id')} does not match its digest")
+            fault = "payload does not match its digest"
         digest = found
     return (
         first("warc-record-id"), kind, headers.get("warc-concurrent-to", []), first("warc-target-uri"),
-        first("warc-refers-to"), digest, size, payload if with_payload else None,
+        first("warc-refers-to"), digest, size, fault, payload if with_payload else None,
     )
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record of the gzip-compressed WARC files under ``path`` (columns of ``RECORD``).
 
-    Payloads of responses are checked against their digest; revisit records have the size and
-    digest of the full payload but no payload. Without ``with_payload`` that column is null.
+    Revisit records have the size and digest of the full payload but no payload. Without
+    ``with_payload`` that column is null. ``fault`` says what is wrong with a record: a payload
+    that does not match its SHA-1 digest, or, in a row without id, that the rest of an archive
+    cannot be read.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +271,7 @@ def assemble_captures(records: DataFrame, per_row: int = 1000) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as web archives, read them back and return what each capture holds."""
+    """Write all pages as web archives, read them back and return each capture with its request and metadata."""
     path = new_run_dir(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
     captures = assemble_captures(stored(read_archives(spark, path, with_payload=False).drop("payload"), "archive-records"))
@@ -235,4 +282,5 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.payload_digest",
         "response.record_type",
         page(F.col("response.refers_to")).alias("refers_to"),
+        *[F.get(F.filter("others", lambda r: r["record_type"] == kind), F.lit(0)).alias(kind) for kind in ("request", "metadata")],
     )

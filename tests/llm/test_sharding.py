@@ -46,11 +46,22 @@ def test_odd_rows_empty_table_and_written_folders(spark):
     check(assign_shards(docs, max_bytes=20_000).collect(), 20_000)
     assert assign_shards(docs.limit(0)).count() == 0
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/shards"
-    write_shards(docs, path, max_bytes=50_000)
+    assert write_shards(docs, path, max_bytes=50_000) == "shard"
     back = spark.read.parquet(path)
     assert back.count() == docs.count() and set(docs.columns) < set(back.columns)
 
 
+def test_written_shards_fit_and_hold_every_row(spark):
+    docs = documents(spark, [prose(i, 20 + i % 90) for i in range(200)]).withColumn("shard", F.lit("own"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/shards"
+    name = write_shards(docs, path, max_bytes=9000)
+    back = spark.read.parquet(path)
+    assert name == "shard_" and back.where("shard = 'own'").count() == 200
+    sizes = [r[0] for r in back.groupBy(name).agg(F.sum(F.octet_length("text"))).select(F.col("sum(octet_length(text))")).collect()]
+    assert len(sizes) > 5 and max(sizes) <= 9000
+    assert sorted(map(str, back.drop(name).collect())) == sorted(map(str, docs.collect()))
+
+
 def test_main_path_has_no_python(spark):
     plan = assign_shards(documents(spark, ["a", "b"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "InArrow" not in plan

@@ -1,9 +1,11 @@
 import base64
+import datetime as dt
 import gzip
 import hashlib
+import os
 import tempfile
+import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import warc
@@ -50,17 +52,37 @@ def test_odd_pages_and_empty_table(spark):
     assert round_trip(spark, pages(spark, ["a"]).limit(0))[1].count() == 0
 
 
+def test_every_record_is_a_gzip_member_with_the_headers_that_tools_need(spark):
+    when = dt.datetime(2020, 2, 29, 12, tzinfo=dt.timezone.utc)
+    path, _ = round_trip(spark, pages(spark, ["one", "two", "one"]).coalesce(1), captured=when)
+    (name,) = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert name.endswith(".warc.gz")
+    data, found = open(f"{path}/{name}", "rb").read(), []
+    while data:
+        member = zlib.decompressobj(31)
+        found.append(member.decompress(data))
+        data = member.unused_data
+    records = [r for r in found if r]
+    assert len(records) == 9
+    for record in records:
+        head, _, rest = record.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert head.startswith(b"WARC/1.1\r\n") and fields["WARC-Date"] == "2020-02-29T12:00:00Z"
+        assert fields["WARC-Record-ID"].startswith("<urn:") and fields["WARC-Type"] in ("response", "revisit", "request", "metadata")
+        assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
+
+
 def test_other_tools_archives_and_damage_are_read_or_reported(spark):
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    digest = lambda value: record.replace(b"<a>", b"<b>\r\nWARC-Payload-Digest: " + value)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(path + "/one.warc.gz", "wb") as fh:
-        fh.write(gzip.compress(record) + gzip.compress(record.replace(b"<a>", b"<b>")))
-    assert [r.payload for r in warc.read_archives(spark, path).collect()] == [b"abc"] * 2
-    broken = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with open(broken + "/one.warc.gz", "wb") as fh:
-        fh.write(gzip.compress(record)[:-20])
-    with pytest.raises(Exception, match="archive ends within a record"):
-        warc.read_archives(spark, broken).collect()
+        fh.write(gzip.compress(record) + gzip.compress(digest(b"sha256:00")) + gzip.compress(digest(b"sha1:WRONG")))
+    with open(path + "/two.warc.gz", "wb") as fh:
+        fh.write(gzip.compress(record) + gzip.compress(record)[:-20])
+    rows = warc.read_archives(spark, path).collect()
+    assert sorted(r.fault or "" for r in rows) == ["", "", "", "payload does not match its digest", "unreadable from here on: archive ends within a record"]
+    assert [r.payload for r in rows if r.record_id] == [b"abc"] * 4
 
 
 def test_captures_of_linked_lost_and_many_records(spark):
