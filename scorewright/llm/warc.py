@@ -23,6 +23,7 @@ END = "\r\n"
 ARCHIVE_BYTES = 64 << 20
 NOTHING = gzip.compress(b"", mtime=0)  # a gzip member without content
 READ_AT_ONCE = 1 << 20
+GIVEN_AT_ONCE = 1 << 14
 RECORD = T.StructType(
     [
         T.StructField("record_id", T.StringType()),
@@ -56,7 +57,7 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 100):
             rows = batch.column(0).slice(start, 100).to_pylist()
-            members = [b"".join(gzip.compress(record, 6, mtime=0) for record in records) for records in rows]
+            members = [b"".join(gzip.compress(record, 1, mtime=0) for record in records) for records in rows]
             yield pa.RecordBatch.from_pydict({"value": members})
 
 
@@ -137,20 +138,24 @@ def _read_records(content: bytes, with_payload: bool) -> Iterator[tuple]:
 
 
 def _parsed_records(content: bytes, with_payload: bool) -> Iterator[tuple]:
-    stream = zlib.decompressobj(31)
-    data, at, eof = bytearray(), 0, False
+    stream, within = zlib.decompressobj(31), False
+    data, at, eof, given, left = bytearray(), 0, False, 0, b""
 
     def need(end: int) -> None:
-        nonlocal content, stream, eof
+        nonlocal stream, within, eof, given, left
         while len(data) < end and not eof:
-            data.extend(stream.decompress(content, READ_AT_ONCE))
-            content = stream.unconsumed_tail
-            if stream.eof and stream.unused_data:  # archives may hold one gzip member per record
-                content, stream = stream.unused_data, zlib.decompressobj(31)
-            elif stream.eof:
-                eof = True
-            elif not content and len(data) < end:
+            if not left:  # small pieces, since what follows a gzip member is copied
+                left = content[given : given + GIVEN_AT_ONCE]
+                given += len(left)
+            if left:
+                data.extend(stream.decompress(left))
+                left, within = stream.unused_data, not stream.eof
+                if stream.eof:  # archives may hold one gzip member per record
+                    stream = zlib.decompressobj(31)
+            elif within:
                 raise ValueError("archive ends within a record")
+            else:
+                eof = True
 
     def find(mark: bytes) -> int:
         start = at
@@ -173,6 +178,8 @@ def _parsed_records(content: bytes, with_payload: bool) -> Iterator[tuple]:
             headers.setdefault(name.strip().lower(), []).append(value.strip())
         size = int(headers["content-length"][0])
         need(head_end + 4 + size + 4)
+        if len(data) < head_end + 4 + size:
+            raise ValueError("archive ends within a record")
         body = bytes(data[head_end + 4 : head_end + 4 + size])
         at = head_end + 8 + size
         if at > READ_AT_ONCE:
