@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Code domains of the coded columns: (table, column) -> allowed values. The ledger's
 # operation and purpose codes are profiled, not enforced.
@@ -65,19 +66,36 @@ UNIQUE_COLUMNS = (("loan", "account_id"),)
 ENUM_COLUMNS = ("frequency", "type", "status", "income_type", "risk_grade")
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """``violations``: rows of ``df`` beyond the first of each value of ``column``; NULL is no value.
+
+    Whole numbers are marked in bitmaps of 32,768 neighbouring values, which tasks fill on their
+    own and merge, so no single id is shuffled. That suits ids given out in sequence.
+    """
+    value = F.col(column)
+    if not isinstance(df.schema[column].dataType, T.IntegralType):
+        return df.agg((F.count(F.lit(1)) - F.count_distinct(value)).alias("violations"))
+    marked = df.groupBy(F.bitmap_bucket_number(value).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value))).alias("_values")
+    )
+    return marked.agg(F.coalesce(F.sum(F.col("_rows") - F.col("_values")), F.lit(0)).cast("long").alias("violations"))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, rule, column): keys, NULLs, references, uniqueness, codes, ranges.
 
-    Every rule on a single table is one aggregate in a single pass over that table;
-    each reference is one anti-join of the child's distinct values (pre-aggregated, so
-    a busy account is one row) against the parent's keys.
+    Every rule on single rows is part of one aggregate per table. Repeated keys are counted
+    with :func:`repeated_values`. Each reference is one anti-join of the child's distinct values
+    (pre-aggregated, so a busy account is one row) against the parent's keys.
     """
     parts: list[DataFrame] = []
     for table, df in tables.items():
         key = df.columns[0]
-        checks: list[tuple[str, str, Column]] = [("primary_key", key, F.count(F.lit(1)) - F.count_distinct(F.col(key)))]
-        checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in df.columns if (table, c) not in NULLABLE]
-        checks += [("unique", c, F.count(F.col(c)) - F.count_distinct(F.col(c))) for t, c in UNIQUE_COLUMNS if t == table]
+        alone = [("primary_key", key, df)] + [("unique", c, df.where(F.col(c).isNotNull())) for t, c in UNIQUE_COLUMNS if t == table]
+        for rule, column, rows in alone:
+            names = [F.lit(v).alias(n) for n, v in (("table_name", table), ("rule", rule), ("column_name", column))]
+            parts.append(repeated_values(rows, column).select(*names, "violations"))
+        checks: list[tuple[str, str, Column]] = [("not_null", c, F.count_if(F.col(c).isNull())) for c in df.columns if (table, c) not in NULLABLE]
         for (t, c), domain in CODE_DOMAINS.items():
             if t == table and c in ENUM_COLUMNS:
                 checks.append(("enum", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*domain))))

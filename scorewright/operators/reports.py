@@ -16,8 +16,7 @@ from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, nth_value, pre
 from scorewright.operators.catalogue import CRITERIA
 from scorewright.operators.features import is_bad
 from scorewright.operators.fit import Scorecard
-from scorewright.session import cut_lineage
-from scorewright.sources.tables import clean_code
+from scorewright.sources.tables import clean_code, exact_copies_removed
 
 # ---------------------------------------------------------------------------
 # Exact order statistics
@@ -371,29 +370,28 @@ def warning_events(win: DataFrame) -> DataFrame:
 RECENT_COLUMNS = ("trans_id", "trans_date", "type", "operation", "amount", "balance", "k_symbol")
 
 
-def recent_transactions(anchors: DataFrame, ledger: DataFrame, n: int = 6, gap_days: int = 7, first_pass_days: int = 120, block_days: int = 32) -> DataFrame:
+def recent_transactions(anchors: DataFrame, ledger: DataFrame, months: DataFrame, n: int = 6, gap_days: int = 7) -> DataFrame:
     """Each loan's last ``n`` rows dated before ``loan_date - gap_days``, oldest first.
 
-    A first pass joins only the ``first_pass_days`` before the cutoff, through the same
-    block-bucketed join as the lookback window; loans that find fewer than ``n`` rows
-    there look at their whole earlier ledger in a second pass. Both passes keep the
-    top ``n`` per loan with a window limit, which Spark applies partially before the
-    shuffle; the first pass's small result is stored once and read twice.
+    ``months`` has the number of ledger rows (``n``) per account and month. It tells which months
+    hold the wanted rows, however far back, so the ledger is read once and only those months of
+    the loans' accounts are kept. Repeated rows, of which ``months`` knows nothing, go afterwards.
     """
-    from scorewright.operators.features import lookback_window
-
-    a = anchors.select("loan_id", "account_id", F.date_sub(F.col("loan_date"), gap_days).alias("loan_date"))
-    cols = ["account_id", *RECENT_COLUMNS]
-    near = lookback_window(a, ledger.select(*cols), days=first_pass_days, block_days=block_days)
-    order = Window.partitionBy("loan_id").orderBy(F.col("trans_date").desc(), F.col("trans_id").desc())
-    near_top = cut_lineage(near.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= n))
-    found = near_top.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_c"))
-    short = a.join(found, "loan_id", "left").where(F.coalesce(F.col("_c"), F.lit(0)) < n).drop("_c")
-    far = ledger.select(*cols).join(short, "account_id").where(F.col("trans_date") < F.col("loan_date"))
-    far_top = far.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= n)
-    complete = near_top.join(short.select("loan_id"), "loan_id", "left_anti").unionByName(far_top.select(near_top.columns))
-    pos = Window.partitionBy("loan_id").orderBy(F.col("trans_date").asc(), F.col("trans_id").asc())
-    return complete.select("loan_id", F.row_number().over(pos).cast("int").alias("position"), *RECENT_COLUMNS)
+    until = F.date_sub(F.col("loan_date"), gap_days)
+    last = F.trunc(until, "month")
+    held = anchors.select("loan_id", "account_id", until.alias("_until"), last.alias("_last")).join(
+        months.select("account_id", "month", F.col("n").alias("_n")), "account_id"
+    ).where(F.col("month") <= F.col("_last"))
+    newer = Window.partitionBy("loan_id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    # The last month may go on after the cutoff, so its rows don't count as found.
+    found = F.sum(F.when(F.col("month") < F.col("_last"), F.col("_n")).otherwise(0)).over(newer)
+    wanted = held.withColumn("_found", found).where(F.coalesce("_found", F.lit(0)) < n).select("loan_id", "account_id", "month", "_until")
+    rows = ledger.select("account_id", F.trunc("trans_date", "month").alias("month"), *RECENT_COLUMNS).join(wanted, ["account_id", "month"])
+    rows = exact_copies_removed(rows.where(F.col("trans_date") < F.col("_until")), ["loan_id", *RECENT_COLUMNS])
+    newest = Window.partitionBy("loan_id").orderBy(F.desc("trans_date"), F.desc("trans_id"))
+    top = rows.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= n)
+    place = F.max("_k").over(Window.partitionBy("loan_id")) - F.col("_k") + 1
+    return top.select("loan_id", place.cast("int").alias("position"), *RECENT_COLUMNS)
 
 
 def review_sample(loans: DataFrame, n: int = 20) -> DataFrame:

@@ -473,8 +473,8 @@ def warning_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's last six ledger rows dated more than a week before the loan."""
-    t = workspace(spark, data_dir).tables
-    return reports.recent_transactions(t.loan, t.ledger_columns("account_id", *reports.RECENT_COLUMNS))
+    ws = workspace(spark, data_dir)
+    return reports.recent_transactions(ws.tables.loan, ws.tables.trans, _account_months(ws, None))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

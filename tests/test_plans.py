@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.ranking import row_numbers
 from scorewright.operators import features as feat
+from scorewright.operators.quality import repeated_values
 from scorewright.plans import jobs
 from scorewright.plans.workspace import workspace
 from scorewright.sources.tables import BankTables
@@ -54,3 +55,16 @@ def test_window_summary_joins_before_it_removes_repeats_and_never_sorts(spark, s
     assert "SortAggregate" not in plan
     join = plan.index("Join")
     assert "HashAggregate" in plan[:join] and "HashAggregate" not in plan[join:]
+
+
+def test_recent_rows_take_one_pass_over_the_ledger(spark, sf001):
+    assert plan_of(jobs.recent_transactions(spark, sf001)).count("trans.parquet") == 1
+
+
+def test_repeated_ids_are_counted_without_shuffling_them(spark):
+    ids = [None, None, 0, -1, -1, 32768, 32769, 10**12, 10**12, 10**12]
+    table = spark.createDataFrame([(i, str(i)) for i in ids], "id long, name string").repartition(4)
+    assert repeated_values(table, "id").first()[0] == repeated_values(table.where("id IS NOT NULL"), "id").first()[0] + 2 == 5
+    assert repeated_values(table, "name").first()[0] == 4 and repeated_values(table.limit(0), "id").first()[0] == 0
+    plan = plan_of(repeated_values(table, "id"))
+    assert not re.search(r"Exchange hashpartitioning\(id#", plan)
