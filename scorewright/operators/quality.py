@@ -132,15 +132,19 @@ def range_rules() -> list[tuple[str, str, Column]]:
 
 
 def duplicate_id_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Identifiers (first column) that occur in more than one row, and their distinct full rows."""
+    """Identifiers (first column) that occur in more than one row, and their distinct full rows.
+
+    Repeated ids are found from the key column alone; only their rows are compared in full.
+    """
     parts = []
     for table, df in tables.items():
         key = df.columns[0]
-        rows = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+        rows = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_id = rows.groupBy(F.col(key).cast("long").alias("id")).agg(
             F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_variants")
         )
-        parts.append(per_id.where(F.col("n_rows") > 1).select(F.lit(table).alias("table_name"), "id", "n_rows", "n_variants"))
+        parts.append(per_id.select(F.lit(table).alias("table_name"), "id", "n_rows", "n_variants"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scorewright.sources.parted_table import PartedTable
 
-BUCKETS = 256
+BUCKETS = 64
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
