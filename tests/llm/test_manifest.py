@@ -1,5 +1,8 @@
 import hashlib
 import random
+import string
+import tempfile
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +74,27 @@ def test_changed_rows_do_not_lead_to_the_root(spark):
     kept = manifest.folded_root(F.col("leaf"), F.col("path")) == F.col("root")
     changed = manifest.folded_root(F.sha2("leaf", 256), F.col("path")) == F.col("root")
     assert proofs.where(kept & ~changed).count() == docs.count()
+
+
+def test_documents_that_lost_their_capitals_are_found_out(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = odd_documents(spark)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    small = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+    def leaf(r, text):
+        values = [None if v is None else str(v) for v in (r.doc_id, r.source, r.lang, r.n_chars, text)]
+        return digest(*("-" if v is None else f"{len(v.encode())}:{v}" for v in values))
+
+    claims = {}
+    for r in docs.collect():
+        altered = r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 3 == 0
+        claims[leaf(r, r.text)] = leaf(r, r.text and r.text.translate(small) if altered else r.text)
+    expected = []
+    for _, doc, own, subroot, root, path in by_hand([(r.lang, r.doc_id, leaf(r, r.text)) for r in docs.collect()]):
+        folded = claims[own]
+        for before, after in path:
+            folded = digest(before, folded, after)
+        expected.append((doc, own, subroot, root, digest(*(a + b for a, b in path)), folded, folded == root))
+    found = [tuple(r) for r in manifest.audited_documents(spark, folder).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str) and {r[-1] for r in found} == {True, False}
