@@ -135,26 +135,6 @@ def observed_months(anchors: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     )
 
 
-def distress_signals(win: DataFrame) -> DataFrame:
-    """Penalty and overdraft counts, lowest balance and first/last date per loan."""
-    k = clean_code(F.col("k_symbol"))
-    return win.groupBy("loan_id").agg(
-        F.count_if(k == "penalty_interest").cast("int").alias("penalty_events"),
-        F.count_if(F.col("balance") < 0).cast("int").alias("negative_balance_events"),
-        F.min("balance").alias("min_balance"),
-        F.min("trans_date").alias("first_trans_date"),
-        F.max("trans_date").alias("last_trans_date"),
-    )
-
-
-def window_flows(win: DataFrame) -> DataFrame:
-    """Per loan: summed credits and withdrawals of the window, NULL when none."""
-    return win.groupBy("loan_id").agg(
-        F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("credits"),
-        F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("withdrawals"),
-    )
-
-
 def cash_flow_ratios(flows: DataFrame, anchors: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """``monthly_inflow`` (2 dp), ``dti`` and ``spend_to_income`` (4 dp) per loan.
 
