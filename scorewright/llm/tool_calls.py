@@ -21,6 +21,26 @@ ACCEPTED = {
 KEY = ["conv_id", "call_id"]
 
 
+NEVER = 1 << 62  # depth of calls that wait for each other
+
+
+def _chain_depths(chains: DataFrame) -> DataFrame:
+    """Depth of every call when each waits for one other at most: ``conv_id``, ``call_id``, ``depth``.
+
+    Every pass doubles the distance looked back, so long chains take few passes. Calls in or
+    after a circle have the depth ``NEVER``.
+    """
+    state = stored(chains.select(*KEY, "up", F.col("up").isNotNull().cast("long").alias("depth")), "tool-calls")
+    reach, total = 1, state.count()
+    while reach <= total and not state.where("up IS NOT NULL").isEmpty():
+        above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        state = _in_conversation(state, above, ["up"], "left", keep=["next", "more"]).select(
+            *KEY, F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        )
+        state, reach = stored(state, "tool-calls"), 2 * reach
+    return state.select(*KEY, F.when(F.col("up").isNull(), F.col("depth")).otherwise(NEVER).alias("depth"))
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
     """How many calls in a row each call waits for, at most: ``conv_id``, ``call_id``, ``depth``.
 
@@ -28,30 +48,37 @@ def call_depths(calls: DataFrame) -> DataFrame:
     needs none, or only such as aren't in the table, has depth 0. Calls that wait for each other
     in a circle, and all calls after them, have null depth.
 
-    Every pass doubles the distance looked back: ``back`` holds the calls exactly ``reach`` steps
-    before each call, and ``depth`` is right for all shorter chains. Long chains take few passes.
+    Each call first follows the latest call it needs, and depths are measured along these chains.
+    Calls that need a deeper one follow that instead, until none is left. Tables never grow beyond
+    one row per call or need, and calls that need their latest results are done at once.
     """
-    known = calls.where("call_id IS NOT NULL").select(*KEY).distinct()
+    known = calls.where("call_id IS NOT NULL").groupBy(*KEY).agg(F.max("turn").alias("turn"))
+    known = stored(known, "tool-calls")
     needs = calls.select(*KEY, F.explode("after_ids").alias("up")).where("call_id IS NOT NULL AND up IS NOT NULL").distinct()
-    earlier = known.select("conv_id", F.col("call_id").alias("up"))
-    back = stored(_in_conversation(needs, earlier, ["up"], "left_semi"), "tool-calls")
-    state = stored(known.withColumn("depth", F.lit(0).cast("long")), "tool-calls")
-    reach, total = 1, state.count()
-    while reach <= total and not back.isEmpty():
-        above = state.select("conv_id", F.col("call_id").alias("up"), "depth")
-        longer = _in_conversation(back, above, ["up"]).groupBy(*KEY).agg((F.max("depth") + reach).alias("longer"))
-        state = _in_conversation(state, longer, ["call_id"], "left").select(*KEY, F.coalesce("longer", "depth").alias("depth"))
-        further = back.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"))
-        back = _in_conversation(back, further, ["up"]).select(*KEY, F.col("next").alias("up")).distinct()
-        state, back, reach = stored(state, "tool-calls"), stored(back, "tool-calls"), 2 * reach
-    circular = back.select(*KEY).distinct().withColumn("circular", F.lit(True))
-    return _in_conversation(state, circular, ["call_id"], "left").select(*KEY, F.when(F.col("circular").isNull(), F.col("depth")).alias("depth"))
-
-
-def _in_conversation(left: DataFrame, right: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
-    """Join rows of one conversation on ``names``; rows without a conversation belong together."""
+    turns = known.select("conv_id", F.col("call_id").alias("up"), F.col("turn").alias("up_turn"))
+    needs = stored(_in_conversation(needs, turns, ["up"], keep=["up_turn"]), "tool-calls")
+    latest = needs.groupBy(*KEY).agg(F.max(F.struct("up_turn", "up")).alias("latest")).select(*KEY, F.col("latest.up").alias("up"))
+    chains = stored(_in_conversation(known, latest, ["call_id"], "left", keep=["up"]).select(*KEY, "up"), "tool-calls")
+    while True:
+        depths = stored(_chain_depths(chains), "tool-calls")
+        above = depths.select("conv_id", F.col("call_id").alias("up"), F.col("depth").alias("up_depth"))
+        deepest = _in_conversation(needs, above, ["up"], keep=["up_depth"]).groupBy(*KEY).agg(F.max(F.struct("up_depth", "up")).alias("deepest"))
+        better = _in_conversation(deepest, depths, ["call_id"], keep=["depth"]).where(F.least(F.col("deepest.up_depth") + 1, F.lit(NEVER)) > F.col("depth"))
+        better = stored(better.select(*KEY, F.col("deepest.up").alias("other")), "tool-calls")
+        if better.isEmpty():
+            return depths.select(*KEY, F.when(F.col("depth") < NEVER, F.col("depth")).alias("depth"))
+        chains = _in_conversation(chains, better, ["call_id"], "left", keep=["other"]).select(*KEY, F.coalesce("other", "up").alias("up"))
+        chains = stored(chains, "tool-calls")
+
+
+def _in_conversation(left: DataFrame, right: DataFrame, names: list[str], how: str = "inner", keep: list[str] | None = None) -> DataFrame:
+    """Join rows of one conversation on ``names``; rows without a conversation belong together.
+
+    Of ``right`` only the columns in ``keep`` are taken over, by default all but the keys.
+    """
     keys = ["conv_id", *names]
-    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    taken = right.select(*keys, *keep) if keep else right
+    other = taken.withColumnsRenamed({k: f"_{k}" for k in keys})
     same = F.col("conv_id").eqNullSafe(F.col("_conv_id"))
     for name in names:
         same &= F.col(name) == F.col(f"_{name}")
