@@ -135,6 +135,12 @@ def observed_months(anchors: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     )
 
 
+def payment_to_income(payment: Column, days: Column, credits: Column) -> Column:
+    """Monthly payment over monthly credits (4 dp), both in cents; NULL without days or credits."""
+    ratio = round_ratio(payment * days * F.lit(100), credits * F.lit(DAYS_PER_MONTH_X100), 4)
+    return F.when((days > 0) & (credits > 0), ratio)
+
+
 def cash_flow_ratios(flows: DataFrame, anchors: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """``monthly_inflow`` (2 dp), ``dti`` and ``spend_to_income`` (4 dp) per loan.
 
@@ -157,7 +163,7 @@ def cash_flow_ratios(flows: DataFrame, anchors: DataFrame, days: int = WINDOW_DA
     inflow = F.when(~positive_m, F.lit(None).cast("double")).when(~has_credit, F.lit(0.0)).otherwise(
         round_ratio(c * F.lit(DAYS_PER_MONTH_X100), d * F.lit(10000), 2)
     )
-    dti = F.when(positive_m & has_credit, round_ratio(F.col("_pay") * d * F.lit(100), c * F.lit(DAYS_PER_MONTH_X100), 4))
+    dti = payment_to_income(F.col("_pay"), d, c)
     spend = F.when(positive_m & has_credit, round_ratio(w, c, 4))
     return j.select(
         "loan_id",
@@ -315,15 +321,15 @@ def closing_balance() -> Column:
     return F.max_by("balance", place)
 
 
-def loan_month_summary(win: DataFrame) -> DataFrame:
-    """One row per loan and calendar month of its window, with every additive statistic.
+def loan_month_summary(win: DataFrame, key: str = "loan_id") -> DataFrame:
+    """One row per loan (or other ``key``) and calendar month of its window, with every additive statistic.
 
     Counts, sums, extremes and the month's closing balance are all that the window
     features need, so the raw window rows never have to be stored: this aggregate
     (about thirteen rows per loan) is combined map-side straight out of the join.
     """
     k = clean_code(F.col("k_symbol"))
-    return win.groupBy("loan_id", month_start(F.col("trans_date")).alias("month")).agg(
+    return win.groupBy(key, month_start(F.col("trans_date")).alias("month")).agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),
         F.count_if(k == "penalty_interest").alias("penalties"),
         F.count_if(F.col("balance") < 0).alias("negatives"),

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators import backtest, checks, expert, fit, monitoring, quality, reports, scoring, servicing, validation
+from scorewright.operators import backtest, checks, expert, fit, monitoring, quality, reports, rescoring, scoring, servicing, validation
 from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
@@ -266,6 +266,31 @@ def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("loan_id", "split", "score", "grade", "approved")
 
 
+def rescore_running_loans(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every running loan scored anew at each month end, beside its grade on the loan date.
+
+    A borrower whose grade falls shows up before a payment is missed. The stored model is used
+    as it is. Scores are kept in a table by month end, of which a run replaces those it computes.
+    """
+    ws = workspace(spark, data_dir)
+    root = results_dir(spark, data_dir)
+    model = model_store.load_model(spark, f"{root}/models")
+    scores = rescoring.rescored_loans(ws.tables.loan, ws.tables, ws.history(), model, as_of or AS_OF)
+    first = scoring.score_loans(ws.features(), model).select("loan_id", F.col("grade").alias("grade_at_loan"))
+    table = PartedTable(spark, f"{root}/monthly_loan_scores")
+    written = table.replace(scores.join(first, "loan_id", "left"), F.col("month_end"))
+    return table.read(written)
+
+
+def preapproved_limits(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The largest amount of each loan product that the stored model would approve for each customer."""
+    ws = workspace(spark, data_dir)
+    model = model_store.load_model(spark, f"{results_dir(spark, data_dir)}/models")
+    owners = ws.tables.disposition.where("type = 'OWNER'").groupBy(F.col("client_id").alias("customer_id"))
+    customers = owners.agg(F.min_by("account_id", "disp_id").alias("account_id"))
+    return rescoring.preapproved_limits(customers, ws.tables.loan_product, ws.tables, ws.history(), model, as_of or AS_OF)
+
+
 def decision_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way and three-way decisions for the past grades in ``risk_score``."""
     rs = workspace(spark, data_dir).tables.risk_score.select("score_id", "risk_grade")

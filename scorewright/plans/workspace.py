@@ -23,6 +23,7 @@ from scorewright.operators.catalogue import FitParams
 from scorewright.operators.fit import Scorecard, fit_scorecard
 from scorewright.operators.scoring import score_loans, shrink_points
 from scorewright.session import latest_published, mark_published, new_run_dir, path_state, publish_root, shared_dir
+from scorewright.sources.account_history import AccountHistory, write_account_history
 from scorewright.sources.tables import BANK_TABLES, BankTables, exact_copies_removed
 
 _LOCK = threading.Lock()
@@ -60,6 +61,7 @@ class Workspace:
         self._dir: str | None = None
         self._stages: dict[str, DataFrame] = {}
         self._model: Scorecard | None = None
+        self._history: AccountHistory | None = None
         self.input_state: tuple = ()
 
     @property
@@ -114,6 +116,12 @@ class Workspace:
         ledger = feat.incoming_transfers(self.tables.trans.select(*cols))
         return self._stage("loan_income_sources", lambda: feat.income_sources(feat.lookback_window(self.loan_keys(), ledger)))
 
+    def history(self) -> AccountHistory:
+        """The ledger by month and monthly totals per account, to look back a year from any day."""
+        if self._history is None:
+            self._history = write_account_history(self.tables.ledger_columns(*feat.LEDGER_COLUMNS), self.stage_path("account_history"))
+        return self._history
+
     def features(self) -> DataFrame:
         """The point-in-time feature table, stored once."""
         t = self.tables

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewright.functions.numeric import cents, round_ratio
-from scorewright.operators import features as feat
 from scorewright.operators.fit import Scorecard
 from scorewright.operators.scoring import decision_policy, score_loans
 from scorewright.session import cut_lineage
-from scorewright.sources.tables import BankTables, exact_copies_removed
+from scorewright.sources.account_history import AccountHistory, features_at
+from scorewright.sources.tables import BankTables
 from scorewright.streaming.ledger_streams import start_stream, upsert_sink
 
 
@@ -36,31 +36,27 @@ def applications_as_loans(applications: DataFrame, dispositions: DataFrame, prod
     )
 
 
-def score_applications(applications: DataFrame, tables: BankTables, model: Scorecard) -> DataFrame:
+def score_applications(applications: DataFrame, tables: BankTables, history: AccountHistory, model: Scorecard) -> DataFrame:
     """Score, grade and decisions of each application, from what the bank knew the day before.
 
-    Applications that cannot be scored (no owned account, no ledger rows in the year
-    before, no home district) stay, with NULL in these columns.
+    Whole months come from the stored totals of ``history``; the ledger is read only for the
+    days at both ends of each application's year. Applications that cannot be scored (no owned
+    account, no ledger rows in the year before, no home district) stay, with NULL in these columns.
     """
     applications = cut_lineage(applications)
     loans = cut_lineage(applications_as_loans(applications, tables.disposition, tables.loan_product))
-    ledger = tables.trans.select(*feat.LEDGER_COLUMNS).join(loans.select("account_id").distinct(), "account_id", "left_semi")
-    features = feat.loan_features(
-        loans,
-        tables.bank_account,
-        tables.disposition,
-        tables.bank_client,
-        tables.card,
-        tables.district,
-        exact_copies_removed(ledger),
-        split=loans.select("loan_id", F.lit("new").alias("split")),
-    )
-    scored = score_loans(features, model).select(F.col("loan_id").alias("application_id"), "score", "grade")
+    scored = score_loans(features_at(loans, tables, history), model).select(F.col("loan_id").alias("application_id"), "score", "grade")
     return decision_policy(applications.select("application_id", "customer_id").join(scored, "application_id", "left"))
 
 
 def application_scores_stream(
-    application_stream: DataFrame, tables: BankTables, model: Scorecard, table_root: str, checkpoint: str, available_now: bool = True
+    application_stream: DataFrame,
+    tables: BankTables,
+    history: AccountHistory,
+    model: Scorecard,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Keep a table of scored applications, each scored once, the first time it arrives.
 
@@ -71,6 +67,6 @@ def application_scores_stream(
     save = upsert_sink(application_stream.sparkSession, table_root, ["application_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        save(score_applications(batch, tables, model), batch_id)
+        save(score_applications(batch, tables, history, model), batch_id)
 
     return start_stream(unique.writeStream.outputMode("append").foreachBatch(score), checkpoint, available_now)

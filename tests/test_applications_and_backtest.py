@@ -29,7 +29,7 @@ def test_an_application_scores_like_the_same_loan(spark, sf001):
         F.col("amount").alias("requested_amount"),
     )
     nobody = asked.limit(1).withColumn("application_id", F.lit(-1).cast("long")).withColumn("customer_id", F.lit(-1).cast("long"))
-    found = {r["application_id"]: r for r in score_applications(asked.unionByName(nobody), tables, ws.model()).collect()}
+    found = {r["application_id"]: r for r in score_applications(asked.unionByName(nobody), tables, ws.history(), ws.model()).collect()}
     expected = {r["loan_id"]: (r["score"], r["grade"]) for r in ws.scored().collect()}
     assert len(found) == loans.count() + 1
     unscored = found.pop(-1)
