@@ -369,6 +369,21 @@ def incoming_transfers(ledger: DataFrame) -> DataFrame:
     ).select("account_id", "trans_id", "trans_date", "operation", "bank", "partner_account")
 
 
+def first_later_posting(loans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per loan, the lowest ``trans_id`` of its account among rows dated on or after the loan.
+
+    Ids follow the order of posting, so rows with a higher id were not posted on the loan date.
+    Months after the loan's own come as one row each, whatever the account's activity.
+    """
+    keys = loans.select("loan_id", "account_id", "loan_date", month_start(F.col("loan_date")).alias("month"))
+    dated = ledger.select("account_id", "trans_id", "trans_date", month_start(F.col("trans_date")).alias("month"))
+    lowest = dated.groupBy("account_id", F.col("month").alias("later")).agg(F.min("trans_id").alias("trans_id"))
+    after = keys.join(lowest, "account_id").where(F.col("later") > F.col("month"))
+    same = keys.join(dated, ["account_id", "month"]).where(F.col("trans_date") >= F.col("loan_date"))
+    found = after.select("loan_id", "trans_id").unionByName(same.select("loan_id", "trans_id"))
+    return found.groupBy("loan_id").agg(F.min("trans_id").alias("first_later"))
+
+
 def loan_features(
     loans: DataFrame,
     accounts: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.numeric import round_ratio
-from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, auc_parts, ntile, row_numbers, value_histogram
+from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, auc_parts, gini_from_parts, ntile, row_numbers, value_histogram
 
 # Loans issued at least a year before the data ends form the settled cohort.
 SETTLED_BY = dt.date(1997, 12, 31)
@@ -146,3 +146,24 @@ def score_deciles(scored: DataFrame, tiles: int = 10, rows_per_range: int = DEFA
         "bad_rate",
         (F.coalesce(first_bad, F.lit(tiles + 1)) > F.col("tenth")).alias("flagged"),
     )
+
+
+def scorecard_comparison(scored: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Gini, approval rate and bad rates per scorecard and split, unrounded.
+
+    ``scored`` has one row per scorecard and loan: ``scorecard, split, is_bad, score, approved``.
+    Rates of an empty group, and the Gini where good or bad loans are absent, are NULL.
+    """
+    by = ["scorecard", "split"]
+    rate = lambda part, whole: F.try_divide(F.count_if(part & whole), F.count_if(whole))
+    approved, bad = F.col("approved"), F.col("is_bad")
+    counts = scored.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.count_if(bad).alias("n_bad"),
+        F.try_divide(F.count_if(approved), F.count("*")).alias("approval_rate"),
+        rate(bad, approved).alias("bad_rate_approved"),
+        rate(bad, ~approved).alias("bad_rate_rejected"),
+    )
+    parts = auc_parts(value_histogram(scored, by, "score", "is_bad"), by, "score", positive="n_good", negative="n_bad", rows_per_range=rows_per_range)
+    gini = parts.select(*by, gini_from_parts(F.col("pairs2"), F.col("n_pos"), F.col("n_neg")).alias("gini"))
+    return counts.join(gini, by).select(*by, "n", "n_bad", "gini", "approval_rate", "bad_rate_approved", "bad_rate_rejected")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators import backtest, checks, expert, fit, monitoring, quality, reports, rescoring, scoring, servicing, validation
+from scorewright.operators import backtest, balances, checks, expert, fit, monitoring, quality, reports, rescoring, scoring, servicing, validation
 from scorewright.operators import features as feat
 from scorewright.operators.catalogue import FULL_CATALOGUE, FitParams
 from scorewright.plans import pipeline
@@ -708,6 +708,23 @@ def delinquency_events(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return servicing.delinquency_events(loan_servicing_status(spark, data_dir, as_of))
 
 
+def vintage_delinquency(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of each quarter's new loans past due by 30 to 180 days, by month after payout."""
+    loans = workspace(spark, data_dir).tables.loan
+    return servicing.vintage_delinquency(loans, delinquency_events(spark, data_dir, as_of), as_of or AS_OF)
+
+
+def account_balance_history(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every account's balance at the end of each week, kept in a table by date.
+
+    A run replaces the dates it computes and leaves all others.
+    """
+    ws = workspace(spark, data_dir)
+    table = PartedTable(spark, f"{results_dir(spark, data_dir)}/account_balances")
+    snapshots = balances.weekly_balances(ws.tables.bank_account, ws.tables.trans, as_of or AS_OF)
+    return table.read(table.replace(snapshots, F.col("snapshot_date")))
+
+
 def offer_scan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Customers eligible for a proactive loan offer."""
     t, day = _known(workspace(spark, data_dir), as_of)
@@ -824,6 +841,50 @@ def yearly_refit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.yearly_refit_backtest(ws.features(), ws.params)
 
 
+def recheck_and_refit(spark: SparkSession, data_dir: str, limit: float = 0.05) -> DataFrame:
+    """Half-yearly checks of the scorecard in force; each refit after a drift is stored as a new version."""
+    ws = workspace(spark, data_dir)
+    root = f"{results_dir(spark, data_dir)}/refitted_models"
+    return backtest.recheck_and_refit(ws.features(), lambda model: model_store.save_model(spark, model, root), limit, ws.params)
+
+
+def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judgement-based and the learned scorecard on the same loans, per split.
+
+    A loan's expert score is its borrower's at the end of the year before. Loans without one are
+    left out for both scorecards.
+    """
+    ws = workspace(spark, data_dir)
+    loans = ws.scored().join(ws.features().select("loan_id", "account_id", F.year("loan_date").alias("year")), "loan_id")
+    loans = loans.join(feat.account_owner(ws.tables.disposition).select("account_id", F.col("owner_client_id").alias("customer_id")), "account_id")
+    ends = [dt.date(r["year"] - 1, 12, 31) for r in loans.select("year").distinct().collect()]
+    known = expert_score_history(spark, data_dir, ends).where("score_value IS NOT NULL")
+    pairs = loans.join(known.withColumn("year", F.year("as_of") + 1), ["customer_id", "year"])
+    views = F.array(
+        F.struct(F.lit("expert").alias("scorecard"), F.col("score_value").cast("double").alias("score"), F.col("risk_grade").isin("A", "B", "C").alias("approved")),
+        F.struct(F.lit("learned").alias("scorecard"), F.col("score"), F.col("approved")),
+    )
+    return validation.scorecard_comparison(pairs.select("split", "is_bad", F.inline(views)), ws.params.rows_per_range)
+
+
+def late_posting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's score beside the one that the rows posted by its date would have given."""
+    ws = workspace(spark, data_dir)
+    t = ws.tables
+    later = feat.first_later_posting(ws.loan_keys(), t.trans)
+    posted = ws.window().join(later, "loan_id", "left").where("first_later IS NULL OR trans_id < first_later")
+    months = ws.stage("posted_loan_month", lambda: feat.loan_month_summary(posted))
+    split = ws.features().select("loan_id", "split")
+    known = feat.loan_features(
+        t.loan, t.bank_account, t.disposition, t.bank_client, t.card, t.district, t.trans, months=months, sources=feat.income_sources(posted), split=split
+    )
+    known = scoring.score_loans(known, ws.model()).select("loan_id", *[F.col(c).alias(f"known_{c}") for c in ("score", "grade", "approved")])
+    rows = ws.months().groupBy("loan_id").agg(F.sum("n_rows").alias("n"))
+    rows = rows.join(months.groupBy("loan_id").agg(F.sum("n_rows").alias("n_posted")), "loan_id", "left")
+    late = rows.select("loan_id", (F.col("n") - F.coalesce("n_posted", F.lit(0))).cast("int").alias("late_rows"))
+    return ws.scored().join(late, "loan_id").join(known, "loan_id", "left").select("loan_id", "late_rows", "score", "grade", "approved", *known.columns[1:])
+
+
 def score_gini_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini of the rounded score per split and calendar quarter of the loan date, with counts."""
     ws = workspace(spark, data_dir)
