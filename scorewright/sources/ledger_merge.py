@@ -1,35 +1,55 @@
 """Restartable upsert of batches into one table with a key, such as the ledger by ``trans_id``.
 
 Batches arrive in order, each with a number; a batch may repeat rows that were merged before.
-The table is kept in buckets of keys (see :mod:`scorewright.sources.parted_table`), and a batch
-reads and writes only the buckets that hold its keys. A rerun skips batches up to the last one
-merged, so stopping after any batch and starting again neither loses nor applies a batch twice.
+Each batch is stored once, as it came, in a layer of its own, and readers keep every key's row
+of the newest batch. As soon as :data:`FAN` layers of one level have gathered, they become one
+layer of the next level, so a row is rewritten once per level, not with every batch, and readers
+meet few layers. A rerun skips batches up to the last one merged, so stopping after any batch
+and starting again neither loses nor applies a batch twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.sources.parted_table import PartedTable
 
-BUCKETS = 64
+# Layers of one level that are merged into one.
+FAN = 16
+# Number of the batch that brought a row, in the stored layers.
+BATCH = "_batch"
+KEY = "key"
+
+
+def newest_rows(layers: DataFrame) -> DataFrame:
+    """Of all stored rows of a key, the one that the newest batch brought, with its batch number.
+
+    Rows are shuffled before they are sorted, so that a task sorts only one shuffle partition.
+    """
+    keys = [field.name for field in layers.schema if field.metadata.get(KEY)]
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH)))
+    return layers.repartition(*keys).withColumn("_place", newest).where("_place = 1").drop("_place")
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The table as of the last merged batch."""
-    return PartedTable(spark, root).read()
+    layers = PartedTable(spark, root).read()
+    return None if layers is None else newest_rows(layers).drop(BATCH)
+
 
+def full_level(layers: Sequence[str], fan: int) -> tuple[list[str], int]:
+    """The layers to merge with the next batch, and the level of the layer that it becomes.
 
-def merge_batch(current: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``batch``, plus ``batch`` with one row per key."""
-    incoming = batch.dropDuplicates(list(keys))
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(incoming)
+    Layers are named ``level-number``, oldest first, so their levels never rise.
+    """
+    merged: list[str] = []
+    level = 0
+    while len(same := [name for name in layers if name.startswith(f"{level}-")]) >= fan - 1:
+        merged, level = same + merged, level + 1
+    return merged, level
 
 
 def merge_batches(
@@ -38,24 +58,25 @@ def merge_batches(
     root: str,
     keys: Sequence[str] = ("trans_id",),
     stop_after: int | None = None,
-    buckets: int = BUCKETS,
+    fan: int = FAN,
 ) -> DataFrame | None:
     """Merge ``(number, batch)`` pairs in order into the table under ``root``.
 
-    Rows are dealt to ``buckets`` by a hash of the first key; the number must stay the same for
-    the life of a table. Batches numbered at or below the last merged one are skipped.
-    ``stop_after`` ends the run after merging that batch, as an interrupted run would. Returns
-    the table.
+    Batches numbered at or below the last merged one are skipped. ``stop_after`` ends the run
+    after merging that batch, as an interrupted run would. Returns the table.
     """
     table = PartedTable(spark, root)
     done = table.last_commit()
-    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
     for number, batch in batches:
         if done is not None and number <= done:
             continue
-        touched = [str(r.bucket) for r in batch.select(bucket.alias("bucket")).distinct().collect()]
-        table.replace(merge_batch(table.read(touched), batch, keys), bucket, number)
+        columns = [F.col(c).alias(c, metadata={KEY: True}) if c in keys else F.col(c) for c in batch.columns]
+        rows = batch.select(*columns, F.lit(number).cast("long").alias(BATCH))
+        merged, level = full_level(list(table.parts()), fan)
+        if merged:
+            rows = newest_rows(table.read(merged).unionByName(rows))
+        table.add(rows, f"{level}-{number:09d}", number, instead_of=merged)
         done = number
         if stop_after is not None and number >= stop_after:
             break
-    return table.read()
+    return current_table(spark, root)

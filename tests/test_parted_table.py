@@ -1,4 +1,4 @@
-"""Tables replaced part by part, and batches merged into buckets of keys."""
+"""Tables replaced part by part, and batches merged by key in layers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.sources.ledger_merge import current_table, merge_batches
+from scorewright.sources.ledger_merge import current_table, full_level, merge_batches
 from scorewright.sources.parted_table import PartedTable
 
 
@@ -60,3 +60,21 @@ def test_a_small_batch_writes_few_buckets_and_restarts_apply_nothing_twice(spark
     found = merge_batches(spark, batches, where, ["account", "month"])
     assert rows(found) == sorted([(i, i % 7, int(i < 10)) for i in range(5000)] + [(3, 99, 5)])
     assert rows(current_table(spark, where)) == rows(found)
+
+
+def test_a_batch_that_touches_every_key_is_written_once(spark):
+    where = root()
+    batches = [(i, spark.range(1000).select("id", F.lit(i).alias("n"))) for i in range(4)]
+    found = merge_batches(spark, batches, where, ["id"])
+    assert rows(found) == [(i, 3) for i in range(1000)]
+    written = [spark.read.parquet(f"{where}/{d}").count() for d in os.listdir(where) if d.startswith("version=")]
+    assert written == [1000] * 4
+
+
+def test_full_levels_merge_and_keep_the_newest_rows(spark):
+    where = root()
+    batches = [(i, spark.createDataFrame([(0, i), (i, i)], "id int, n int")) for i in range(1, 12)]
+    found = merge_batches(spark, batches, where, ["id"], fan=3)
+    assert rows(found) == [(0, 11), *[(i, i) for i in range(1, 12)]]
+    assert list(PartedTable(spark, where).parts()) == ["2-000000009", "0-000000010", "0-000000011"]
+    assert full_level(["2-000000009", "0-000000010"], 3) == ([], 0)
