@@ -69,4 +69,4 @@ def application_scores_stream(
     def score(batch: DataFrame, batch_id: int) -> None:
         save(score_applications(batch, tables, history, model), batch_id)
 
-    return start_stream(unique.writeStream.outputMode("append").foreachBatch(score), checkpoint, available_now)
+    return start_stream(application_stream.sparkSession, unique.writeStream.outputMode("append").foreachBatch(score), checkpoint, available_now)

@@ -98,3 +98,15 @@ def test_signals_equal_batch_in_any_order_across_restart(spark):
             penalties = sum((r[7] or "").strip() == "penalty_interest" for r in own)
             want[loan] = (penalties, sum(r[6] < 0 for r in own), min(r[6] for r in own), min(dates), max(dates))
     assert got == want
+
+
+def test_a_stream_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark):
+    _, chunks = _rows()
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, table, ckpt = (os.path.join(run, x) for x in ("source", "table", "checkpoint"))
+    _write_chunks(spark, chunks[:1], src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ls.run_until_done(ls.account_statements_stream(_stream(spark, src), table, ckpt))
+    stores = [d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
