@@ -22,6 +22,7 @@ from scorewright.functions.ranking import DEFAULT_ROWS_PER_RANGE, ntile, row_num
 from scorewright.operators.features import closing_balance
 from scorewright.operators.reports import exact_percentiles, latest_per_key
 from scorewright.session import cut_lineage
+from scorewright.sources.tables import exact_copies_removed
 
 # Points per quartile when a low value is best, and when a high value is best.
 LOW_IS_BEST = (100, 70, 40, 10)
@@ -205,10 +206,11 @@ def declared_income_check(
 def account_months(ledger: DataFrame) -> DataFrame:
     """One row per account and month: ledger rows, money in and out, closing balance and last date.
 
-    ``ledger`` has each ``trans_id`` once. Joins to owners then never carry a busy account's
-    raw rows.
+    ``ledger`` may repeat rows; each ``trans_id`` counts once. Rows move once, dealt by account
+    and month. Joins to owners then never carry a busy account's raw rows.
     """
-    return ledger.groupBy("account_id", F.trunc("trans_date", "month").alias("month")).agg(
+    dated = ledger.withColumn("month", F.trunc("trans_date", "month"))
+    return exact_copies_removed(dated, together=["account_id", "month"]).groupBy("account_id", "month").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("type") == "credit", F.col("amount"))).alias("cr"),
         F.sum(F.when(F.col("type") == "withdrawal", F.col("amount"))).alias("wd"),
