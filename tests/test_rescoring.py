@@ -12,7 +12,8 @@ from scorewright.operators import features as feat
 from scorewright.operators.rescoring import running_month_ends
 from scorewright.plans import jobs
 from scorewright.plans.workspace import results_dir, workspace
-from scorewright.sources.account_history import look_back
+from scorewright.session import new_run_dir
+from scorewright.sources.account_history import look_back, write_account_history
 from scorewright.sources.model_store import load_model
 from scorewright.streaming.application_stream import score_applications
 
@@ -35,6 +36,13 @@ def test_stored_totals_equal_the_ledger(spark, folder):
     assert {tuple(r) for r in sources.collect() if r.income_sources} == expected and expected
 
 
+def test_repeated_ledger_rows_count_once_in_the_history(spark, sf001):
+    ledger = workspace(spark, sf001).tables.trans.where("account_id % 50 = 0")
+    once, twice = [write_account_history(rows, new_run_dir(spark, "history")) for rows in (ledger.distinct(), ledger.union(ledger))]
+    assert rows(once.months) == rows(twice.months) and rows(once.partners) == rows(twice.partners)
+    assert once.ledger.count() == twice.ledger.count() > 0
+
+
 def test_loans_run_from_the_day_after_payout_to_the_end_of_their_term(spark):
     loans = spark.createDataFrame(
         [(1, dt.date(1998, 1, 31), 2), (2, dt.date(1998, 1, 30), 1), (3, dt.date(1998, 6, 29), 12), (4, dt.date(1998, 7, 2), 12), (5, dt.date(1998, 1, 1), 0)],
