@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewright.functions.numeric import cents, round_ratio
 from scorewright.operators.fit import Scorecard
 from scorewright.operators.scoring import decision_policy, score_loans
-from scorewright.session import cut_lineage
+from scorewright.session import cut_lineage, new_run_dir
 from scorewright.sources.account_history import AccountHistory, features_at
 from scorewright.sources.tables import BankTables
 from scorewright.streaming.ledger_streams import start_stream, upsert_sink
@@ -64,9 +64,13 @@ def application_scores_stream(
     changes nothing, so restarts neither lose nor repeat an application.
     """
     unique = application_stream.dropDuplicates(["application_id"])
-    save = upsert_sink(application_stream.sparkSession, table_root, ["application_id"])
+    spark = application_stream.sparkSession
+    save = upsert_sink(spark, table_root, ["application_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        save(score_applications(batch, tables, history, model), batch_id)
+        # Read back in the caller's session: a stream's own session plans joins without looking at sizes.
+        path = new_run_dir(spark, "arrived_applications")
+        batch.write.parquet(path)
+        save(score_applications(spark.read.schema(batch.schema).parquet(path), tables, history, model), batch_id)
 
-    return start_stream(application_stream.sparkSession, unique.writeStream.outputMode("append").foreachBatch(score), checkpoint, available_now)
+    return start_stream(spark, unique.writeStream.outputMode("append").foreachBatch(score), checkpoint, available_now)
