@@ -18,8 +18,8 @@ from scorewright.sources.tables import clean_code
 
 # Sketch accuracy of the approximate percentiles: rank error about n / accuracy.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch, as a power of two; 14 gives a relative standard deviation below 1 %.
+DISTINCT_SKETCH = 14
 
 
 def approx_quantile_cuts(train: DataFrame, metrics: Sequence[str], bands: int = 4, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -32,14 +32,18 @@ def approx_quantile_cuts(train: DataFrame, metrics: Sequence[str], bands: int =
     )
 
 
-def approx_income_sources(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct paying partners of incoming transfers per account, whole history."""
+def approx_income_sources(ledger: DataFrame, sketch: int = DISTINCT_SKETCH) -> DataFrame:
+    """Approximate distinct paying partners of incoming transfers per account, whole history.
+
+    The sketch of an account with few partners is a short list of their hashes and grows to
+    its full size only with many partners, so memory follows the partners, not the accounts.
+    """
     partner = F.trim(F.col("partner_account"))
     bank = F.coalesce(F.trim(F.col("bank")), F.lit(""))
     rows = ledger.where(
         (clean_code(F.col("operation")) == "transfer_in") & partner.isNotNull() & (partner != "0")
     ).select("account_id", F.concat(bank, F.lit("\u0000"), partner).alias("pair"))
-    return rows.groupBy("account_id").agg(F.approx_count_distinct("pair", rsd).cast("long").alias("estimate"))
+    return rows.groupBy("account_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("pair", sketch)).cast("long").alias("estimate"))
 
 
 def metric_drift(features: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.ranking import row_numbers
 from scorewright.operators import features as feat
+from scorewright.operators.expert import account_months
+from scorewright.operators.monitoring import approx_income_sources
 from scorewright.operators.quality import repeated_values
 from scorewright.plans import jobs
 from scorewright.plans.workspace import workspace
@@ -68,3 +70,25 @@ def test_repeated_ids_are_counted_without_shuffling_them(spark):
     assert repeated_values(table, "name").first()[0] == 4 and repeated_values(table.limit(0), "id").first()[0] == 0
     plan = plan_of(repeated_values(table, "id"))
     assert not re.search(r"Exchange hashpartitioning\(id#", plan)
+
+
+def test_monthly_totals_move_the_ledger_once(spark, sf001):
+    ledger = workspace(spark, sf001).tables.trans
+    plan = plan_of(account_months(ledger))
+    assert plan.count("Exchange") == 1, plan
+    # Copies are looked for after the shuffle, not in a hash table of a whole file's rows before it.
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_accounts_with_few_partners_have_small_sketches(spark):
+    # Made-up transfers: account i has i partners, one account has 3,000, and each row is repeated.
+    partners = spark.range(60).select(F.col("id").alias("account_id"), F.explode(F.sequence(F.lit(0), F.col("id"))).alias("n"))
+    busy = spark.range(3000).select(F.lit(999).cast("long").alias("account_id"), F.col("id").alias("n"))
+    ledger = partners.union(busy).union(partners).select(
+        "account_id", F.lit("transfer_in ").alias("operation"), F.lit(None).cast("string").alias("bank"), (F.col("n") + 1).cast("string").alias("partner_account")
+    )
+    found = approx_income_sources(ledger)
+    assert {r.account_id: r.estimate for r in found.where("account_id < 60").collect()} == {i: i + 1 for i in range(60)}
+    assert abs(found.where("account_id = 999").first().estimate - 3000) <= 150
+    # The older kind of sketch holds all its registers for every account from the first row on.
+    assert "hll_sketch_agg" in plan_of(found)
