@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.dates import birth_number_parts, yymmdd_to_date
 from scorewright.functions.numeric import round_half_away, round_ratio
 from scorewright.functions.ranking import ntile, prefix_counts, row_numbers
-from scorewright.operators import fit
+from scorewright.operators import expert, fit
 from scorewright.operators.fit import Band, MetricModel, band_points, merge_monotonic, select_metrics
 from scorewright.sources.raw_files import K_SYMBOL_CODES, translate_codes
 from tests import bruteforce
@@ -199,3 +200,11 @@ def test_readers_see_only_complete_versions(spark, tmp_path):
     mark_published(spark, second)
     assert latest_published(spark, root) == second
     assert spark.read.parquet(latest_published(spark, root) + "/t").count() == 5
+
+
+def test_repeated_ledger_rows_count_once_in_monthly_totals(spark):
+    day = dt.date(1997, 3, 5)
+    rows = [(1, 7, day, "credit", Decimal("10.00"), Decimal("10.00")), (2, 7, day, "withdrawal", Decimal("4.00"), Decimal("6.00"))]
+    ledger = spark.createDataFrame(rows + rows[:1], "trans_id long, account_id long, trans_date date, type string, amount decimal(12,2), balance decimal(12,2)")
+    found = [tuple(r) for r in expert.account_months(ledger).collect()]
+    assert found == [(7, dt.date(1997, 3, 1), 2, Decimal("10.00"), Decimal("4.00"), Decimal("6.00"), day)]
