@@ -208,3 +208,12 @@ def test_repeated_ledger_rows_count_once_in_monthly_totals(spark):
     ledger = spark.createDataFrame(rows + rows[:1], "trans_id long, account_id long, trans_date date, type string, amount decimal(12,2), balance decimal(12,2)")
     found = [tuple(r) for r in expert.account_months(ledger).collect()]
     assert found == [(7, dt.date(1997, 3, 1), 2, Decimal("10.00"), Decimal("4.00"), Decimal("6.00"), day)]
+
+
+def test_a_task_removes_copies_among_a_bounded_number_of_rows(spark):
+    from scorewright.sources.tables import exact_copies_removed
+
+    rows = spark.range(3_000_000).selectExpr("id AS trans_id", "id % 100000 AS account_id")
+    dealt = exact_copies_removed(rows, together=["account_id"])
+    per_task = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 400_000 and per_task[1] == 3_000_000
