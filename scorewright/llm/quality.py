@@ -236,8 +236,9 @@ def measure_quality(
 
 def keep_good_documents(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df``, with its columns, whose text passes the quality rules."""
-    wide = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return measure_quality(wide, ["row"], train_line_model(df, labels, id_column, text)).where("kept").select("row.*")
+    wide = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns if c != text]).alias("row"), F.col(f"`{text}`").alias("text"))
+    good = measure_quality(wide, ["row", "text"], train_line_model(df, labels, id_column, text)).where("kept")
+    return good.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns])
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,10 @@ from pyspark.sql import types as T
 from scorewright.session import new_run_dir
 
 
+# Texts that a task turns into Python objects at once.
+TEXT_BYTES_AT_ONCE = 8 << 20
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -28,6 +34,16 @@ def stored(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_slices(batch: pa.RecordBatch, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows whose first column holds at most ``limit`` bytes, or one row each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(ends, limit + (ends[at - 1] if at else 0), side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def map_text(
     df: DataFrame,
     text: str,
@@ -41,12 +57,15 @@ def map_text(
     ``start`` runs once per task and returns a function from a list of texts (bytes, or
     None for null), and from the values of each column in ``others``, to one sequence per
     field of ``fields``. Columns in ``keep`` pass through unchanged; a field whose name is
-    also in ``keep`` replaces that column.
+    also in ``keep`` replaces that column. A kept string ``text`` is sent to Python only once.
+    Long batches are computed in slices, and a worker gives freed memory back after each task.
     """
     names = {name for name, _ in fields}
     keep = [c for c in keep if c not in names]
     given = 1 + len(others)
-    taken = [F.col(f"`{text}`").cast("binary"), *[F.col(f"`{c}`") for c in (*others, *keep)]]
+    same = text if df.schema[text].dataType == T.StringType() else None
+    sent = [c for c in keep if c != same]
+    taken = [F.col(f"`{text}`").cast("binary"), *[F.col(f"`{c}`") for c in (*others, *sent)]]
     source = df.select(*[column.alias(f"c{i}") for i, column in enumerate(taken)])  # a column may be taken twice
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(n, t) for n, t in fields])
 
@@ -56,9 +75,11 @@ def map_text(
         target = to_arrow_schema(schema)
         compute = start()
         for batch in batches:
-            columns = compute(*[batch.column(i).to_pylist() for i in range(given)])
-            kept = [batch.column(given + i) for i in range(len(keep))]
-            added = [pa.array(c, type=target.field(len(keep) + i).type) for i, c in enumerate(columns)]
-            yield pa.RecordBatch.from_arrays(kept + added, names=target.names)
+            for part in text_slices(batch):
+                columns = compute(*[part.column(i).to_pylist() for i in range(given)])
+                kept = [part.column(0).view(target.field(c).type) if c == same else part.column(given + sent.index(c)) for c in keep]
+                added = [pa.array(c, type=target.field(len(keep) + i).type) for i, c in enumerate(columns)]
+                yield pa.RecordBatch.from_arrays(kept + added, names=target.names)
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
